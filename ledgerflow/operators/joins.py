@@ -1,0 +1,19 @@
+"""Join helpers with size-checked broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count; otherwise leave it to a shuffle join.
+
+    The check is one count over a small dimension. Above the bound, the plan falls back to a
+    sort-merge or shuffled-hash join that adaptive execution can still convert or split for skew.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
