@@ -114,7 +114,7 @@ def asof_lookup(facts: DataFrame, fact_date: Column, rates: DataFrame, date_col:
         return facts.select("*", *[F.lit(None).alias(c) for c in value_cols])
     cal = day_calendar(rates, date_col, value_cols)
     cal = cal.select(F.col("__day"), *value_cols).alias("__r")
-    key = F.least(fact_date, F.lit(hi))
+    key = F.when(fact_date.isNotNull(), F.least(fact_date, F.lit(hi)))
     small = (hi - lo).days + 1 <= broadcast_max_days
     f = facts.withColumn("__lookup", key).alias("__f")
     joined = f.join(F.broadcast(cal) if small else cal, F.col("__f.__lookup") == F.col("__r.__day"), "left")
