@@ -133,3 +133,16 @@ def signed_legs(df: DataFrame, src_loc: str, dest_loc: str, qty: str, carry: Seq
                  F.col(qty).alias("quantity_signed")),
     )
     return df.select(*carry, F.inline(legs))
+
+
+def latest_by(df: DataFrame, keys: Sequence[str], rank: Sequence[Column], cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the row with the greatest ``rank`` tuple, each part descending, NULLs last.
+
+    Runs as a ``max_by`` aggregate, which is computed partially in every task before the
+    shuffle; a key holding a large share of the rows is reduced where it is read.
+    """
+    cols = [c for c in (cols or df.columns) if c not in keys]
+    payload = F.struct(*[F.col(c) for c in cols])
+    order = F.struct(*[r.alias(f"__r{i}") for i, r in enumerate(rank)])
+    agg = df.groupBy(*keys).agg(F.max_by(payload, order).alias("__w"))
+    return agg.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in cols])
