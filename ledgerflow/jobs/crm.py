@@ -104,3 +104,17 @@ def raw_archive_write(spark: SparkSession, tables_dir: str, archive_dir: str | N
     write_raw_archive(staged, root, parts)
     return (staged.groupBy(*parts).agg(F.count(F.lit(1)).alias("records"))
                   .select("object_type", "run_date", "run_id", F.col("attempt").cast("int"), "records"))
+
+
+def crm_stream_mirror(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      batches: int = 4) -> DataFrame:
+    """The CRM load as a restartable stream: land the log as files, then stream them into the mirror.
+
+    The result equals the batch mirror for any number of batches, after restarts or replays.
+    """
+    from ledgerflow.streaming.crm_mirror import run_crm_mirror_stream
+    from ledgerflow.streaming.landing import land_as_files
+
+    state = state_dir or new_work_dir(spark, "crm-stream")
+    landing = land_as_files(Tables(spark, tables_dir).crm_object_log, f"{state}/landing", "extracted_at", batches)
+    return run_crm_mirror_stream(spark, landing, state, CRM_NOW)

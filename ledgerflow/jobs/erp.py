@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.operators.changes import merge_snapshot
 from ledgerflow.plans import erp
+from ledgerflow.session import new_work_dir
+from ledgerflow.sources.landing import compare_schemas, drop_columns, evolve, stage_snapshot
 from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.versions import read_latest, write_new_version
+
+# Time the ERP snapshot load is taken to run.
+LOAD_NOW = "2027-01-01 00:00:00"
 
 
 def erp_products_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +42,61 @@ def stock_flow_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly inbound/outbound quantity and value per product and movement type."""
     t = Tables(spark, tables_dir)
     return erp.stock_flow_by_month(erp.stock_move_legs(t.erp_stock_moves, t.erp_locations))
+
+
+# Merge times of the two snapshots of the snapshot-merge job, and the move dates that split them.
+FIRST_MERGE_AT, SECOND_MERGE_AT = "2026-01-01 00:00:00", "2027-01-01 00:00:00"
+FIRST_SNAPSHOT_BEFORE, SECOND_SNAPSHOT_FROM = "2026-01-01", "2025-07-01"
+
+
+def erp_move_snapshot_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Two full-snapshot merges of the deduplicated moves into a tombstoning mirror.
+
+    The first snapshot holds moves dated before 2026, merged at 2026-01-01 into an empty mirror;
+    the second holds moves dated from 2025-07 on, merged at 2027-01-01. Keys missing from the
+    second are tombstoned. Each merge is written as a new mirror version.
+    """
+    root = f"{state_dir or new_work_dir(spark, 'move-merge')}/mirror"
+    moves = erp.dedupe_moves(Tables(spark, tables_dir).erp_stock_moves)
+    first = moves.filter(F.col("date") < F.lit(FIRST_SNAPSHOT_BEFORE).cast("timestamp"))
+    second = moves.filter(F.col("date") >= F.lit(SECOND_SNAPSHOT_FROM).cast("timestamp"))
+    for snapshot, at in ((first, FIRST_MERGE_AT), (second, SECOND_MERGE_AT)):
+        merged = merge_snapshot(read_latest(spark, root), snapshot, ["stock_move_id"], ["state", "write_date"], at)
+        write_new_version(merged, root)
+    return read_latest(spark, root).select("stock_move_id", "state", "write_date", "first_loaded_at", "deleted_at")
+
+
+def erp_move_mirror_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Whole ERP snapshot job for stock moves.
+
+    Stages the export (replacing the previous staging copy) without denylisted columns, checks
+    its schema against the mirror (new columns are added as NULL; a type or mode change rejects
+    this table), deduplicates staging by move id, and promotes it into the mirror as a new
+    version: present keys take the staged row (its tombstone as ``deleted_at``), absent live keys
+    are tombstoned. A per-table report is written; any failure fails the run.
+    """
+    state = state_dir or new_work_dir(spark, "move-load")
+    table = "erp_stock_moves"
+    report = []
+    try:
+        staged = stage_snapshot(drop_columns(Tables(spark, tables_dir).erp_stock_moves, table),
+                                f"{state}/staging/{table}")
+        current = read_latest(spark, f"{state}/mirror/{table}")
+        check = compare_schemas(table, None if current is None else current.drop("first_loaded_at", "deleted_at").schema,
+                                staged.select(*erp.MOVE_COLUMNS).schema)
+        if not check.ok:
+            raise ValueError(f"{table}: type or mode drift in {check.drifted}")
+        if current is not None and check.added:
+            current = evolve(current, staged.select(*erp.MOVE_COLUMNS))
+        deduped = erp.dedupe_moves(staged)
+        values = [c for c in erp.MOVE_COLUMNS if c != "stock_move_id"]
+        merged = merge_snapshot(current, deduped, ["stock_move_id"], values, LOAD_NOW, tombstone="_dlt_deleted_at")
+        path = write_new_version(merged, f"{state}/mirror/{table}")
+        report.append((table, "success", None))
+    except Exception as exc:
+        report.append((table, "failed", str(exc)[:500]))
+        raise
+    finally:
+        spark.createDataFrame(report, "table string, status string, error string") \
+             .write.mode("append").parquet(f"{state}/load_report")
+    return spark.read.parquet(path).select(*erp.MOVE_COLUMNS, "deleted_at")

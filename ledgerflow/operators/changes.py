@@ -17,25 +17,28 @@ def _ts(value: str | dt.datetime) -> Column:
 
 
 def merge_snapshot(target: DataFrame | None, snapshot: DataFrame, keys: Sequence[str], values: Sequence[str],
-                   now: str | dt.datetime) -> DataFrame:
+                   now: str | dt.datetime, tombstone: str | None = None) -> DataFrame:
     """Merge a full snapshot into a mirror with tombstones.
 
     Present keys take the snapshot's values and are revived (``deleted_at`` NULL); new keys get
     ``first_loaded_at = now``; live keys absent from the snapshot get ``deleted_at = now``; keys
     already tombstoned and absent keep their tombstone. The side is chosen by presence flags, so
     a real NULL in the snapshot replaces an old value. Merging the same snapshot twice is a no-op.
+    When ``tombstone`` names a snapshot column, present keys take their ``deleted_at`` from it
+    (a source row deleted at the origin) instead of being revived.
     """
     now_c = _ts(now)
-    s = snapshot.select(*keys, *values).withColumn("__in_s", F.lit(True))
+    present_deleted = F.col(tombstone) if tombstone else F.lit(None).cast("timestamp")
+    s = snapshot.select(*keys, *values, present_deleted.alias("__s_deleted")).withColumn("__in_s", F.lit(True))
     if target is None:
-        return s.select(*keys, *values, now_c.alias("first_loaded_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
+        return s.select(*keys, *values, now_c.alias("first_loaded_at"), F.col("__s_deleted").alias("deleted_at"))
     t = target.select(*keys, *[F.col(v).alias(f"__t_{v}") for v in values], "first_loaded_at", "deleted_at") \
               .withColumn("__in_t", F.lit(True))
     j = t.join(s, list(keys), "full_outer")
     in_s = F.coalesce(F.col("__in_s"), F.lit(False))
     vals = [F.when(in_s, F.col(v)).otherwise(F.col(f"__t_{v}")).alias(v) for v in values]
     first = F.coalesce(F.col("first_loaded_at"), now_c).alias("first_loaded_at")
-    deleted = (F.when(in_s, F.lit(None).cast("timestamp"))
+    deleted = (F.when(in_s, F.col("__s_deleted"))
                 .otherwise(F.coalesce(F.col("deleted_at"), now_c)).alias("deleted_at"))
     return j.select(*keys, *vals, first, deleted)
 

@@ -148,3 +148,4 @@ def stock_flow_by_month(legs: DataFrame) -> DataFrame:
 def move_mirror(moves: DataFrame) -> DataFrame:
     """Current mirror of a full move snapshot: the latest version per id, tombstone as ``deleted_at``."""
     return dedupe_moves(moves).select(*MOVE_COLUMNS, F.col("_dlt_deleted_at").alias("deleted_at"))
+
