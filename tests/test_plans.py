@@ -124,3 +124,22 @@ def test_bank_legs_keys_and_fallbacks(spark):
     assert list(spend) == ["tx1"]
     assert spend["tx1"].transaction_date == dt.date(2026, 1, 6) and spend["tx1"].amount_chf == 18.06
     assert spend["tx1"].payer == "Ann Lee" and spend["tx1"].description == "Cafe"
+
+
+def test_spend_rules_first_match_and_amounts(spark):
+    from ledgerflow.plans.spend import classify_spend
+    rows = [("OpenAI", -20.0, 20.0), ("OpenAI", -100.0, 100.0), ("Claude.ai subscription", -18.0, 18.0),
+            ("Cursor", -5.81, 5.81), ("Anthropic", 0.0, 0.0), ("Parsec Labs", -3.0, 3.0), (None, -3.0, 3.0)]
+    df = spark.createDataFrame(rows, "description string, total_amount double, amount_chf double")
+    out = {(r.description, r.total_amount): r for r in classify_spend(df).collect()}
+    r = out[("OpenAI", -20.0)]
+    assert (r.vendor, r.ai_spend_type, r.subscription_kind, r.ai_classification_confidence) == (
+        "OpenAI", "subscription / seat inferred", "ChatGPT Plus", "medium")
+    assert out[("OpenAI", -100.0)].ai_spend_type == "API / usage / credits inferred"
+    assert out[("Claude.ai subscription", -18.0)].subscription_kind == "Claude Pro (consumer)"
+    assert out[("Cursor", -5.81)].ai_spend_type == "usage / overage inferred"
+    z = out[("Anthropic", 0.0)]
+    assert z.ai_spend_type == "authorization" and z.ai_classification_evidence.endswith("zero_amount_authorization")
+    other = out[("Parsec Labs", -3.0)]
+    assert not other.is_ai_spend and other.ai_classification_confidence is None
+    assert out[(None, -3.0)].ai_classification_confidence == "high" and not out[(None, -3.0)].is_ai_spend
