@@ -87,3 +87,12 @@ def product_supplier_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_supplier_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per template, the supplier price starting closest to the reference date."""
     return bom.nearest_supplier_price(Tables(spark, tables_dir).erp_supplier_prices, "2026-07-06")
+
+
+def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension of variants in use, with type labels, BOM role and suppliers."""
+    from ledgerflow.plans.products import product_dimension as build
+
+    t = Tables(spark, tables_dir)
+    return build(erp.products_clean(t.erp_products), t.erp_products, t.erp_stock_moves, t.erp_boms,
+                 t.erp_bom_lines, t.erp_supplier_prices)

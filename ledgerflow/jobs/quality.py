@@ -69,3 +69,11 @@ def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.coalesce(F.col("retried"), F.lit(False)), "failed").otherwise("success").alias("status"),
                     F.col("last").alias("at")))
     return ledger_from_events(events)
+
+
+def schema_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed table schemas against their declared targets: added columns evolve the target,
+    type changes or NULLs in required columns reject that table only."""
+    from ledgerflow.sources.schemas import check_landed_tables
+
+    return check_landed_tables(spark, tables_dir, "additive")

@@ -143,3 +143,16 @@ def test_spend_rules_first_match_and_amounts(spark):
     other = out[("Parsec Labs", -3.0)]
     assert not other.is_ai_spend and other.ai_classification_confidence is None
     assert out[(None, -3.0)].ai_classification_confidence == "high" and not out[(None, -3.0)].is_ai_spend
+
+
+def test_schema_check_rejects_type_and_mode_drift(spark):
+    from ledgerflow.sources.schemas import check_landed_table
+    good = spark.createDataFrame([(dt.date(2025, 1, 1), 1.1, None, "x")],
+                                 "rate_date date, eur_to_usd double, chf_to_usd double, extra string")
+    row = check_landed_table(good, "fx_fixings").first()
+    assert row.action == "evolve" and row.added_columns == ["extra"]
+    typed = spark.createDataFrame([(dt.date(2025, 1, 1), "1.1", 1.0)], "rate_date date, eur_to_usd string, chf_to_usd double")
+    assert check_landed_table(typed, "fx_fixings").first().type_drift == ["eur_to_usd"]
+    nulls = spark.createDataFrame([(None, 1.1, 1.0)], "rate_date date, eur_to_usd double, chf_to_usd double")
+    row = check_landed_table(nulls, "fx_fixings").first()
+    assert row.mode_drift == ["rate_date"] and row.action == "reject"
