@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import normalise_email
 from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.operators.relational import latest_by
 
 # Request parameter names whose values are masked in logs (compared ignoring case).
 SECRET_PARAMS = ("authorization", "hapikey", "access_token", "token")
@@ -16,10 +17,14 @@ MASK = "***"
 
 
 def email_aliases(seed: DataFrame) -> DataFrame:
-    """Trimmed, lower-cased aliases per system with a ``system|email`` key and the canonical email."""
+    """Trimmed, lower-cased aliases per system with a ``system|email`` key and the canonical email.
+
+    One row per alias; an alias listed twice keeps its greatest (canonical email, person).
+    """
     rows = seed.select(F.lower(F.trim("system")).alias("system"), normalise_email(F.col("alias_email")).alias("alias_email"),
                        normalise_email(F.col("canonical_email")).alias("canonical_email"), "person")
     rows = rows.filter(F.col("system").isNotNull() & F.col("alias_email").isNotNull())
+    rows = latest_by(rows, ["system", "alias_email"], [F.col("canonical_email"), F.col("person")])
     return rows.withColumn("alias_key", F.concat_ws("|", "system", "alias_email"))
 
 
