@@ -63,3 +63,37 @@ def test_seed_and_raw_pages(spark, tmp_path):
     rows = {r.id: (r.n, r.raw_json) for r in out.collect()}
     assert rows["1"][0] == 2 and rows["2"][0] is None and rows["2"][1].startswith('{"id": "2"')
     assert out.filter(F.col("source_file").endswith("p1.json")).count() == 2
+
+
+def test_clear_to_build_reaches_every_status(spark):
+    from ledgerflow.plans import ctb
+    pc_schema = ("product_id int, product_tmpl_id int, product_code string, product_name string, category_full_path string, "
+                 "is_active boolean, is_template_active boolean, is_storable boolean, is_purchasable boolean, company_id int")
+    codes = ["MISS", "ZERO", "OKB", "MON", "NOPO", "PAST", "RUN", "LATE", "/OLD", "MADE"]
+    pc = spark.createDataFrame([(i, i, c, c, None, True, True, True, True, 1) for i, c in enumerate(codes)], pc_schema)
+    boms = spark.createDataFrame([(1, 9, None, "normal", True, 1, 1.0, None)],
+                                 "bom_id int, product_tmpl_id int, product_id int, type string, active boolean, "
+                                 "sequence int, product_qty double, _dlt_deleted_at timestamp")
+    prices = spark.createDataFrame([(i, None, None) for i in range(len(codes))],
+                                   "product_tmpl_id int, product_id int, date_end date")
+    locs = spark.createDataFrame([(7, "internal", "1/7/8/", 1)], "location_id int, usage string, parent_path string, company_id int")
+    stock = {"OKB": 200.0, "MON": 5.0, "NOPO": 1.0, "PAST": 1.0, "RUN": 1.0, "LATE": 50.0}
+    oh = spark.createDataFrame([(codes.index(c), 7, q) for c, q in stock.items()], "product_id int, location_id int, on_hand double")
+    day = dt.date(2026, 12, 31)
+    lines = spark.createDataFrame([(codes.index("PAST"), 1, day - dt.timedelta(days=3), 5.0),
+                                   (codes.index("RUN"), 2, day + dt.timedelta(days=30), 5.0),
+                                   (codes.index("LATE"), 3, day + dt.timedelta(days=2), 5.0)],
+                                  "product_id int, line_id int, planned_date date, qty_remaining double")
+    m_schema = "product_code string, take_rate double, min_stock double, max_stock double, daily_demand double"
+    master = spark.createDataFrame([("ZERO", 0.0, 1.0, 1.0, 1.0), ("OKB", 1.0, 1.0, 1.0, 1.0),
+                                    ("MON", 1.0, 4.0, 9.0, 1.0), ("NOPO", 1.0, 4.0, 9.0, 1.0),
+                                    ("PAST", 1.0, 4.0, 9.0, 1.0), ("RUN", 1.0, 4.0, 9.0, 1.0),
+                                    ("LATE", 1.0, 60.0, 90.0, 1.0), ("/OLD", 1.0, 1.0, 1.0, 1.0)], m_schema)
+    out = {r.product_code: r for r in ctb.clear_to_build(pc, boms, prices, oh, locs, lines, master, day).collect()}
+    assert "MADE" not in out and "/OLD" not in out
+    got = {c: out[c].status_6wks_outlook for c in out}
+    assert got == {"MISS": ctb.MISSING_TAKE_RATE, "ZERO": "OK", "OKB": "OK", "MON": "MONITOR", "NOPO": "ESCALATE",
+                   "PAST": "ESCALATE", "RUN": "ESCALATE", "LATE": "MONITOR"}
+    assert out["ZERO"].estimated_stock_runway == ctb.NO_DEMAND
+    # 200 on hand over 18 a week: round(11.1 x 7) = 78 days after 2026-12-31 is 2027-03-19, ISO week 11
+    assert out["OKB"].estimated_stock_runway == "11/2027" and out["OKB"].weeks_of_cover == 11.0
