@@ -189,3 +189,44 @@ def licence_type_mapping_check(licences: DataFrame, known: tuple[str, ...] = KNO
     """Licence type values the type lookup would silently drop (NULL included), with counts."""
     unmapped = licences.filter(~F.coalesce(F.col("licence_type_label").isin(*known), F.lit(False)))
     return unmapped.groupBy("licence_type_label").agg(F.count(F.lit(1)).alias("licences"))
+
+
+# Commission product types sold once (all non-recurring, counted in units) and the licence type.
+ONE_TIME_TYPES = ("Hardware",)
+LICENCE_TYPE = "Licence"
+
+
+def nrr_by_quarter(commissions_df: DataFrame, price_split: DataFrame, manual: DataFrame | None = None,
+                   one_time_types: tuple[str, ...] = ONE_TIME_TYPES, licence_type: str = LICENCE_TYPE) -> DataFrame:
+    """Non-recurring versus recurring revenue per year, quarter and product type, counted rows only.
+
+    One-time types are wholly non-recurring, with units sold. Licences are split by an exact
+    lookup of their revenue in ``price_split`` (``sku_revenue, nrr_amount, rr_amount``; unmapped
+    values drop out, see :func:`unmapped_licence_values`) plus ``manual`` non-recurring amounts
+    (``year, quarter, nrr_usd``) of quarters that have licence sales; licence units are NULL.
+    """
+    counted = commissions_df.filter(F.col("is_counted"))
+    one_time = (counted.filter(F.col("object_type").isin(*one_time_types))
+                       .groupBy("year", "quarter", F.col("object_type").alias("product_type"))
+                       .agg(F.round(F.sum("sku_revenue"), 2).alias("nrr_usd"), F.lit(0.0).alias("rr_usd"),
+                            F.count(F.lit(1)).alias("units_sold")))
+    lic = (counted.filter(F.col("object_type") == licence_type)
+                  .join(price_split.select("sku_revenue", "nrr_amount", "rr_amount"), "sku_revenue")
+                  .groupBy("year", "quarter").agg(F.sum("nrr_amount").alias("__nrr"), F.sum("rr_amount").alias("__rr")))
+    if manual is not None:
+        m = manual.groupBy(F.col("year").cast("string").alias("year"), "quarter").agg(F.sum("nrr_usd").alias("__manual"))
+        lic = lic.join(m, ["year", "quarter"], "left")
+    else:
+        lic = lic.withColumn("__manual", F.lit(None).cast("double"))
+    licences = lic.select("year", "quarter", F.lit(licence_type).alias("product_type"),
+                          F.round(F.col("__nrr") + F.coalesce(F.col("__manual"), F.lit(0.0)), 2).alias("nrr_usd"),
+                          F.round(F.col("__rr"), 2).alias("rr_usd"), F.lit(None).cast("bigint").alias("units_sold"))
+    return one_time.unionByName(licences)
+
+
+def unmapped_licence_values(commissions_df: DataFrame, price_split: DataFrame,
+                            licence_type: str = LICENCE_TYPE) -> DataFrame:
+    """Counted licence revenue values the price lookup would silently drop, with counts."""
+    lic = commissions_df.filter(F.col("is_counted") & (F.col("object_type") == licence_type))
+    return (lic.join(price_split.select("sku_revenue"), "sku_revenue", "left_anti")
+               .groupBy("sku_revenue").agg(F.count(F.lit(1)).alias("commissions")))
