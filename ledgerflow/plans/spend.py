@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Vendor per description pattern.
@@ -183,3 +183,78 @@ def classify_spend(spend: DataFrame, amount_col: str = "total_amount", chf_col:
         "subscription_kind": first_match(d, kind_amount, SUBSCRIPTION_RULES),
     })
     return out.withColumn("is_ai_spend", F.col("vendor").isNotNull()).drop("__d")
+
+
+# Monthly seat charge in CHF per tier; any tier other than premium is charged as basic.
+SEAT_CHARGE_PRICES = {"premium": 125.0, "basic": 25.0}
+# Day of the month a seat charge is dated, and from which the current month is charged.
+SEAT_CHARGE_DAY = 16
+SEAT_SPEND_TYPE = "subscription / seat inferred"
+
+
+def seat_charges(history: DataFrame, snapshots: DataFrame, classified: DataFrame, payer: str, vendor: str,
+                 as_of: str, prices: dict[str, float] = SEAT_CHARGE_PRICES) -> DataFrame:
+    """One inferred charge per active seat and month, dated the 16th.
+
+    Months run from the month of the payer's first inferred seat payment to the vendor up to
+    this month when ``as_of`` is on or after the 16th or this month has a roster export, else
+    last month. A seat version covers the months from its start month to its end month; when a
+    member has several versions in a month, the latest-starting one is charged. Versions are
+    expanded to their months and joined to the charged months on equality, not by a range join.
+    """
+    day = F.lit(as_of).cast("date")
+    this_month = F.trunc(day, "month")
+    seat_payments = classified.filter(F.col("is_ai_spend") & (F.col("payer") == payer) & (F.col("vendor") == vendor)
+                                      & (F.col("ai_spend_type") == SEAT_SPEND_TYPE))
+    first = seat_payments.agg(F.min("transaction_month").alias("__first"))
+    last_export = snapshots.agg(F.trunc(F.max("snapshot_date"), "month").alias("__snap_month"))
+    cutoff = F.when(F.dayofmonth(day) >= SEAT_CHARGE_DAY, this_month).otherwise(F.add_months(this_month, -1))
+    bounds = first.crossJoin(last_export).select(
+        "__first", F.least(this_month, F.greatest(cutoff, F.col("__snap_month"))).alias("__last"))
+    months = bounds.select(F.explode(F.when(F.col("__first") <= F.col("__last"),
+                                            F.sequence("__first", "__last", F.expr("INTERVAL 1 MONTH")))).alias("month"))
+    versions = history.filter((F.col("member_status") == "active") & F.col("is_present")).select(
+        "user_email", "valid_from", "valid_to",
+        F.when(F.col("seat_tier") == "premium", "premium").otherwise("basic").alias("tier"))
+    horizon = bounds.select(F.col("__last"))
+    seat_months = versions.crossJoin(F.broadcast(horizon)).select(
+        "user_email", "valid_from", "tier",
+        F.explode(F.sequence(F.trunc("valid_from", "month"),
+                             F.least(F.coalesce(F.trunc("valid_to", "month"), F.col("__last")), F.col("__last")),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    charged = seat_months.join(F.broadcast(months), "month")
+    w = Window.partitionBy("month", "user_email").orderBy(F.col("valid_from").desc())
+    charged = charged.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+    price = F.create_map(*[x for k, v in prices.items() for x in (F.lit(k), F.lit(v))])
+    return charged.select(
+        F.concat(F.lit("seat_licence:"), F.col("month").cast("string"), F.lit(":"), F.col("user_email"))
+         .alias("transaction_leg_key"),
+        F.concat(F.lit("seat_licence:"), F.col("month").cast("string")).alias("transaction_id"),
+        F.date_add(F.col("month"), SEAT_CHARGE_DAY - 1).alias("transaction_date"), F.col("month").alias("transaction_month"),
+        F.col("user_email").alias("allocated_email"), F.col("tier").alias("subscription_tier"),
+        F.try_element_at(price, F.col("tier")).alias("allocated_amount_chf"))
+
+
+def spend_report(classified: DataFrame, charges: DataFrame, payer: str, vendor: str) -> DataFrame:
+    """AI spend rows, minus the payer's payments to the seat vendor, plus the inferred seat charges.
+
+    Every row has weight 1 and an ``allocation_id`` hashed from its key, rule and allocated person.
+    """
+    passthrough = classified.filter(F.col("is_ai_spend") & ~((F.coalesce(F.col("payer"), F.lit("")) == payer)
+                                                             & (F.col("vendor") == vendor)))
+    bank_rows = passthrough.select(
+        "transaction_leg_key", "transaction_id", "transaction_date", "transaction_month", "vendor", "ai_spend_type",
+        "subscription_kind", F.lit(None).cast("string").alias("subscription_tier"),
+        F.lit("bank_transaction_passthrough").alias("allocation_rule"),
+        F.coalesce(F.col("payer"), F.lit("Unknown")).alias("allocated_person"),
+        F.lit(None).cast("string").alias("allocated_email"), F.col("amount_chf").alias("allocated_amount_chf"))
+    seat_rows = charges.select(
+        "transaction_leg_key", "transaction_id", "transaction_date", "transaction_month", F.lit(vendor).alias("vendor"),
+        F.lit("subscription / seat licence estimate").alias("ai_spend_type"),
+        F.lit("seat licence").alias("subscription_kind"), "subscription_tier",
+        F.lit("seat_licence_fixed_chf").alias("allocation_rule"), F.col("allocated_email").alias("allocated_person"),
+        "allocated_email", "allocated_amount_chf")
+    rows = bank_rows.unionByName(seat_rows)
+    alloc = F.sha2(F.concat_ws("|", F.col("transaction_leg_key"), F.col("allocation_rule"),
+                               F.coalesce(F.col("allocated_email"), F.col("allocated_person"))), 256)
+    return rows.select(alloc.alias("allocation_id"), "*", F.lit(1.0).alias("allocation_weight"))

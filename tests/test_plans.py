@@ -170,3 +170,29 @@ def test_nrr_split_and_unmapped_values(spark):
            for r in revenue.nrr_by_quarter(com, split, manual).collect()}
     assert got == {("Q1", "Hardware"): (150.0, 0.0, 2), ("Q1", "Licence"): (205.0, 1000.0, None)}
     assert [tuple(r) for r in revenue.unmapped_licence_values(com, split).collect()] == [(999.0, 1)]
+
+
+def test_seat_charges_months_and_report(spark):
+    from ledgerflow.plans import spend
+    hist = spark.createDataFrame(
+        [("a@x.test", dt.date(2026, 1, 5), dt.date(2026, 2, 10), "active", True, "premium"),
+         ("a@x.test", dt.date(2026, 2, 11), None, "active", True, "standard"),
+         ("b@x.test", dt.date(2026, 1, 5), None, "pending", True, "standard")],
+        "user_email string, valid_from date, valid_to date, member_status string, is_present boolean, seat_tier string")
+    snaps = spark.createDataFrame([(dt.date(2026, 3, 2),)], "snapshot_date date")
+    # made-up payer and payments for the test
+    classified = spark.createDataFrame(
+        [("t1", "x", dt.date(2026, 1, 20), dt.date(2026, 1, 1), "Pat", "Acme AI", "subscription / seat inferred",
+          None, True, -20.0),
+         ("t2", "y", dt.date(2026, 1, 21), dt.date(2026, 1, 1), "Lee", "Other AI", "credits", None, True, -5.0)],
+        "transaction_leg_key string, transaction_id string, transaction_date date, transaction_month date, payer string, "
+        "vendor string, ai_spend_type string, subscription_kind string, is_ai_spend boolean, amount_chf double")
+    charges = spend.seat_charges(hist, snaps, classified, "Pat", "Acme AI", "2026-03-10")
+    got = sorted((r.transaction_month, r.allocated_email, r.allocated_amount_chf) for r in charges.collect())
+    assert got == [(dt.date(2026, 1, 1), "a@x.test", 125.0), (dt.date(2026, 2, 1), "a@x.test", 25.0),
+                   (dt.date(2026, 3, 1), "a@x.test", 25.0)]
+    assert all(r.transaction_date.day == 16 for r in charges.collect())
+    report = spend.spend_report(classified, charges, "Pat", "Acme AI")
+    keys = sorted(r.transaction_leg_key for r in report.collect())
+    assert "t1" not in keys and "t2" in keys and len(keys) == 4
+    assert report.select("allocation_id").distinct().count() == 4
