@@ -161,26 +161,37 @@ def first_match(text: Column, amount: Column, rules: Sequence[tuple], guard: Col
     return out
 
 
-def classify_spend(spend: DataFrame, amount_col: str = "total_amount", chf_col: str = "amount_chf") -> DataFrame:
+def classify_spend(spend: DataFrame, amount_col: str = "total_amount", chf_col: str = "amount_chf",
+                   extra_rules: dict[str, list[tuple]] | None = None) -> DataFrame:
     """Add vendor, category, family, spend type, confidence, evidence and subscription kind.
 
     The description is lower-cased once; each list is evaluated independently. A vendor match
     marks the row as AI spend. Confidence and evidence are NULL for descriptions that name no AI
     vendor; a NULL description is not excluded by that test and falls through to the defaults.
+    ``extra_rules`` adds rows, tried first, to the named lists (``vendor``, ``ai_category``, ...,
+    ``ai_any``: a pattern list naming more AI vendors).
     """
+    extra = extra_rules or {}
+
+    def rules(name: str, base: list[tuple]) -> list[tuple]:
+        return list(extra.get(name, [])) + list(base)
+
+    any_ai = "|".join([p for p, _, _ in extra.get("ai_any", [])] + [ANY_AI])
     d = F.col("__d")
     amount = F.col(amount_col)
-    is_ai = F.coalesce(d.rlike(ANY_AI), F.lit(True))
+    is_ai = F.coalesce(d.rlike(any_ai), F.lit(True))
     kind_amount = F.coalesce(F.col(chf_col), amount)
     out = spend.withColumn("__d", F.lower(F.col("description")))
     out = out.withColumns({
-        "vendor": first_match(d, amount, VENDOR_RULES),
-        "ai_category": first_match(d, amount, CATEGORY_RULES),
-        "ai_product_family": first_match(d, amount, FAMILY_RULES),
-        "ai_spend_type": first_match(d, amount, SPEND_TYPE_RULES),
-        "ai_classification_confidence": first_match(d, amount, CONFIDENCE_RULES, guard=is_ai),
-        "ai_classification_evidence": first_match(d, amount, EVIDENCE_RULES, guard=is_ai),
-        "subscription_kind": first_match(d, kind_amount, SUBSCRIPTION_RULES),
+        "vendor": first_match(d, amount, rules("vendor", VENDOR_RULES)),
+        "ai_category": first_match(d, amount, rules("ai_category", CATEGORY_RULES)),
+        "ai_product_family": first_match(d, amount, rules("ai_product_family", FAMILY_RULES)),
+        "ai_spend_type": first_match(d, amount, rules("ai_spend_type", SPEND_TYPE_RULES)),
+        "ai_classification_confidence": first_match(d, amount, rules("ai_classification_confidence", CONFIDENCE_RULES),
+                                                    guard=is_ai),
+        "ai_classification_evidence": first_match(d, amount, rules("ai_classification_evidence", EVIDENCE_RULES),
+                                                  guard=is_ai),
+        "subscription_kind": first_match(d, kind_amount, rules("subscription_kind", SUBSCRIPTION_RULES)),
     })
     return out.withColumn("is_ai_spend", F.col("vendor").isNotNull()).drop("__d")
 
