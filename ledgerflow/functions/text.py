@@ -36,3 +36,15 @@ def display_name_from_email(email: Column) -> Column:
     words = F.split(local, " ")
     cap = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 20))))
     return F.array_join(cap, " ")
+
+
+def format_general(col: Column, digits: int = 6) -> Column:
+    """Number as text with ``digits`` significant digits and no trailing zeros (``18.0`` -> ``18``).
+
+    Plain notation for magnitudes from 1e-4 up to 10 ** digits; scientific notation outside.
+    """
+    text = F.format_string(f"%.{digits}g", col)
+    mantissa = F.regexp_extract(text, r"^([^e]*)", 1)
+    exponent = F.regexp_extract(text, r"(e.*)$", 1)
+    trimmed = F.when(mantissa.contains("."), F.regexp_replace(F.regexp_replace(mantissa, "0+$", ""), r"\.$", "")).otherwise(mantissa)
+    return F.when(col.isNotNull(), F.concat(trimmed, exponent))

@@ -44,3 +44,20 @@ def freshness(newest: DataFrame, now: str | dt.datetime, warn_hours: float = 36,
     return newest.select("source", "newest_load_at", hours.alias("hours_since")).withColumn(
         "status", F.when(F.col("hours_since").isNull() | (F.col("hours_since") > error_hours), "error")
                    .when(F.col("hours_since") > warn_hours, "warn").otherwise("ok"))
+
+
+def ledger_mismatches(ledger: DataFrame, quants: DataFrame, keys: Sequence[str], tol: float = 1e-6) -> DataFrame:
+    """Keys where the ledger's on-hand differs from the stock quants (a missing side counts 0)."""
+    l = ledger.groupBy(*keys).agg(F.sum("on_hand").alias("ledger_qty"))
+    q = quants.groupBy(*keys).agg(F.sum("quantity").alias("quant_qty"))
+    j = l.join(q, list(keys), "full_outer").fillna(0.0, ["ledger_qty", "quant_qty"])
+    return j.filter(F.abs(F.col("ledger_qty") - F.col("quant_qty")) > tol)
+
+
+def baseline_mismatches(actual: DataFrame, baseline: DataFrame, keys: Sequence[str], value: str,
+                        tol: float = 1.0) -> DataFrame:
+    """Baseline cells whose recomputed value (missing counts 0) differs by more than ``tol``."""
+    a = actual.groupBy(*keys).agg(F.sum(value).alias("actual"))
+    j = baseline.withColumnRenamed(value, "baseline").join(a, list(keys), "left")
+    j = j.withColumn("actual", F.coalesce(F.col("actual"), F.lit(0.0)))
+    return j.filter(F.abs(F.col("actual") - F.col("baseline")) > tol)
