@@ -118,3 +118,13 @@ def crm_stream_mirror(spark: SparkSession, tables_dir: str, state_dir: str | Non
     state = state_dir or new_work_dir(spark, "crm-stream")
     landing = land_as_files(Tables(spark, tables_dir).crm_object_log, f"{state}/landing", "extracted_at", batches)
     return run_crm_mirror_stream(spark, landing, state, CRM_NOW)
+
+
+def crm_contacts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live CRM contacts with their properties lifted."""
+    return crm.clean_contacts(live_mirror(spark, tables_dir))
+
+
+def crm_companies_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live CRM companies with name, domain and country."""
+    return crm.clean_companies(live_mirror(spark, tables_dir))

@@ -165,3 +165,36 @@ def recent_runs(log: DataFrame, n: int = 10) -> DataFrame:
     w = Window.orderBy(F.col("last_extracted_at").desc_nulls_last(), F.col("run_id").desc())
     return top.select(F.row_number().over(w).cast("int").alias("rank_no"), "run_id", "last_extracted_at",
                       "rows", "attempts")
+
+
+def clean_contacts(live_mirror: DataFrame) -> DataFrame:
+    """Live CRM contacts with their properties lifted: names, normalised email, lifecycle stage,
+    lead status (empty as NULL) and last-contacted time."""
+    from ledgerflow.functions.text import blank_to_null, normalise_email
+
+    c = live_mirror.filter(F.col("object_type") == "contacts").withColumn(
+        "__p", F.from_json("properties_json", "map<string,string>"))
+
+    def prop(key: str) -> Column:
+        return F.try_element_at(F.col("__p"), F.lit(key))
+
+    return c.select(
+        F.col("object_id").alias("contact_id"), blank_to_null(prop("firstname")).alias("first_name"),
+        blank_to_null(prop("lastname")).alias("last_name"), normalise_email(prop("email")).alias("email"),
+        blank_to_null(prop("lifecyclestage")).alias("lifecycle_stage"),
+        blank_to_null(prop("hs_lead_status")).alias("lead_status"),
+        parse_instant(prop("notes_last_contacted")).alias("last_contacted_at"),
+        "created_at", "updated_at")
+
+
+def clean_companies(live_mirror: DataFrame) -> DataFrame:
+    """Live CRM companies with name, lower-cased domain and country."""
+    from ledgerflow.functions.text import blank_to_null
+
+    c = live_mirror.filter(F.col("object_type") == "companies").withColumn(
+        "__p", F.from_json("properties_json", "map<string,string>"))
+    p = F.col("__p")
+    return c.select(F.col("object_id").alias("company_id"),
+                    blank_to_null(F.try_element_at(p, F.lit("name"))).alias("company_name"),
+                    F.lower(blank_to_null(F.try_element_at(p, F.lit("domain")))).alias("domain"),
+                    blank_to_null(F.try_element_at(p, F.lit("country"))).alias("country"), "created_at", "updated_at")
