@@ -72,3 +72,13 @@ def test_bank_stream_equals_batch(spark, small_dir, tmp_path):
     log = spark.read.parquet(str(tmp_path / "state" / "leg_log")).drop("batch_id")
     flat = bank_jobs.bank_leg_flatten(spark, small_dir)
     assert normalised(log.select(*flat.columns).collect()) == normalised(flat.collect())
+
+
+def test_versions_skip_incomplete_writes(spark, tmp_path):
+    from ledgerflow.sources.versions import read_latest, write_new_version
+    root = str(tmp_path / "t")
+    write_new_version(spark.range(3), root)
+    (tmp_path / "t" / "v=1").mkdir()  # a write that failed before committing
+    assert read_latest(spark, root).count() == 3
+    path = write_new_version(spark.range(5), root)
+    assert path.endswith("v=2") and read_latest(spark, root).count() == 5
