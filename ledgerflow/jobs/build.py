@@ -1,9 +1,11 @@
 """Building the warehouse: every model of a selector in dependency order, then its grain checks.
 
-A selector is an ordered list of ``(model, job, key columns)``, upstream models first. Each model
-is written as a fully replaced table under the output folder (and registered as a temp view);
-its grain check then reads the written table and counts keys held by more than one row. Nothing
-here schedules: a scheduler calls ``build_selector`` or ``warehouse_model_build``.
+Each selector lists its models upstream first as ``(model, build, key columns)``; ``build``
+receives the landed tables and the models already built, so a downstream model reads its
+upstream models from their written tables instead of recomputing them. Each model is written as
+a fully replaced table under the output folder (and registered as a temp view); its grain check
+then reads the written table and counts keys held by more than one row. Nothing here schedules:
+a scheduler calls ``build_selector`` or ``warehouse_model_build``.
 """
 
 from __future__ import annotations
@@ -13,38 +15,77 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.jobs import bank, bom, crm, erp, revenue, sales, seats
+from ledgerflow.plans import bank, bom, crm, erp, revenue, sales, seats
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.publish import publish_table
+from ledgerflow.sources.tables import Tables
 
-Job = Callable[[SparkSession, str], DataFrame]
+Build = Callable[[Tables, dict[str, DataFrame]], DataFrame]
+CRM_NOW, AS_OF, SPEND_SINCE = "2027-01-01 00:00:00", "2026-12-31", "2026-01-01"
 
-# Models per selector, in dependency order, with the key each model is unique on.
-SELECTORS: dict[str, list[tuple[str, Job, list[str]]]] = {
+
+def _live_mirror(t: Tables, m: dict[str, DataFrame]) -> DataFrame:
+    return crm.object_mirror(crm.flatten_objects(t.crm_object_log, CRM_NOW)).filter(F.col("deleted_at").isNull())
+
+
+def _edges(t: Tables, m: dict[str, DataFrame]) -> DataFrame:
+    return crm.merge_edges(None, crm.flatten_edges(t.crm_edge_pages)[0])
+
+
+# Models per selector, upstream first, with the key each model is unique on.
+SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
     "ops": [
-        ("erp_products_clean", erp.erp_products_clean, ["product_id"]),
-        ("stock_locations_flagged", erp.stock_locations_flagged, ["location_id"]),
-        ("stock_move_legs", erp.stock_move_legs, ["stock_move_id", "leg_role"]),
-        ("stock_on_hand", erp.stock_on_hand, ["product_id", "location_id"]),
-        ("bom_headers", bom.bom_headers, ["bom_id"]),
-        ("bom_line_details", bom.bom_line_details, ["bom_line_id"]),
-        ("primary_vendor_prices", bom.primary_vendor_prices, ["product_id"]),
-        ("bom_material_costs", bom.bom_material_costs, ["root_product_id", "component_product_id"]),
-        ("sale_order_flags", sales.sale_order_flags, ["sale_order_id"]),
-        ("shipment_lead_times", sales.shipment_lead_times, ["sale_order_id"]),
+        ("erp_products_clean", lambda t, m: erp.products_clean(t.erp_products), ["product_id"]),
+        ("stock_locations_flagged", lambda t, m: erp.locations_flagged(t.erp_locations), ["location_id"]),
+        ("stock_move_legs", lambda t, m: erp.stock_move_legs(t.erp_stock_moves, t.erp_locations),
+         ["stock_move_id", "leg_role"]),
+        ("stock_on_hand", lambda t, m: erp.stock_on_hand(m["stock_move_legs"], t.erp_locations),
+         ["product_id", "location_id"]),
+        ("stock_flow_by_month", lambda t, m: erp.stock_flow_by_month(m["stock_move_legs"]),
+         ["month", "product_id", "move_type"]),
+        ("bom_headers", lambda t, m: bom.bom_headers(t.erp_boms, m["erp_products_clean"]), ["bom_id"]),
+        ("bom_line_details", lambda t, m: bom.bom_line_details(t.erp_bom_lines, t.erp_boms, m["erp_products_clean"]),
+         ["bom_line_id"]),
+        ("bom_leaf_components", lambda t, m: bom.bom_leaf_components(t.erp_boms, t.erp_bom_lines, t.erp_products),
+         ["root_product_id", "component_product_id"]),
+        ("primary_vendor_prices",
+         lambda t, m: bom.primary_vendor_prices(t.erp_supplier_prices, t.erp_products, t.fx_fixings, AS_OF),
+         ["product_id"]),
+        ("bom_material_costs",
+         lambda t, m: bom.bom_material_costs(m["bom_leaf_components"], m["erp_products_clean"],
+                                             m["primary_vendor_prices"], AS_OF),
+         ["root_product_id", "component_product_id"]),
+        ("bom_cost_totals", lambda t, m: bom.bom_cost_totals(m["bom_material_costs"]),
+         ["snapshot_week", "root_product_id"]),
+        ("sale_order_flags", lambda t, m: sales.sale_order_flags(t.erp_sale_orders), ["sale_order_id"]),
+        ("shipment_lead_times", lambda t, m: sales.shipment_lead_times(t.erp_sale_orders), ["sale_order_id"]),
+        ("lead_time_kpis", lambda t, m: sales.lead_time_kpis(m["shipment_lead_times"]), ["pickup_month"]),
     ],
     "revops": [
-        ("licences_clean", revenue.licences_clean, ["licence_id"]),
-        ("licence_months", revenue.licence_months, ["licence_id", "month_date"]),
-        ("cloud_months", revenue.cloud_months, ["line_item_id", "deal_id", "month_date"]),
-        ("commissions", revenue.commissions, ["commission_id"]),
-        ("crm_edge_mirror", crm.crm_edge_mirror, crm.crm.EDGE_KEY),
+        ("crm_live_objects", _live_mirror, ["object_type", "object_id"]),
+        ("crm_edge_mirror", _edges, crm.EDGE_KEY),
+        ("licences_clean", lambda t, m: revenue.licences_clean(m["crm_live_objects"], t.fx_fixings, AS_OF),
+         ["licence_id"]),
+        ("licence_months", lambda t, m: revenue.licence_months(m["licences_clean"], t.fx_fixings),
+         ["licence_id", "month_date"]),
+        ("cloud_subscriptions",
+         lambda t, m: revenue.cloud_subscriptions(m["crm_live_objects"], m["crm_edge_mirror"]),
+         ["line_item_id", "deal_id"]),
+        ("cloud_months", lambda t, m: revenue.cloud_months(m["cloud_subscriptions"], t.fx_fixings),
+         ["line_item_id", "deal_id", "month_date"]),
+        ("arr_by_month", lambda t, m: revenue.arr_by_month(m["licence_months"], m["cloud_months"]),
+         ["month_date", "licence_type_label"]),
+        ("commissions", lambda t, m: revenue.commissions(m["crm_live_objects"], "2026"), ["commission_id"]),
     ],
     "finance": [
-        ("bank_leg_current", bank.bank_leg_current, ["transaction_leg_key"]),
-        ("spend_transactions", bank.spend_transactions, ["transaction_leg_key"]),
-        ("member_snapshots", seats.member_snapshots, ["user_email", "snapshot_date"]),
-        ("seat_history", seats.seat_history, ["user_email", "valid_from"]),
+        ("bank_leg_current", lambda t, m: bank.current_legs(bank.flatten_legs(t.bank_txn_pages)),
+         ["transaction_leg_key"]),
+        ("spend_transactions", lambda t, m: bank.spend_transactions(m["bank_leg_current"], SPEND_SINCE),
+         ["transaction_leg_key"]),
+        ("member_snapshots", lambda t, m: seats.member_snapshots(t.seat_exports), ["user_email", "snapshot_date"]),
+        ("member_presence_grid", lambda t, m: seats.presence_grid(m["member_snapshots"]),
+         ["user_email", "snapshot_date"]),
+        ("seat_history", lambda t, m: seats.seat_history(m["member_presence_grid"]), ["user_email", "valid_from"]),
     ],
 }
 
@@ -56,9 +97,12 @@ def grain_violations(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_selector(spark: SparkSession, tables_dir: str, selector: str, out_dir: str) -> DataFrame:
     """Build one selector's models in order, then check each model's grain; one row per model."""
+    tables = Tables(spark, tables_dir)
+    built: dict[str, DataFrame] = {}
     report = []
-    for order, (name, job, keys) in enumerate(SELECTORS[selector], start=1):
-        table = publish_table(job(spark, tables_dir), f"{out_dir}/{name}", name)
+    for order, (name, make, keys) in enumerate(SELECTORS[selector], start=1):
+        table = publish_table(make(tables, built), f"{out_dir}/{name}", name)
+        built[name] = table
         stats = table.agg(F.count(F.lit(1)).alias("rows")).crossJoin(
             grain_violations(table, keys).agg(F.count(F.lit(1)).alias("duplicate_keys")))
         report.append(stats.select(F.lit(selector).alias("selector"), F.lit(order).alias("build_order"),

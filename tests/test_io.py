@@ -82,3 +82,11 @@ def test_versions_skip_incomplete_writes(spark, tmp_path):
     assert read_latest(spark, root).count() == 3
     path = write_new_version(spark.range(5), root)
     assert path.endswith("v=2") and read_latest(spark, root).count() == 5
+
+
+def test_warehouse_build_passes_grain_checks(spark, small_dir, tmp_path):
+    from ledgerflow.jobs.build import SELECTORS, build_selector
+    report = build_selector(spark, small_dir, "finance", str(tmp_path / "finance")).collect()
+    assert [r.model for r in report] == [name for name, _, _ in SELECTORS["finance"]]
+    assert all(r.status == "pass" for r in report)
+    assert spark.read.parquet(str(tmp_path / "finance" / "seat_history")).count() == report[-1].rows
