@@ -149,3 +149,31 @@ def move_mirror(moves: DataFrame) -> DataFrame:
     """Current mirror of a full move snapshot: the latest version per id, tombstone as ``deleted_at``."""
     return dedupe_moves(moves).select(*MOVE_COLUMNS, F.col("_dlt_deleted_at").alias("deleted_at"))
 
+
+
+# Standard renames of ERP bookkeeping columns in clean tables.
+STANDARD_RENAMES = {"create_date": "created_at", "write_date": "updated_at", "active": "is_active"}
+
+
+def conform(raw: DataFrame, entity: str, renames: dict[str, str] | None = None, tenant: bool = False,
+            locale_fields: dict[str, tuple[str, ...]] | None = None,
+            company_fields: dict[str, str] | None = None, company_key: str = "1") -> DataFrame:
+    """Spec-driven clean table: live rows, optional retired-company exclusion, conformed names.
+
+    ``id`` becomes ``<entity>_id`` and the bookkeeping columns get standard names; ``renames``
+    maps further columns; ``locale_fields`` maps an output name to ``(json_column, locale, ...)``
+    taking the first locale present; ``company_fields`` maps an output name to a per-company JSON
+    column read at ``company_key``. Columns not named anywhere are kept as they are.
+    """
+    df = live(raw)
+    if tenant:
+        df = exclude_company(df)
+    names = {"id": f"{entity}_id", **STANDARD_RENAMES, **(renames or {})}
+    cols = [F.col(c).alias(names.get(c, c)) for c in df.columns if c != "_dlt_deleted_at"]
+    for out, (json_col, *locales) in (locale_fields or {}).items():
+        m = F.from_json(F.col(json_col), "map<string,string>")
+        cols.append(F.coalesce(*[F.try_element_at(m, F.lit(loc)) for loc in locales]).alias(out))
+    for out, json_col in (company_fields or {}).items():
+        m = F.from_json(F.col(json_col), "map<string,string>")
+        cols.append(F.try_element_at(m, F.lit(company_key)).try_cast("double").alias(out))
+    return df.select(*cols)

@@ -90,3 +90,22 @@ def test_warehouse_build_passes_grain_checks(spark, small_dir, tmp_path):
     assert [r.model for r in report] == [name for name, _, _ in SELECTORS["finance"]]
     assert all(r.status == "pass" for r in report)
     assert spark.read.parquet(str(tmp_path / "finance" / "seat_history")).count() == report[-1].rows
+
+
+def test_ingest_tables_and_conform(spark, small_dir, tmp_path):
+    from ledgerflow.plans.erp import conform
+    from ledgerflow.sources.landing import ingest_tables
+    report = {r.table_name: r for r in ingest_tables(spark, small_dir, str(tmp_path / "staging"),
+                                                     exclude=["documents"]).collect()}
+    assert report["documents"].status == "excluded" and report["erp_boms"].status == "staged"
+    assert report["erp_boms"].rows == spark.read.parquet(small_dir + "/erp_boms.parquet").count()
+    # made-up ERP rows in the raw column layout
+    raw = spark.createDataFrame(
+        [(1, '{"en_US": "Box", "en_GB": "Box UK"}', '{"1": "2.5"}', True, 8, None),
+         (2, '{"en_US": "Lid"}', None, False, None, None)],
+        "id long, name string, standard_price string, active boolean, company_id long, _dlt_deleted_at timestamp")
+    out = conform(raw, "product_template", tenant=True, locale_fields={"product_name": ("name", "en_GB", "en_US")},
+                  company_fields={"standard_price_main": "standard_price"})
+    rows = [r.asDict() for r in out.collect()]
+    assert rows == [{"product_template_id": 2, "name": '{"en_US": "Lid"}', "standard_price": None, "is_active": False,
+                     "company_id": None, "product_name": "Lid", "standard_price_main": None}]
