@@ -9,11 +9,11 @@ WITH r AS (
          ELSE id || ':' || coalesce(leg.account_id, '') || ':' || coalesce(leg.currency, '') || ':'
               || coalesce(leg.amount, 'None') || ':' || CAST(i AS VARCHAR) END AS k,
     CASE WHEN regexp_full_match(trim(created_at), '[0-9]+') THEN make_timestamp(CAST(trim(created_at) AS BIGINT) * 1000)
-         ELSE try_cast(try_cast(nullif(trim(created_at), '') AS TIMESTAMPTZ) AS TIMESTAMP) END AS c,
+         ELSE timezone('UTC', try_cast(nullif(trim(created_at), '') || CASE WHEN regexp_matches(trim(created_at), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END AS c,
     CASE WHEN regexp_full_match(trim(updated_at), '[0-9]+') THEN make_timestamp(CAST(trim(updated_at) AS BIGINT) * 1000)
-         ELSE try_cast(try_cast(nullif(trim(updated_at), '') AS TIMESTAMPTZ) AS TIMESTAMP) END AS u,
+         ELSE timezone('UTC', try_cast(nullif(trim(updated_at), '') || CASE WHEN regexp_matches(trim(updated_at), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END AS u,
     CASE WHEN regexp_full_match(trim(completed_at), '[0-9]+') THEN make_timestamp(CAST(trim(completed_at) AS BIGINT) * 1000)
-         ELSE try_cast(try_cast(nullif(trim(completed_at), '') AS TIMESTAMPTZ) AS TIMESTAMP) END AS d
+         ELSE timezone('UTC', try_cast(nullif(trim(completed_at), '') || CASE WHEN regexp_matches(trim(completed_at), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END AS d
   FROM x
 ), w AS (
   SELECT *, row_number() OVER (PARTITION BY k ORDER BY coalesce(u, c) DESC NULLS LAST, c DESC NULLS LAST,
@@ -27,5 +27,5 @@ SELECT k AS transaction_leg_key, id AS transaction_id, lower(state) AS state, c
        CASE WHEN regexp_full_match(leg.fee, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN try_cast(leg.fee AS DOUBLE) END AS leg_fee,
        leg.description AS description,
        CASE WHEN card IS NOT NULL THEN concat_ws(' ', card.first_name, card.last_name) END AS cardholder_name,
-       CAST(timezone('Europe/Zurich', c::TIMESTAMPTZ) AS DATE) AS local_date
+       CAST(timezone('Europe/Zurich', timezone('UTC', c)) AS DATE) AS local_date
 FROM w WHERE rn = 1

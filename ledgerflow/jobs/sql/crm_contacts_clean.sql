@@ -8,6 +8,6 @@ SELECT object_id AS contact_id,
        CASE WHEN trim(json_extract_string(properties_json, '$.hs_lead_status'), E' \t\n\r\x0b\x0c') <> '' THEN json_extract_string(properties_json, '$.hs_lead_status') END AS lead_status,
        CASE WHEN regexp_full_match(trim(json_extract_string(properties_json, '$.notes_last_contacted')), '[0-9]+')
             THEN make_timestamp(CAST(trim(json_extract_string(properties_json, '$.notes_last_contacted')) AS BIGINT) * 1000)
-            ELSE try_cast(try_cast(nullif(trim(json_extract_string(properties_json, '$.notes_last_contacted')), '') AS TIMESTAMPTZ) AS TIMESTAMP) END AS last_contacted_at,
+            ELSE timezone('UTC', try_cast(nullif(trim(json_extract_string(properties_json, '$.notes_last_contacted')), '') || CASE WHEN regexp_matches(trim(json_extract_string(properties_json, '$.notes_last_contacted')), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END AS last_contacted_at,
        created_at, updated_at
 FROM m

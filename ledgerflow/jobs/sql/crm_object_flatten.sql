@@ -8,18 +8,18 @@ WITH t AS (
   SELECT *,
     coalesce(
       CASE WHEN regexp_full_match(trim(created_at), '[0-9]+') THEN make_timestamp(CAST(trim(created_at) AS BIGINT) * 1000)
-           ELSE try_cast(try_cast(nullif(trim(created_at), '') AS TIMESTAMPTZ) AS TIMESTAMP) END,
+           ELSE timezone('UTC', try_cast(nullif(trim(created_at), '') || CASE WHEN regexp_matches(trim(created_at), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END,
       CASE WHEN regexp_full_match(trim(p_created), '[0-9]+') THEN make_timestamp(CAST(trim(p_created) AS BIGINT) * 1000)
-           ELSE try_cast(try_cast(nullif(trim(p_created), '') AS TIMESTAMPTZ) AS TIMESTAMP) END) AS c_ts,
+           ELSE timezone('UTC', try_cast(nullif(trim(p_created), '') || CASE WHEN regexp_matches(trim(p_created), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END) AS c_ts,
     coalesce(
       CASE WHEN regexp_full_match(trim(updated_at), '[0-9]+') THEN make_timestamp(CAST(trim(updated_at) AS BIGINT) * 1000)
-           ELSE try_cast(try_cast(nullif(trim(updated_at), '') AS TIMESTAMPTZ) AS TIMESTAMP) END,
+           ELSE timezone('UTC', try_cast(nullif(trim(updated_at), '') || CASE WHEN regexp_matches(trim(updated_at), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END,
       CASE WHEN regexp_full_match(trim(p_mod1), '[0-9]+') THEN make_timestamp(CAST(trim(p_mod1) AS BIGINT) * 1000)
-           ELSE try_cast(try_cast(nullif(trim(p_mod1), '') AS TIMESTAMPTZ) AS TIMESTAMP) END,
+           ELSE timezone('UTC', try_cast(nullif(trim(p_mod1), '') || CASE WHEN regexp_matches(trim(p_mod1), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END,
       CASE WHEN regexp_full_match(trim(p_mod2), '[0-9]+') THEN make_timestamp(CAST(trim(p_mod2) AS BIGINT) * 1000)
-           ELSE try_cast(try_cast(nullif(trim(p_mod2), '') AS TIMESTAMPTZ) AS TIMESTAMP) END) AS u_ts,
+           ELSE timezone('UTC', try_cast(nullif(trim(p_mod2), '') || CASE WHEN regexp_matches(trim(p_mod2), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END) AS u_ts,
     CASE WHEN regexp_full_match(trim(archived_at), '[0-9]+') THEN make_timestamp(CAST(trim(archived_at) AS BIGINT) * 1000)
-         ELSE try_cast(try_cast(nullif(trim(archived_at), '') AS TIMESTAMPTZ) AS TIMESTAMP) END AS a_ts
+         ELSE timezone('UTC', try_cast(nullif(trim(archived_at), '') || CASE WHEN regexp_matches(trim(archived_at), '[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN '' ELSE '+00' END AS TIMESTAMPTZ)) END AS a_ts
   FROM t
 )
 SELECT object_type, object_id, run_id, attempt, extracted_at, c_ts AS created_at, u_ts AS updated_at, archived,

@@ -27,7 +27,7 @@ def job_functions() -> dict:
 
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute("SET TimeZone='America/New_York'")  # results must not depend on the session zone
     for p in Path(tables_dir).glob("*.parquet"):
         con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
     cur = con.execute(sql)
