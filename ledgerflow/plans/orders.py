@@ -73,3 +73,40 @@ def open_delivery_value(unconfirmed: DataFrame) -> DataFrame:
     return (unconfirmed.filter(~F.col("has_negative_net_price"))
                        .groupBy("partner_id", "currency_code")
                        .agg(F.sum("line_amount").alias("open_value"), F.count(F.lit(1)).alias("lines")))
+
+
+def users(res_users: DataFrame, partners: DataFrame) -> DataFrame:
+    """Users with the display name of their partner record (users carry no name themselves)."""
+    p = partners.select(F.col("partner_id").alias("__pid"), F.col("partner_name").alias("user_name"))
+    return res_users.join(p, res_users.partner_id == p.__pid, "left").drop("__pid")
+
+
+def organizations(partners: DataFrame, user_partner_ids: DataFrame, purchase_orders: DataFrame,
+                  sale_orders: DataFrame) -> DataFrame:
+    """All companies, plus parentless individuals that are not users and have an order.
+
+    Vendor and customer flags hold when the supplier or customer rank is above zero or the
+    organisation has purchase or sale history; sale history is counted one parent up.
+    """
+    buyers = purchase_orders.select(F.col("vendor_partner_id").alias("partner_id")).distinct()
+    parents = partners.select("partner_id", "parent_partner_id")
+    sellers = (sale_orders.select("partner_id").distinct().join(parents, "partner_id", "left")
+                          .select(F.coalesce("parent_partner_id", "partner_id").alias("partner_id"))
+                          .unionByName(sale_orders.select("partner_id")).distinct())
+    ordered = buyers.unionByName(sale_orders.select("partner_id")).distinct()
+    people = (partners.filter(~F.col("is_company") & F.col("parent_partner_id").isNull())
+                      .join(user_partner_ids, "partner_id", "left_anti").join(ordered, "partner_id", "left_semi"))
+    orgs = partners.filter(F.col("is_company")).unionByName(people)
+    flags = (orgs.join(buyers.withColumn("__bought", F.lit(True)), "partner_id", "left")
+                 .join(sellers.withColumn("__sold", F.lit(True)), "partner_id", "left"))
+    return flags.select(
+        "*", ((F.coalesce(F.col("supplier_rank"), F.lit(0)) > 0) | F.coalesce(F.col("__bought"), F.lit(False))).alias("is_vendor"),
+        ((F.coalesce(F.col("customer_rank"), F.lit(0)) > 0) | F.coalesce(F.col("__sold"), F.lit(False))).alias("is_customer")
+    ).drop("__bought", "__sold")
+
+
+def contacts(partners: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Contact persons: non-company partners of type ``contact`` whose parent is an organisation."""
+    o = orgs.select(F.col("partner_id").alias("parent_partner_id"))
+    return (partners.filter(~F.col("is_company") & (F.col("address_type") == "contact"))
+                    .join(o, "parent_partner_id", "left_semi"))
