@@ -88,3 +88,26 @@ def distinct_with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Collapse exact duplicate rows (NULL equals NULL) and key each by a SHA-256 of all columns."""
     cols = df.columns
     return df.distinct().withColumn(name, row_hash(*cols))
+
+
+def promote_snapshot(current: DataFrame | None, staged: DataFrame, keys: Sequence[str] | None,
+                     now: str | dt.datetime, order_col: str | None = "write_date",
+                     tombstone: str | None = "_dlt_deleted_at") -> DataFrame:
+    """Promote one staged full snapshot into a mirror.
+
+    Tables without a key are keyed by a SHA-256 of their columns (``_row_key``): exact duplicates
+    collapse and an edited row becomes a delete of the old key plus an insert of the new one.
+    Keyed tables are deduplicated to the latest ``order_col`` per key before the merge. The merge
+    updates and revives present keys, inserts new ones and tombstones absent live keys.
+    """
+    values = [c for c in staged.columns if c != tombstone]
+    if not keys:
+        staged = distinct_with_row_key(staged.select(*values), "_row_key")
+        keys = ["_row_key"]
+        tomb = None
+    else:
+        order = [F.col(order_col).desc_nulls_last()] if order_col and order_col in staged.columns else []
+        staged = first_per_key(staged, list(keys), order + [F.col(c).asc_nulls_last() for c in values if c not in keys])
+        tomb = tombstone if tombstone in staged.columns else None
+    vals = [c for c in staged.columns if c not in keys and c != tombstone]
+    return merge_snapshot(current, staged, list(keys), vals, now, tombstone=tomb)
