@@ -90,10 +90,12 @@ def shipment_lead_times(orders: DataFrame, group_partners: Sequence[int] = GROUP
          .otherwise(F.lit("unexplained")).alias("missing_clearance_reason"))
 
 
-def lead_time_kpis(lead_times: DataFrame) -> DataFrame:
-    """Per pickup month: clearance coverage, on-target shares of valid rows, median and mean lead time."""
+def lead_time_kpis(lead_times: DataFrame, period: str = "month") -> DataFrame:
+    """Per pickup month (or ``period="week"``): clearance coverage, on-target shares of valid rows,
+    median and mean lead time over valid rows."""
     valid = F.col("has_valid_lead_time")
-    agg = lead_times.groupBy("pickup_month").agg(
+    period_col = {"month": "pickup_month", "week": "pickup_week"}[period]
+    agg = lead_times.groupBy(period_col).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("cleared_date").alias("with_clearance"),
         F.count_if(valid).alias("valid"),
@@ -102,7 +104,7 @@ def lead_time_kpis(lead_times: DataFrame) -> DataFrame:
         F.median(F.when(valid, F.col("lead_time_days"))).alias("median_lead_time_days"),
         F.avg(F.when(valid, F.col("lead_time_days"))).alias("mean_lead_time_days"))
     return agg.select(
-        "pickup_month", "orders", "with_clearance",
+        period_col, "orders", "with_clearance",
         (F.col("with_clearance") / F.col("orders")).alias("clearance_coverage"), "valid",
         F.try_divide(F.col("__w7"), F.when(F.col("valid") > 0, F.col("valid"))).cast("double").alias("share_within_7"),
         F.try_divide(F.col("__w14"), F.when(F.col("valid") > 0, F.col("valid"))).cast("double").alias("share_within_14"),

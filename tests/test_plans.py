@@ -196,3 +196,12 @@ def test_seat_charges_months_and_report(spark):
     keys = sorted(r.transaction_leg_key for r in report.collect())
     assert "t1" not in keys and "t2" in keys and len(keys) == 4
     assert report.select("allocation_id").distinct().count() == 4
+
+
+def test_lead_time_kpis_by_week(spark, small_dir):
+    from ledgerflow.plans import sales
+    from ledgerflow.sources.tables import Tables
+    lt = sales.shipment_lead_times(Tables(spark, small_dir).erp_sale_orders)
+    weekly = sales.lead_time_kpis(lt, "week")
+    assert weekly.columns[0] == "pickup_week"
+    assert weekly.agg(F.sum("orders")).first()[0] == lt.count()
