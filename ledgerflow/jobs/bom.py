@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import latest_snapshot
 from ledgerflow.plans import bom, erp
-from ledgerflow.session import shared_dir
+from ledgerflow.session import new_work_dir, shared_dir
 from ledgerflow.sources.snapshots import write_snapshot
 from ledgerflow.sources.tables import Tables
 
@@ -96,3 +96,31 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return build(erp.products_clean(t.erp_products), t.erp_products, t.erp_stock_moves, t.erp_boms,
                  t.erp_bom_lines, t.erp_supplier_prices)
+
+
+def bom_cost_week_over_week(spark: SparkSession, tables_dir: str, weeks: int = 4,
+                            history_path: str | None = None) -> DataFrame:
+    """Weekly cost history of the last ``weeks`` weeks up to the reporting date, and the
+    week-over-week change per root.
+
+    The leaf requirements do not depend on the week, so they are exploded once; prices and costs
+    are computed for each week's Monday and written as that week's snapshot partition.
+    """
+    import datetime as dt
+
+    t = Tables(spark, tables_dir)
+    last = dt.date.fromisoformat(COST_AS_OF)
+    leaves = bom.bom_leaf_components(t.erp_boms, t.erp_bom_lines, t.erp_products).checkpoint(eager=True)
+    clean = erp.products_clean(t.erp_products)
+    parts = []
+    for k in range(weeks):
+        day = last - dt.timedelta(days=7 * k)
+        prices = bom.primary_vendor_prices(t.erp_supplier_prices, t.erp_products, t.fx_fixings, day)
+        parts.append(bom.bom_material_costs(leaves, clean, prices, day))
+    costs = parts[0]
+    for p in parts[1:]:
+        costs = costs.unionByName(p)
+    path = history_path or f"{new_work_dir(spark, 'bom-history')}/bom_material_costs"
+    write_snapshot(costs, path, "snapshot_week", ["root_product_id", "component_product_id"])
+    history = spark.read.parquet(path).withColumn("snapshot_week", F.col("snapshot_week").cast("date"))
+    return bom.cost_week_over_week(bom.bom_cost_totals(history))

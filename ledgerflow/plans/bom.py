@@ -239,3 +239,16 @@ def nearest_supplier_price(prices: DataFrame, as_of: str | dt.date = "2026-07-06
     best = first_per_key(rows, ["product_tmpl_id"], [F.abs(F.col("days_from_as_of")).asc(),
                                                      F.col("date_start").asc(), F.col("supplierinfo_id").asc()])
     return best.select("product_tmpl_id", "supplierinfo_id", "partner_id", "date_start", "days_from_as_of", "price")
+
+
+def cost_week_over_week(totals: DataFrame) -> DataFrame:
+    """Per root product and snapshot week, both cost totals with the change from the previous
+    snapshot week of that root (NULL for its first week)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("root_product_id").orderBy("snapshot_week")
+    return totals.select(
+        "snapshot_week", "root_product_id", "avco_total", "vendor_total",
+        (F.col("avco_total") - F.lag("avco_total").over(w)).alias("avco_change"),
+        (F.col("vendor_total") - F.lag("vendor_total").over(w)).alias("vendor_change"),
+        F.lag("snapshot_week").over(w).alias("previous_week"))
