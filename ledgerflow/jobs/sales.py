@@ -26,3 +26,8 @@ def shipment_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lead_time_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lead-time indicators per pickup month."""
     return sales.lead_time_kpis(sales.shipment_lead_times(Tables(spark, tables_dir).erp_sale_orders))
+
+
+def lead_time_kpis_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lead-time indicators per pickup week (Monday)."""
+    return sales.lead_time_kpis(sales.shipment_lead_times(Tables(spark, tables_dir).erp_sale_orders), "week")
