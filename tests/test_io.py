@@ -109,3 +109,21 @@ def test_ingest_tables_and_conform(spark, small_dir, tmp_path):
     rows = [r.asDict() for r in out.collect()]
     assert rows == [{"product_template_id": 2, "name": '{"en_US": "Lid"}', "standard_price": None, "is_active": False,
                      "company_id": None, "product_name": "Lid", "standard_price_main": None}]
+
+
+def test_bank_stream_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
+    pages = Tables(spark, small_dir).bank_txn_pages
+    landing, state = str(tmp_path / "landing"), tmp_path / "state"
+    pages.repartition(3).write.parquet(landing)
+    first = normalised(run_bank_legs_stream(spark, landing, str(state)).collect())
+    # simulate a crash after the last batch's writes but before its commit was recorded
+    commits = sorted((state / "checkpoint" / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
+    last = [p for p in commits if p.name.isdigit()][-1]
+    last.unlink()
+    crc = last.parent / f".{last.name}.crc"
+    if crc.exists():
+        crc.unlink()
+    again = normalised(run_bank_legs_stream(spark, landing, str(state)).collect())
+    assert again == first
+    log = spark.read.parquet(str(state / "leg_log"))
+    assert log.count() == bank_jobs.bank_leg_flatten(spark, small_dir).count()
