@@ -230,3 +230,10 @@ def unmapped_licence_values(commissions_df: DataFrame, price_split: DataFrame,
     lic = commissions_df.filter(F.col("is_counted") & (F.col("object_type") == licence_type))
     return (lic.join(price_split.select("sku_revenue"), "sku_revenue", "left_anti")
                .groupBy("sku_revenue").agg(F.count(F.lit(1)).alias("commissions")))
+
+
+def stamped_baseline(seed: DataFrame, export_date: str | dt.date) -> DataFrame:
+    """A frozen baseline seed (licence rows or the month x type matrix) stamped with its export date,
+    so baselines exported on different days can be kept side by side and compared."""
+    day = export_date if isinstance(export_date, dt.date) else dt.date.fromisoformat(export_date)
+    return seed.withColumn("baseline_export_date", F.lit(day))
