@@ -237,3 +237,14 @@ def stamped_baseline(seed: DataFrame, export_date: str | dt.date) -> DataFrame:
     so baselines exported on different days can be kept side by side and compared."""
     day = export_date if isinstance(export_date, dt.date) else dt.date.fromisoformat(export_date)
     return seed.withColumn("baseline_export_date", F.lit(day))
+
+
+def revenue_baseline_mismatches(months: DataFrame, baseline: DataFrame, tol: float = 1.0) -> DataFrame:
+    """Frozen baseline cells (``month_date, licence_type_label, baseline_usd``) that the recomputed
+    straight-line revenue misses by more than ``tol``; missing actuals count 0 and Cloud is skipped."""
+    from ledgerflow.operators.quality import baseline_mismatches
+
+    actual = months.filter(F.col("licence_type_label") != "Cloud").select(
+        "month_date", "licence_type_label", F.col("monthly_rr_sheet_usd").alias("baseline_usd"))
+    base = baseline.filter(F.col("licence_type_label") != "Cloud")
+    return baseline_mismatches(actual, base, ["month_date", "licence_type_label"], "baseline_usd", tol)

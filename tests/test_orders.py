@@ -62,3 +62,18 @@ def test_format_general(spark):
     df = spark.createDataFrame([(18.0,), (0.1234567,), (1234567.0,), (None,), (-2.5,)], "x double")
     got = [r[0] for r in df.select(format_general(F.col("x"))).collect()]
     assert got == ["18", "0.123457", "1.23457e+06", None, "-2.5"]
+
+
+def test_revenue_baseline_check(spark):
+    from ledgerflow.plans import revenue
+    months = spark.createDataFrame([("l1", dt.date(2025, 1, 1), "Subscription", 100.4, None),
+                                    ("c1", dt.date(2025, 1, 1), "Cloud", 50.0, None)],
+                                   "licence_id string, month_date date, licence_type_label string, "
+                                   "monthly_rr_sheet_usd double, monthly_rr_prorated_usd double")
+    base = revenue.stamped_baseline(spark.createDataFrame(
+        [(dt.date(2025, 1, 1), "Subscription", 100.0), (dt.date(2025, 1, 1), "Maintenance", 3.0),
+         (dt.date(2025, 1, 1), "Cloud", 1.0)], "month_date date, licence_type_label string, baseline_usd double"),
+        "2026-07-03")
+    bad = revenue.revenue_baseline_mismatches(months, base).collect()
+    assert [(r.licence_type_label, r.actual) for r in bad] == [("Maintenance", 0.0)]
+    assert bad[0].baseline_export_date == dt.date(2026, 7, 3)
