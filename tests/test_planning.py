@@ -97,3 +97,4 @@ def test_clear_to_build_reaches_every_status(spark):
     assert out["ZERO"].estimated_stock_runway == ctb.NO_DEMAND
     # 200 on hand over 18 a week: round(11.1 x 7) = 78 days after 2026-12-31 is 2027-03-19, ISO week 11
     assert out["OKB"].estimated_stock_runway == "11/2027" and out["OKB"].weeks_of_cover == 11.0
+    assert out["OKB"].weekly_qty_need_text == "18" and out["MISS"].balance_text == ctb.MISSING_TAKE_RATE
