@@ -109,3 +109,25 @@ def lead_time_kpis(lead_times: DataFrame, period: str = "month") -> DataFrame:
         F.try_divide(F.col("__w7"), F.when(F.col("valid") > 0, F.col("valid"))).cast("double").alias("share_within_7"),
         F.try_divide(F.col("__w14"), F.when(F.col("valid") > 0, F.col("valid"))).cast("double").alias("share_within_14"),
         F.col("median_lead_time_days").cast("double"), F.col("mean_lead_time_days").cast("double"))
+
+
+def sale_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sale order lines without display-only rows, with the physical-goods flag: product type
+    Goods and a category path mentioning neither licences nor services."""
+    p = products.select("product_id", "product_type", "category_path")
+    path = F.lower(F.coalesce(F.col("category_path"), F.lit("")))
+    physical = (F.col("product_type") == "Goods") & ~path.contains("licen") & ~path.contains("service")
+    return (lines.filter(F.col("display_type").isNull()).join(p, "product_id", "left")
+                 .withColumn("is_physical_good", F.coalesce(physical, F.lit(False))))
+
+
+def order_content_flags(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per order: whether it has physical goods, and whether it is service-only (lines exist and
+    none is physical). Line counts are aggregated before the join to the headers."""
+    per_order = order_lines.groupBy("sale_order_id").agg(
+        F.count(F.lit(1)).alias("__lines"), F.count_if(F.col("is_physical_good")).alias("__physical"))
+    o = orders.join(per_order, "sale_order_id", "left")
+    lines_n = F.coalesce(F.col("__lines"), F.lit(0))
+    return o.withColumns({"has_physical_goods": F.coalesce(F.col("__physical"), F.lit(0)) > 0,
+                          "is_service_only": (lines_n > 0) & (F.coalesce(F.col("__physical"), F.lit(0)) == 0)}
+                         ).drop("__lines", "__physical")

@@ -77,3 +77,17 @@ def test_revenue_baseline_check(spark):
     bad = revenue.revenue_baseline_mismatches(months, base).collect()
     assert [(r.licence_type_label, r.actual) for r in bad] == [("Maintenance", 0.0)]
     assert bad[0].baseline_export_date == dt.date(2026, 7, 3)
+
+
+def test_sale_order_lines_and_content_flags(spark):
+    from ledgerflow.plans import sales
+    products = spark.createDataFrame([(1, "Goods", "All / Drones"), (2, "Goods", "All / Licences"), (3, "Service", None)],
+                                     "product_id int, product_type string, category_path string")
+    lines = spark.createDataFrame([(10, 100, 1, None), (11, 100, 2, None), (12, 101, 3, None), (13, 101, None, "line_section")],
+                                  "line_id int, sale_order_id int, product_id int, display_type string")
+    ol = sales.sale_order_lines(lines, products)
+    assert {r.line_id: r.is_physical_good for r in ol.collect()} == {10: True, 11: False, 12: False}
+    orders_df = spark.createDataFrame([(100,), (101,), (102,)], "sale_order_id int")
+    got = {r.sale_order_id: (r.has_physical_goods, r.is_service_only)
+           for r in sales.order_content_flags(orders_df, ol).collect()}
+    assert got == {100: (True, False), 101: (False, True), 102: (False, False)}
