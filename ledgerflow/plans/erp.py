@@ -177,3 +177,12 @@ def conform(raw: DataFrame, entity: str, renames: dict[str, str] | None = None,
         m = F.from_json(F.col(json_col), "map<string,string>")
         cols.append(F.try_element_at(m, F.lit(company_key)).try_cast("double").alias(out))
     return df.select(*cols)
+
+
+def stock_at_locations(quants: DataFrame, locations: DataFrame) -> DataFrame:
+    """One row per stock quant with a quantity, with its location flags; available stock is the
+    quantity minus the reserved quantity (NULL reserved counts 0)."""
+    loc = locations_flagged(locations).select("location_id", "location_full_path", "location_usage", "is_main_warehouse")
+    q = quants.filter(F.col("quantity").isNotNull() & (F.col("quantity") != 0))
+    return q.join(bounded_broadcast(loc), "location_id", "left").withColumn(
+        "available_quantity", F.col("quantity") - F.coalesce(F.col("reserved_quantity"), F.lit(0.0)))

@@ -91,3 +91,14 @@ def test_sale_order_lines_and_content_flags(spark):
     got = {r.sale_order_id: (r.has_physical_goods, r.is_service_only)
            for r in sales.order_content_flags(orders_df, ol).collect()}
     assert got == {100: (True, False), 101: (False, True), 102: (False, False)}
+
+
+def test_stock_at_locations(spark, small_dir):
+    from ledgerflow.plans import erp
+    from ledgerflow.sources.tables import Tables
+    locs = Tables(spark, small_dir).erp_locations
+    some = locs.first().location_id
+    quants = spark.createDataFrame([(1, some, 5.0, 2.0), (2, some, 3.0, None), (3, some, 0.0, None), (4, some, None, 1.0)],
+                                   "product_id int, location_id long, quantity double, reserved_quantity double")
+    got = {r.product_id: r.available_quantity for r in erp.stock_at_locations(quants, locs).collect()}
+    assert got == {1: 3.0, 2: 3.0}
