@@ -186,3 +186,13 @@ def stock_at_locations(quants: DataFrame, locations: DataFrame) -> DataFrame:
     q = quants.filter(F.col("quantity").isNotNull() & (F.col("quantity") != 0))
     return q.join(bounded_broadcast(loc), "location_id", "left").withColumn(
         "available_quantity", F.col("quantity") - F.coalesce(F.col("reserved_quantity"), F.lit(0.0)))
+
+
+def stock_ledger_check(on_hand: DataFrame, quants: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """For storable products, (product, internal location) pairs where the done ledger legs do not
+    sum to the quants' quantity; empty means the ledger reconciles."""
+    from ledgerflow.operators.quality import ledger_mismatches
+
+    storable = products_clean.filter(F.col("is_storable")).select("product_id")
+    return ledger_mismatches(on_hand.join(storable, "product_id", "left_semi"),
+                             quants.join(storable, "product_id", "left_semi"), ["product_id", "location_id"])

@@ -102,3 +102,12 @@ def test_stock_at_locations(spark, small_dir):
                                    "product_id int, location_id long, quantity double, reserved_quantity double")
     got = {r.product_id: r.available_quantity for r in erp.stock_at_locations(quants, locs).collect()}
     assert got == {1: 3.0, 2: 3.0}
+
+
+def test_stock_ledger_check_storable_only(spark):
+    from ledgerflow.plans import erp
+    on_hand = spark.createDataFrame([(1, 7, 5.0), (2, 7, 9.0)], "product_id int, location_id int, on_hand double")
+    quants = spark.createDataFrame([(1, 7, 4.0), (2, 7, 1.0)], "product_id int, location_id int, quantity double")
+    products = spark.createDataFrame([(1, True), (2, False)], "product_id int, is_storable boolean")
+    bad = erp.stock_ledger_check(on_hand, quants, products).collect()
+    assert [(r.product_id, r.ledger_qty, r.quant_qty) for r in bad] == [(1, 5.0, 4.0)]
