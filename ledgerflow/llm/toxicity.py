@@ -1,7 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
-Terms are character n-grams inside words that labelled toxic texts use far more often than clean
-ones. A text becomes a TF-IDF vector over them, its nearest labelled examples by exact cosine vote
+Terms are words and word beginnings that labelled toxic texts use far more often than clean ones,
+once or several times: a beginning that is harmless once may mark a toxic text when it comes back.
+A text becomes a TF-IDF vector over them, its nearest labelled examples by exact cosine vote
 with their similarity, and the share of toxic votes is turned into a probability by how examples
 with such a share were labelled. The examples lie in an inverted index cut into blocks; the largest
 weight of each term in a block bounds every score there, so most blocks are never opened.
@@ -9,11 +10,12 @@ weight of each term in a block bounds every score there, so most blocks are neve
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +23,34 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import new_work_dir
 
-GRAM_SIZES = (4, 5, 6)
+# Lengths of word beginnings, and how often a stem must occur to count as each of its terms.
+BEGINNINGS = range(3, 9)
+OCCURRENCES = (1, 2, 4)
 # Bounds of the fitted classifier: labelled examples of each class, and terms.
 EXAMPLES_PER_CLASS = 3_000
-MAX_TERMS = 512
+MAX_TERMS = 1024
 NEIGHBOURS = 15
 BLOCK = 64
+# Words remembered by a worker before it starts afresh.
+_REMEMBERED_WORDS = 1_000_000
+_NONE: list[str] = []
 
 
-def grams(text: str) -> set[str]:
-    """Distinct character n-grams inside the words of a text."""
-    words = {w for w in text.lower().split() if len(w) >= GRAM_SIZES[0]}
-    return {w[i:i + n] for w in words for n in GRAM_SIZES for i in range(len(w) - n + 1)}
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def stems(word: str) -> list[str]:
+    """The beginnings of a word, and the word itself marked by a blank."""
+    return [word[:n] for n in BEGINNINGS if n <= len(word)] + [word + " "]
+
+
+def stem_counts(text: str) -> Counter[str]:
+    """Occurrences of each stem in a whole text."""
+    counts: Counter[str] = Counter()
+    for word, n in Counter(_WORDS.findall(text.lower())).items():
+        for stem in stems(word):
+            counts[stem] += n
+    return counts
 
 
 @dataclass
@@ -93,7 +111,7 @@ class NearestExamples:
 class ToxicityModel:
     """Labelled examples, their terms, and the map from toxic vote share to probability."""
 
-    terms: list[str]
+    terms: list[tuple[str, int]]
     idf: np.ndarray
     example_ids: np.ndarray
     labels: np.ndarray
@@ -123,18 +141,29 @@ def tf_idf(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndar
     return terms, weights / np.sqrt(weights @ weights)
 
 
-def term_matcher(terms: list[str]) -> ahocorasick.Automaton:
-    matcher = ahocorasick.Automaton()
-    for i, term in enumerate(terms):
-        matcher.add_word(term, i)
-    if terms:
-        matcher.make_automaton()
-    return matcher
+class TermCounter:
+    """Counts the model's terms in whole texts; remembers which stems matter in each word seen."""
 
+    def __init__(self, terms: list[tuple[str, int]]):
+        self.levels: dict[str, list[tuple[int, int]]] = {}
+        for i, (stem, least) in enumerate(terms):
+            self.levels.setdefault(stem, []).append((least, i))
+        self.relevant: dict[str, list[str]] = {}
 
-def count_terms(matcher: ahocorasick.Automaton, text: str | None) -> dict[int, int]:
-    """How often each term occurs in the whole text, found in one pass."""
-    return Counter(i for _, i in matcher.iter(text.lower())) if text and len(matcher) else {}
+    def __call__(self, text: str | None) -> dict[int, int]:
+        """Term index to the number of occurrences of its stem, for every term that is reached."""
+        if not text or not self.levels:
+            return {}
+        if len(self.relevant) > _REMEMBERED_WORDS:
+            self.relevant.clear()
+        counts: Counter[str] = Counter()
+        for word, n in Counter(_WORDS.findall(text.lower())).items():
+            found = self.relevant.get(word)
+            if found is None:
+                found = self.relevant[word] = [s for s in stems(word) if s in self.levels] or _NONE
+            for stem in found:
+                counts[stem] += n
+        return {i: n for stem, n in counts.items() for least, i in self.levels[stem] if n >= least}
 
 
 def monotone_map(shares: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,34 +202,34 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, examples_per_cla
      .join(F.broadcast(picked[0].union(picked[1])), "doc_id").write.parquet(f"{work}/examples"))
     examples = spark.read.parquet(f"{work}/examples").repartition(8)
 
-    def gram_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def document_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
         for frame in frames:
             for text, toxic in zip(frame["text"], frame["toxic"]):
-                seen[toxic].update(grams(text))
-        every = list(seen[1])
-        yield pd.DataFrame({"term": every, "toxic": [seen[1][t] for t in every], "clean": [seen[0][t] for t in every]})
-        rest = [t for t in seen[0] if t not in seen[1]]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [seen[0][t] for t in rest]})
+                seen[toxic].update((stem, least) for stem, n in stem_counts(text).items() for least in OCCURRENCES if n >= least)
+        for toxic in (0, 1):
+            yield pd.DataFrame({"stem": [s for s, _ in seen[toxic]], "least": [n for _, n in seen[toxic]],
+                                "toxic": toxic, "docs": list(seen[toxic].values())})
 
     sizes = {r[0]: r[1] for r in examples.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    counted = (examples.mapInPandas(gram_counts, "term string, toxic bigint, clean bigint")
-               .groupBy("term").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).filter("t >= 4"))
+    counted = (examples.mapInPandas(document_counts, "stem string, least int, toxic int, docs bigint").groupBy("stem", "least")
+               .agg(F.sum(F.col("docs") * F.col("toxic")).alias("t"), F.sum(F.col("docs") * (1 - F.col("toxic"))).alias("c"))
+               .filter("t >= 4"))
     rate, expected = F.col("t") / max(n_toxic, 1), n_toxic / max(n_toxic + n_clean, 1)
     # Likelihood ratio of the term's toxic share against the sample's; over 25 is beyond chance
     # even among hundreds of thousands of terms.
     share = F.col("t") / (F.col("t") + F.col("c"))
     surprise = 2 * (F.col("t") * F.log(share / expected) + F.when(F.col("c") > 0, F.col("c") * F.log((1 - share) / (1 - expected))).otherwise(0))
     chosen = (counted.filter((surprise > 25) & (rate > 4 * F.col("c") / max(n_clean, 1)))
-              .orderBy(surprise.desc(), "term").limit(max_terms).collect()) if n_toxic and n_clean else []
-    terms = [r["term"] for r in chosen]
+              .orderBy(surprise.desc(), "stem", "least").limit(max_terms).collect()) if n_toxic and n_clean else []
+    terms = [(r["stem"], r["least"]) for r in chosen]
     idf = np.array([np.log((1 + n_toxic + n_clean) / (1 + r["t"] + r["c"])) + 1 for r in chosen])
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = term_matcher(terms)
+        count = TermCounter(terms)
         for frame in frames:
-            counts = [count_terms(matcher, t) for t in frame["text"]]
+            counts = [count(t) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"],
                                 "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
@@ -210,7 +239,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, examples_per_cla
     return _assemble(terms, idf, rows, weight)
 
 
-def _assemble(terms: list[str], idf: np.ndarray, rows: list, class_weight: dict[int, float]) -> ToxicityModel:
+def _assemble(terms: list[tuple[str, int]], idf: np.ndarray, rows: list, class_weight: dict[int, float]) -> ToxicityModel:
     """Index the examples that hold terms and calibrate by letting the others vote on each."""
     empty = [r for r in rows if not r["terms"]]
     # Examples with the same main term stand together, which keeps the bounds of a block tight.
@@ -230,6 +259,12 @@ def _assemble(terms: list[str], idf: np.ndarray, rows: list, class_weight: dict[
     return model
 
 
+@lru_cache(1)
+def _term_counter(terms: tuple[tuple[str, int], ...]) -> TermCounter:
+    """One counter per worker and model, so that words are remembered from batch to batch."""
+    return TermCounter(list(terms))
+
+
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Struct ``(score, evidence)`` of a text column.
 
@@ -242,9 +277,9 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     @F.pandas_udf("score double, evidence array<struct<doc_id: bigint, cosine: double, toxic: int>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
         m, scores, evidence = shared.value, [], []
-        matcher = term_matcher(m.terms)
+        count = _term_counter(tuple(m.terms))
         for text in texts:
-            share, found, cosines = m.votes(count_terms(matcher, text))
+            share, found, cosines = m.votes(count(text))
             scores.append(m.probability(share))
             evidence.append([{"doc_id": int(m.example_ids[i]), "cosine": float(c), "toxic": int(m.labels[i])}
                              for i, c in zip(found[:3], cosines[:3])])
