@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, packing, simhash, toxicity
+from ledgerflow.llm import bpe, language, neighbours, packing, simhash, tokenfiles, topk, toxicity, warc
+from ledgerflow.llm.vectors import usable
+from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
 
 
@@ -50,3 +52,35 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document packed into windows of 2048 token ids, one row per piece."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    return bpe.round_trip_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document written to compressed token files and read back."""
+    path = f"{new_work_dir(spark, 'tokens')}/ids"
+    tokenfiles.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
+    return tokenfiles.read_token_files(spark, path, with_ids=False)
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others, components as floor(1024 x)."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("bigint"))
+    return topk.top_inner_products(vectors.filter(usable(F.col("embedding"))).select("vec_id", whole.alias("vector")), "vec_id % 100 = 0", k=10)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more, and the groups they form."""
+    return neighbours.linked_vectors(read_table(spark, tables_dir, "embeddings"), min_cosine=0.95)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back."""
+    folder = new_work_dir(spark, "archives")
+    written = warc.archive_pages(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, written, with_data=False).filter("last").select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
