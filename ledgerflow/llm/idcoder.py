@@ -165,7 +165,7 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
         code, width = code - unit * start.astype(_U), unit * size.astype(_U)
         full = np.flatnonzero(width < _U(1 << 32))
         if len(full):
-            code[full] = code[full] << _U(32) | words[full, used[full]]
+            code[full] = code[full] << _U(32) | words[full, np.minimum(used[full], words.shape[1] - 1)]
             used[full] += 1
             width[full] <<= _U(32)
         model.learn(now)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, language, neighbours, packing, simhash, tokenfiles, topk, toxicity, warc
+from ledgerflow.llm import bpe, language, licences, neighbours, packing, simhash, tokenfiles, topk, toxicity, warc
 from ledgerflow.llm.vectors import usable
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
@@ -84,3 +84,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = warc.archive_pages(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder, written, with_data=False).filter("last").select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice found in the documents, with coverage and place."""
+    return licences.find_notices(read_table(spark, tables_dir, "documents"))
