@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Pattern of a date written as year-month-day digits, month and day with one or two digits.
+# The last millisecond of the year 9999, and the pattern of a date written as year-month-day digits, month and day with one or two digits.
+LAST_MILLIS = 253_402_300_799_999
 YMD_DIGITS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_instant(col: Column) -> Column:
     """Parse landed time text to a UTC timestamp.
 
-    All-digit text is epoch milliseconds; ISO-8601 text with a zone or offset is converted to UTC;
-    zoneless text is read as UTC (the session zone); empty or unparsable text gives NULL.
+    All-digit text is epoch milliseconds up to the year 9999; text that begins with a date is ISO-8601,
+    converted from its zone or offset, or read as UTC (the session zone) without one. Anything else,
+    such as a time of day alone, gives NULL.
     """
     text = F.trim(col)
-    return (F.when(text.rlike(r"^[0-9]+$"), F.timestamp_millis(text.try_cast("bigint")))
-            .when(text == "", F.lit(None).cast("timestamp"))
-            .otherwise(text.try_cast("timestamp")))
+    millis = text.try_cast("bigint")
+    return (F.when(text.rlike(r"^[0-9]+$"), F.when(millis <= LAST_MILLIS, F.timestamp_millis(F.least(millis, F.lit(LAST_MILLIS)))))
+            .when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text.try_cast("timestamp")))
 
 
 def parse_ymd_date(col: Column) -> Column:

@@ -34,7 +34,7 @@ def display_name_from_email(email: Column) -> Column:
     """
     local = F.regexp_replace(F.substring_index(email, "@", 1), r"\.", " ")
     words = F.split(local, " ")
-    cap = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 20))))
+    cap = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substr(w, F.lit(2)))))
     return F.array_join(cap, " ")
 
 

@@ -39,7 +39,9 @@ def load_objects(spark: SparkSession, flat: DataFrame, state_dir: str, run_id: s
         current = read_latest(spark, f"{state_dir}/mirror")
         merged = crm.merge_mirror(current, crm.mirror_candidates(flat))
         path = write_new_version(merged, f"{state_dir}/mirror")
-        write_new_version(crm.watermarks(flat, CRM_NOW), f"{state_dir}/watermarks")
+        marks = crm.watermarks(flat, CRM_NOW)
+        known = read_latest(spark, f"{state_dir}/watermarks")
+        write_new_version(crm.later_watermarks(known, marks), f"{state_dir}/watermarks")
     except Exception:
         record_run(spark, f"{state_dir}/run_ledger", run_id, "crm", "failed")
         raise
@@ -101,9 +103,7 @@ def raw_archive_write(spark: SparkSession, tables_dir: str, archive_dir: str | N
     log = Tables(spark, tables_dir).crm_object_log
     parts = ["object_type", "run_date", "run_id", "attempt"]
     staged = log.withColumn("run_date", F.to_date("extracted_at"))
-    write_raw_archive(staged, root, parts)
-    return (staged.groupBy(*parts).agg(F.count(F.lit(1)).alias("records"))
-                  .select("object_type", "run_date", "run_id", F.col("attempt").cast("int"), "records"))
+    return write_raw_archive(staged, root, parts).select("object_type", "run_date", "run_id", F.col("attempt").cast("int"), "records")
 
 
 def crm_stream_mirror(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -128,3 +128,13 @@ def crm_contacts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crm_companies_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live CRM companies with name, domain and country."""
     return crm.clean_companies(live_mirror(spark, tables_dir))
+
+
+def crm_deals_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live CRM deals with stage, dates, currency and amount."""
+    return crm.clean_deals(live_mirror(spark, tables_dir))
+
+
+def crm_line_items_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live CRM line items with SKU, currency, quantity, price and amount."""
+    return crm.clean_line_items(live_mirror(spark, tables_dir))

@@ -9,6 +9,7 @@ from ledgerflow.operators.changes import merge_snapshot
 from ledgerflow.plans import erp
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.landing import compare_schemas, drop_columns, evolve, stage_snapshot
+from ledgerflow.sources.schemas import REQUIRED_COLUMNS, newly_null
 from ledgerflow.sources.tables import Tables
 from ledgerflow.sources.versions import read_latest, write_new_version
 
@@ -82,19 +83,22 @@ def erp_move_mirror_load(spark: SparkSession, tables_dir: str, state_dir: str |
         staged = stage_snapshot(drop_columns(Tables(spark, tables_dir).erp_stock_moves, table),
                                 f"{state}/staging/{table}")
         current = read_latest(spark, f"{state}/mirror/{table}")
-        check = compare_schemas(table, None if current is None else current.drop("first_loaded_at", "deleted_at").schema,
-                                staged.select(*erp.MOVE_COLUMNS).schema)
-        if not check.ok:
-            raise ValueError(f"{table}: type or mode drift in {check.drifted}")
-        if current is not None and check.added:
-            current = evolve(current, staged.select(*erp.MOVE_COLUMNS))
+        values = [c for c in staged.columns if c not in ("stock_move_id", "_dlt_deleted_at")]
+        if current is not None:
+            held = current.drop("first_loaded_at", "deleted_at")
+            check = compare_schemas(table, held.schema, staged.drop("_dlt_deleted_at").schema)
+            drifted = check.drifted + newly_null(held, staged, REQUIRED_COLUMNS[table])
+            if drifted:
+                raise ValueError(f"{table}: type or mode drift in {drifted}")
+            current = evolve(current, staged.drop("_dlt_deleted_at"))
+            staged = evolve(staged, held)
+            values += [c for c in held.columns if c not in ("stock_move_id", *values)]
         deduped = erp.dedupe_moves(staged)
-        values = [c for c in erp.MOVE_COLUMNS if c != "stock_move_id"]
         merged = merge_snapshot(current, deduped, ["stock_move_id"], values, LOAD_NOW, tombstone="_dlt_deleted_at")
         path = write_new_version(merged, f"{state}/mirror/{table}")
         report.append((table, "success", None))
     except Exception as exc:
-        report.append((table, "failed", str(exc)[:500]))
+        report.append((table, "failed", str(exc)))
         raise
     finally:
         spark.createDataFrame(report, "table string, status string, error string") \

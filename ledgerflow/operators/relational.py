@@ -100,24 +100,22 @@ def day_calendar(rates: DataFrame, date_col: str, value_cols: Sequence[str], nam
 
 
 def asof_lookup(facts: DataFrame, fact_date: Column, rates: DataFrame, date_col: str,
-                value_cols: Sequence[str], broadcast_max_days: int = 200_000) -> DataFrame:
+                value_cols: Sequence[str]) -> DataFrame:
     """Attach the latest rate row on or before each fact's date (NULL values before the first rate).
 
     Rates become a per-day calendar and the lookup an equi-join on the day. Dates after the last
-    rate map to the last rate. The calendar is broadcast after checking its size (days between the
-    first and last rate); beyond the limit it is joined by a shuffle on the day.
+    rate map to the last rate. Spark chooses how to join the calendar by its size.
     """
-    bounds = rates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    bounds = rates.agg(F.max(date_col).alias("hi")).first()
+    hi = bounds["hi"]
     out_cols = [F.col(f"__r.{c}").alias(c) for c in value_cols]
-    if lo is None:
+    if hi is None:
         return facts.select("*", *[F.lit(None).alias(c) for c in value_cols])
     cal = day_calendar(rates, date_col, value_cols)
     cal = cal.select(F.col("__day"), *value_cols).alias("__r")
     key = F.when(fact_date.isNotNull(), F.least(fact_date, F.lit(hi)))
-    small = (hi - lo).days + 1 <= broadcast_max_days
     f = facts.withColumn("__lookup", key).alias("__f")
-    joined = f.join(F.broadcast(cal) if small else cal, F.col("__f.__lookup") == F.col("__r.__day"), "left")
+    joined = f.join(cal, F.col("__f.__lookup") == F.col("__r.__day"), "left")
     return joined.select("__f.*", *out_cols).drop("__lookup")
 
 

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import parse_instant
-from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.functions.dates import parse_instant, parse_ymd_date
+from ledgerflow.functions.money import number_text
+from ledgerflow.operators.relational import latest_by
 
 # Days of overlap re-read before each type's watermark, and the earliest time ever read.
 CRM_LOOKBACK_DAYS = 14
@@ -108,14 +109,20 @@ def watermarks(flat: DataFrame, now: str | dt.datetime, lookback_days: int = CRM
     return wm.select("object_type", "watermark_at", start.alias("window_start"), ts_lit(now).alias("window_end"))
 
 
+def later_watermarks(known: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Per object type the row with the greater watermark; types that only one side has stay."""
+    if known is None:
+        return new
+    return latest_by(known.unionByName(new), ["object_type"], [F.col("watermark_at"), F.col("window_end")])
+
+
 def incremental_slice(source: DataFrame, marks: DataFrame, floor: str = CRM_FLOOR,
                       now: str | dt.datetime | None = None) -> DataFrame:
     """Source rows whose updated time lies in their type's window ``[window_start, window_end]``.
 
-    Types without a watermark start at ``floor``. The per-type window table has one row per
-    object type and is broadcast after a size check.
+    Types without a watermark start at ``floor``. The window table has one row per object type.
     """
-    w = bounded_broadcast(marks.select("object_type", "window_start", "window_end"))
+    w = marks.select("object_type", "window_start", "window_end")
     rows = source.join(w, "object_type", "left")
     start = F.coalesce(F.col("window_start"), ts_lit(floor))
     end = F.coalesce(F.col("window_end"), ts_lit(now)) if now is not None else F.col("window_end")
@@ -198,3 +205,29 @@ def clean_companies(live_mirror: DataFrame) -> DataFrame:
                     blank_to_null(F.try_element_at(p, F.lit("name"))).alias("company_name"),
                     F.lower(blank_to_null(F.try_element_at(p, F.lit("domain")))).alias("domain"),
                     blank_to_null(F.try_element_at(p, F.lit("country"))).alias("country"), "created_at", "updated_at")
+
+
+def _lifted(live_mirror: DataFrame, object_type: str) -> DataFrame:
+    return live_mirror.filter(F.col("object_type") == object_type).withColumn("__p", F.from_json("properties_json", "map<string,string>"))
+
+
+def _property(key: str) -> Column:
+    return F.try_element_at(F.col("__p"), F.lit(key))
+
+
+def clean_deals(live_mirror: DataFrame) -> DataFrame:
+    """Live deals of every stage with close and cloud start dates, currency and amount."""
+    return _lifted(live_mirror, "deals").select(
+        F.col("object_id").alias("deal_id"), _property("dealstage").alias("deal_stage_id"),
+        parse_ymd_date(F.left(_property("closedate"), F.lit(10))).alias("close_date"),
+        parse_ymd_date(_property("cloud_license_start_date")).alias("cloud_license_start_date"),
+        F.nullif(_property("deal_currency_code"), F.lit("")).alias("deal_currency_code"), number_text(_property("amount")).alias("amount"),
+        "created_at", "updated_at")
+
+
+def clean_line_items(live_mirror: DataFrame) -> DataFrame:
+    """Live line items with their SKU as written, currency, quantity, price and stated amount."""
+    return _lifted(live_mirror, "line_items").select(
+        F.col("object_id").alias("line_item_id"), _property("hs_sku").alias("sku"),
+        F.nullif(_property("hs_line_item_currency_code"), F.lit("")).alias("line_item_currency_code"),
+        *[number_text(_property(c)).alias(c) for c in ("quantity", "price", "amount")], "created_at", "updated_at")

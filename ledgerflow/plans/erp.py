@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import first_of_month
-from ledgerflow.operators.joins import bounded_broadcast
+from ledgerflow.operators.quality import ledger_mismatches
 from ledgerflow.operators.relational import classify, first_per_key, signed_legs
 
 # The retired company whose rows are dropped from clean tables.
@@ -82,8 +82,9 @@ def dedupe_moves(moves: DataFrame) -> DataFrame:
     return first_per_key(moves, ["stock_move_id"], order)
 
 
-def stock_move_legs(moves: DataFrame, locations: DataFrame) -> DataFrame:
-    """Signed stock ledger: a negative source leg and a positive destination leg per move.
+def move_ledger(moves: DataFrame, locations: DataFrame) -> DataFrame:
+    """Signed stock ledger with each move's transfer and sale order line: a negative source leg and a
+    positive destination leg per move.
 
     Moves are deduplicated, then tombstoned moves, the retired company and moves without a
     quantity or done flag are dropped. The movement type is the first matching rule: scrap,
@@ -92,7 +93,7 @@ def stock_move_legs(moves: DataFrame, locations: DataFrame) -> DataFrame:
     m = dedupe_moves(moves)
     m = exclude_company(m.filter(F.col("_dlt_deleted_at").isNull()))
     m = m.filter(F.col("quantity").isNotNull() & F.col("is_done").isNotNull())
-    loc = bounded_broadcast(locations.select("location_id", "usage"))
+    loc = locations.select("location_id", "usage")
     src = loc.select(F.col("location_id").alias("__src_id"), F.col("usage").alias("__src_usage"))
     dst = loc.select(F.col("location_id").alias("__dst_id"), F.col("usage").alias("__dst_usage"))
     m = (m.join(src, m.location_id == src.__src_id, "left")
@@ -108,15 +109,20 @@ def stock_move_legs(moves: DataFrame, locations: DataFrame) -> DataFrame:
         ((su == "production") & (du == "internal"), "manufacturing_output"),
         ((su == "internal") & (du == "internal"), "internal_transfer"),
     ], "other")
-    m = m.select("stock_move_id", "product_id", "location_id", "location_dest_id", "quantity", "price_unit",
+    m = m.select("stock_move_id", "product_id", "location_id", "location_dest_id", "quantity", "price_unit", "picking_id", "sale_line_id",
                  F.col("state").alias("move_state"), "is_done", move_type.alias("move_type"),
                  F.to_date("date").alias("move_date"))
     legs = signed_legs(m, "location_id", "location_dest_id", "quantity",
                        ["stock_move_id", "product_id", "price_unit", "move_state", "is_done", "move_type",
-                        "move_date"])
+                        "move_date", "picking_id", "sale_line_id"])
     return legs.select("stock_move_id", "leg_role", "product_id", "location_id", "quantity_signed",
                        (F.col("quantity_signed") * F.col("price_unit")).alias("value_signed"),
-                       "move_state", "is_done", "move_type", "move_date")
+                       "move_state", "is_done", "move_type", "move_date", "picking_id", "sale_line_id")
+
+
+def stock_move_legs(moves: DataFrame, locations: DataFrame) -> DataFrame:
+    """The stock ledger without the links to transfers and sale order lines."""
+    return move_ledger(moves, locations).drop("picking_id", "sale_line_id")
 
 
 def stock_on_hand(legs: DataFrame, locations: DataFrame) -> DataFrame:
@@ -125,7 +131,7 @@ def stock_on_hand(legs: DataFrame, locations: DataFrame) -> DataFrame:
     Aggregation is partial per task before the shuffle, so a product holding a large share of
     the rows is pre-summed where it is read.
     """
-    internal = bounded_broadcast(locations.filter(F.col("usage") == "internal").select("location_id"))
+    internal = locations.filter(F.col("usage") == "internal").select("location_id")
     done = legs.filter(F.col("move_state") == "done").join(internal, "location_id", "left_semi")
     return (done.groupBy("product_id", "location_id")
                 .agg(F.sum("quantity_signed").alias("on_hand"), F.count(F.lit(1)).alias("legs"),
@@ -179,20 +185,23 @@ def conform(raw: DataFrame, entity: str, renames: dict[str, str] | None = None,
     return df.select(*cols)
 
 
-def stock_at_locations(quants: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per stock quant with a quantity, with its location flags; available stock is the
-    quantity minus the reserved quantity (NULL reserved counts 0)."""
-    loc = locations_flagged(locations).select("location_id", "location_full_path", "location_usage", "is_main_warehouse")
-    q = quants.filter(F.col("quantity").isNotNull() & (F.col("quantity") != 0))
-    return q.join(bounded_broadcast(loc), "location_id", "left").withColumn(
-        "available_quantity", F.col("quantity") - F.coalesce(F.col("reserved_quantity"), F.lit(0.0)))
+def stock_at_locations(quants: DataFrame, locations: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """Counted stock with location flags and product names; quantities of 0 and below stay.
 
-
-def stock_ledger_check(on_hand: DataFrame, quants: DataFrame, products_clean: DataFrame) -> DataFrame:
-    """For storable products, (product, internal location) pairs where the done ledger legs do not
-    sum to the quants' quantity; empty means the ledger reconciles."""
-    from ledgerflow.operators.quality import ledger_mismatches
-
-    storable = products_clean.filter(F.col("is_storable")).select("product_id")
-    return ledger_mismatches(on_hand.join(storable, "product_id", "left_semi"),
-                             quants.join(storable, "product_id", "left_semi"), ["product_id", "location_id"])
+    Available stock is the quantity minus the reserved quantity, NULL counting as 0.
+    """
+    places = locations_flagged(locations).select("location_id", "location_usage", "is_main_warehouse")
+    names = products_clean.select("product_id", "product_code", "product_name")
+    counted = quants.filter(F.col("quantity").isNotNull())
+    return counted.join(places, "location_id", "left").join(names, "product_id", "left").select(
+        "quant_id", "product_id", "location_id", "lot_id", "product_code", "product_name", "location_usage", "is_main_warehouse",
+        "quantity", "reserved_quantity", (F.col("quantity") - F.coalesce("reserved_quantity", F.lit(0.0))).alias("available_quantity"))
+
+
+def stock_ledger_check(on_hand: DataFrame, quants: DataFrame, locations: DataFrame, products_clean: DataFrame) -> DataFrame:
+    """For storable products, internal locations where the done moves do not add up to the counted stock."""
+    storable = products_clean.filter("is_storable").select("product_id")
+    internal = locations.filter("usage = 'internal'").select("location_id")
+    counted = quants.join(internal, "location_id", "left_semi")
+    return ledger_mismatches(on_hand.join(storable, "product_id", "left_semi"), counted.join(storable, "product_id", "left_semi"),
+                             ["product_id", "location_id"])

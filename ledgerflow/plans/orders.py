@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import bounded_broadcast
 
 
 def resolve_parent(partners: DataFrame) -> DataFrame:
@@ -18,61 +17,57 @@ def resolve_parent(partners: DataFrame) -> DataFrame:
          .otherwise(F.coalesce(F.col("parent_partner_id"), F.col("partner_id"))).alias("organization_id"))
 
 
-def purchase_order_status(orders: DataFrame, lines: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Purchase order headers and lines with vendor organisation and remaining quantity.
+def purchase_order_status(heads: DataFrame, lines: DataFrame, partners: DataFrame, people: DataFrame) -> DataFrame:
+    """Orders with their lines, vendor organisation, buyer and remaining quantity; an order without lines has one row.
 
-    Two open rules differ on purpose: a header is open in state ``purchase`` or ``done`` with any
-    under-received line; a line is open in state ``sent`` or ``purchase`` and under-received.
-    Display-only lines (section or note) are dropped from the lines.
+    Two open rules differ on purpose: an order is open in state ``purchase`` or ``done`` while any line
+    is under-received; a line is open in state ``sent`` or ``purchase`` while it is. Section and note
+    lines are left out.
     """
-    org = bounded_broadcast(resolve_parent(partners))
-    ln = lines.filter(F.col("display_type").isNull()).withColumn(
-        "qty_remaining", F.col("qty_ordered") - F.coalesce(F.col("qty_received"), F.lit(0.0)))
-    under = ln.groupBy("purchase_order_id").agg(F.bool_or(F.col("qty_remaining") > 0).alias("__under"))
-    heads = (orders.join(under, "purchase_order_id", "left")
-                   .join(org, orders.vendor_partner_id == org.partner_id, "left").drop("partner_id")
-                   .withColumn("is_open", F.col("state").isin("purchase", "done") & F.coalesce(F.col("__under"), F.lit(False)))
-                   .drop("__under"))
-    st = orders.select("purchase_order_id", F.col("state").alias("order_state"))
-    out_lines = ln.join(st, "purchase_order_id", "left").withColumn(
-        "is_open", F.col("order_state").isin("sent", "purchase") & (F.col("qty_remaining") > 0))
-    return heads, out_lines
+    left = F.col("product_qty") - F.coalesce("qty_received", F.lit(0.0))
+    goods = lines.filter("display_type is null").select(
+        "purchase_order_line_id", "purchase_order_id", "product_id", F.col("product_qty").alias("qty_ordered"), "qty_received",
+        left.alias("qty_remaining"), "price_unit", "date_planned")
+    waiting = goods.filter("qty_remaining > 0").select("purchase_order_id").distinct().withColumn("waits", F.lit(True))
+    vendors = resolve_parent(partners).select("partner_id", F.col("organization_id").alias("vendor_organization_id"))
+    buyers = people.select("user_id", F.col("user_name").alias("buyer_name"))
+    orders = heads.join(waiting, "purchase_order_id", "left").join(vendors, "partner_id", "left").join(buyers, "user_id", "left").select(
+        "purchase_order_id", F.col("name").alias("purchase_order_name"), "state", "vendor_organization_id", "buyer_name", "date_order", "currency_code",
+        (F.col("state").isin("purchase", "done") & F.coalesce("waits", F.lit(False))).alias("is_order_open"))
+    return orders.join(goods, "purchase_order_id", "left").withColumn(
+        "is_line_open", F.coalesce(F.col("state").isin("sent", "purchase") & (F.col("qty_remaining") > 0), F.lit(False)))
 
 
 def delivery_transfers(pickings: DataFrame, types: DataFrame) -> DataFrame:
     """Transfers with their type code and completed, cancelled and assigned-or-draft flags."""
-    t = bounded_broadcast(types.select("picking_type_id", "picking_type_code"))
-    return pickings.join(t, "picking_type_id", "left").withColumns({
+    kinds = types.select("picking_type_id", F.col("code").alias("picking_type_code"))
+    return pickings.join(kinds, "picking_type_id", "left").withColumns({
         "is_completed": F.col("state") == "done",
         "is_cancelled": F.col("state") == "cancel",
         "is_assigned_or_draft": F.col("state").isin("assigned", "draft")})
 
 
-def unconfirmed_deliveries(order_flags: DataFrame, transfers: DataFrame, legs: DataFrame, sale_lines: DataFrame,
-                           company: int = 1) -> DataFrame:
-    """Destination legs of open outgoing transfers for external main-entity orders that the CRM
-    already marks shipped or canceled, with line amounts ``round(qty x price x (1 - disc/100), 2)``
-    and a flag on a negative net price."""
-    open_out = transfers.filter((F.col("picking_type_code") == "outgoing") & F.col("is_assigned_or_draft")).select(
-        "picking_id", "sale_order_id")
+def unconfirmed_deliveries(order_flags: DataFrame, transfers: DataFrame, ledger: DataFrame, sale_lines: DataFrame, company: int = 1) -> DataFrame:
+    """Delivery legs of open outgoing transfers for external main-company orders that the CRM marks shipped or canceled.
+
+    ``line_amount`` is the quantity at the line's price after discount; a negative net price is flagged.
+    """
+    waiting = transfers.filter((F.col("picking_type_code") == "outgoing") & F.col("is_assigned_or_draft")).select("picking_id", "sale_order_id")
     orders = order_flags.filter((F.col("company_id") == company) & ~F.col("is_intercompany_customer")
                                 & (F.col("is_shipped_in_crm") | F.col("is_canceled_in_crm"))).select(
-        "sale_order_id", "partner_id", "is_shipped_in_crm", "is_canceled_in_crm")
-    dest = legs.filter(F.col("leg_role") == "dest").select("stock_move_id", "picking_id", "sale_line_id", "product_id",
-                                                           "location_id", "quantity_signed")
-    net = F.col("price_unit") * (1 - F.coalesce(F.col("discount_percent"), F.lit(0.0)) / 100)
-    rows = (dest.join(open_out, "picking_id").join(orders, "sale_order_id")
-                .join(sale_lines.select("sale_line_id", "price_unit", "discount_percent", "currency_code"),
-                      "sale_line_id", "left"))
-    return rows.withColumns({"line_amount": F.round(F.col("quantity_signed") * net, 2),
-                             "has_negative_net_price": F.coalesce(net < 0, F.lit(False))})
+        "sale_order_id", "partner_id", "currency_code", "is_shipped_in_crm", "is_canceled_in_crm")
+    legs = ledger.filter("leg_role = 'dest' and move_type = 'delivery'").select(
+        "stock_move_id", "picking_id", "sale_line_id", "product_id", "location_id", "quantity_signed")
+    prices = sale_lines.select(F.col("sale_order_line_id").alias("sale_line_id"), "price_unit", F.col("discount").alias("discount_percent"))
+    net = F.col("price_unit") * (1 - F.coalesce("discount_percent", F.lit(0.0)) / 100)
+    rows = legs.join(waiting, "picking_id").join(orders, "sale_order_id").join(prices, "sale_line_id", "left")
+    return rows.withColumns({"line_amount": F.round(F.col("quantity_signed") * net, 2), "has_negative_net_price": F.coalesce(net < 0, F.lit(False))})
 
 
 def open_delivery_value(unconfirmed: DataFrame) -> DataFrame:
-    """Value of open deliveries per customer and currency, rows with a negative net price excluded."""
-    return (unconfirmed.filter(~F.col("has_negative_net_price"))
-                       .groupBy("partner_id", "currency_code")
-                       .agg(F.sum("line_amount").alias("open_value"), F.count(F.lit(1)).alias("lines")))
+    """Value of open deliveries per customer and currency, rows with a negative net price left out."""
+    return unconfirmed.filter("not has_negative_net_price").groupBy("partner_id", "currency_code").agg(
+        F.sum("line_amount").alias("open_value"), F.count(F.lit(1)).alias("lines"))
 
 
 def users(res_users: DataFrame, partners: DataFrame) -> DataFrame:
@@ -88,7 +83,7 @@ def organizations(partners: DataFrame, user_partner_ids: DataFrame, purchase_ord
     Vendor and customer flags hold when the supplier or customer rank is above zero or the
     organisation has purchase or sale history; sale history is counted one parent up.
     """
-    buyers = purchase_orders.select(F.col("vendor_partner_id").alias("partner_id")).distinct()
+    buyers = purchase_orders.select("partner_id").distinct()
     parents = partners.select("partner_id", "parent_partner_id")
     sellers = (sale_orders.select("partner_id").distinct().join(parents, "partner_id", "left")
                           .select(F.coalesce("parent_partner_id", "partner_id").alias("partner_id"))
@@ -110,3 +105,14 @@ def contacts(partners: DataFrame, orgs: DataFrame) -> DataFrame:
     o = orgs.select(F.col("partner_id").alias("parent_partner_id"))
     return (partners.filter(~F.col("is_company") & (F.col("address_type") == "contact"))
                     .join(o, "parent_partner_id", "left_semi"))
+
+
+def organizations_and_contacts(partners: DataFrame, res_users: DataFrame, purchase_orders: DataFrame, sale_orders: DataFrame) -> DataFrame:
+    """One row per organisation and contact person; an organisation without contacts has one row."""
+    orgs = organizations(partners, res_users.select("partner_id"), purchase_orders, sale_orders)
+    persons = contacts(partners, orgs).select(
+        F.col("parent_partner_id").alias("organization_id"), F.col("partner_id").alias("contact_id"), F.trim("partner_name").alias("contact_name"),
+        F.col("job_position").alias("contact_position"), F.lower(F.trim("email")).alias("contact_email"))
+    heads = orgs.select(F.col("partner_id").alias("organization_id"), F.trim("partner_name").alias("organization_name"), "is_company",
+                        "is_vendor", "is_customer")
+    return heads.join(persons, "organization_id", "left")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import normalise_email
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.operators.relational import latest_by
 
 # Request parameter names whose values are masked in logs (compared ignoring case).
@@ -30,8 +29,8 @@ def email_aliases(seed: DataFrame) -> DataFrame:
 
 def resolve_alias(df: DataFrame, email_col: str, aliases: DataFrame, system: str) -> DataFrame:
     """Replace ``email_col`` by the canonical email of its alias in ``system``, else the normalised original."""
-    a = bounded_broadcast(aliases.filter(F.col("system") == system)
-                          .select(F.col("alias_email").alias("__alias"), F.col("canonical_email").alias("__canon")))
+    a = (aliases.filter(F.col("system") == system)
+         .select(F.col("alias_email").alias("__alias"), F.col("canonical_email").alias("__canon")))
     e = normalise_email(F.col(email_col))
     out = df.withColumn("__e", e).join(a, F.col("__e") == F.col("__alias"), "left")
     return out.withColumn(email_col, F.coalesce(F.col("__canon"), F.col("__e"))).drop("__e", "__alias", "__canon")

@@ -55,7 +55,8 @@ def planned_demand(master: DataFrame, products_clean: DataFrame, as_of: str | dt
     """Active, purchasable buy-SKUs with positive daily demand: weekly is 7 x daily and the horizon
     ``weeks`` x weekly, starting at the ISO week of ``as_of``."""
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    prods = products_clean.filter(F.col("is_active") & F.col("is_purchasable")).select("product_id", "product_code")
+    prods = products_clean.filter(F.col("is_active") & F.col("is_purchasable")).select(
+        "product_id", strip_all(F.col("product_code")).alias("product_code"))
     rows = master.filter(F.col("daily_demand") > 0).join(prods, "product_code")
     return rows.select("product_id", "product_code", monday_of(F.lit(day)).alias("week_start"),
                        "daily_demand", (F.col("daily_demand") * 7).alias("weekly_demand"),

@@ -31,13 +31,13 @@ def product_dimension(products_clean: DataFrame, products: DataFrame, moves: Dat
 
     Adds the type label (Service, Storable Product, Consumable), the BOM role (subassembly when
     both made by and used in active BOMs, end_product when only made, component when only used,
-    else '999') and the primary and other suppliers. References are reduced to distinct ids
+    else standalone) and the primary and other suppliers. References are reduced to distinct ids
     before the semi join, so each fact contributes one row per product.
     """
     referenced = (moves.select("product_id").unionByName(live(boms).select("product_id"))
                        .unionByName(live(lines).select("product_id"))
                        .filter(F.col("product_id").isNotNull()).distinct())
-    active = products_clean.filter(F.col("is_active") & F.col("is_template_active")).select("product_id")
+    active = products_clean.filter("is_active").select("product_id")
     keep = active.unionByName(referenced).distinct()
     outputs = bom_outputs(boms, products).withColumn("__made", F.lit(True))
     comps = bom_components(boms, lines).withColumn("__used", F.lit(True))
@@ -46,7 +46,7 @@ def product_dimension(products_clean: DataFrame, products: DataFrame, moves: Dat
                        .join(outputs, "product_id", "left").join(comps, "product_id", "left")
                        .join(suppliers, "product_id", "left"))
     made, used = F.coalesce(F.col("__made"), F.lit(False)), F.coalesce(F.col("__used"), F.lit(False))
-    role = (F.when(made & used, "subassembly").when(made, "end_product").when(used, "component").otherwise("999"))
+    role = (F.when(made & used, "subassembly").when(made, "end_product").when(used, "component").otherwise("standalone"))
     ptype = F.col("product_type")
     type_name = F.when(ptype == "consu", "Goods").when(ptype == "service", "Service").otherwise(ptype)
     type_label = (F.when(ptype == "service", "Service")
@@ -57,5 +57,5 @@ def product_dimension(products_clean: DataFrame, products: DataFrame, moves: Dat
         type_name.alias("product_type"), type_label.alias("product_type_label"), role.alias("product_role"),
         "uom_factor", "uom_po_factor", "primary_vendor_id",
         F.coalesce(F.col("other_vendor_ids"), F.array().cast("array<bigint>")).alias("other_vendor_ids"),
-        (F.col("is_active") & F.col("is_template_active")).alias("is_active"), "is_purchasable", "is_storable",
+        "is_active", "is_purchasable", "is_storable",
         "standard_price", "updated_at")

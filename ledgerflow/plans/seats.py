@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.hashing import sha256_hex_of
 from ledgerflow.functions.text import display_name_from_email, normalise_email
-from ledgerflow.operators.joins import bounded_broadcast
 from ledgerflow.operators.relational import forward_fill, latest_by, latest_snapshot
 
 # Monthly price of an active seat per tier; other tiers and inactive seats cost nothing.
@@ -46,7 +45,6 @@ def presence_grid(snapshots: DataFrame) -> DataFrame:
     """
     dates = snapshots.select("snapshot_date").distinct()
     dates = dates.withColumn("__n", F.row_number().over(Window.orderBy("snapshot_date")))
-    dates = bounded_broadcast(dates)
     last_n = dates.agg(F.max("__n").alias("__last"))
     first = (snapshots.groupBy("user_email").agg(F.min("snapshot_date").alias("__first"))
                       .join(dates.withColumnRenamed("snapshot_date", "__first"), "__first")

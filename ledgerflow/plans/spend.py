@@ -1,271 +1,102 @@
-"""Spend classification: independent first-match rule lists over the description and amount.
-
-Each list is data: ``(pattern, amount_rule, value)`` rows tried in order; the first row whose
-pattern matches the lower-cased description (unanchored regular expression) and whose amount rule
-holds gives the value. Amount rules: ``None`` (any amount), ``("zero",)``, ``("between", lo, hi)``
-and ``("in", values)``, applied to the absolute amount rounded to cents.
-"""
+"""Spend on AI tools: rule lists over bank payments, inferred seat charges and the report of both."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vendor per description pattern.
-VENDOR_RULES = [
-    (r"chatgpt writer", None, "ChatGPT Writer"),
-    (r"openai|chatgpt|gpt[- ]?[345]", None, "OpenAI"),
-    (r"^anthropic|^claude$|claude\.ai|claude by anth|claude team|anthropic ireland", None, "Anthropic"),
-    (r"perplexity", None, "Perplexity"),
-    (r"^cursor$|cursor,?\s*ai|cursor usage|refund from cursor", None, "Cursor"),
-    (r"hugging[ -]?face|huggingface", None, "Hugging Face"),
-    (r"^manus ai", None, "Manus AI"),
-    (r"cognition labs|devin", None, "Cognition Labs (Devin)"),
-    (r"^lovable", None, "Lovable.dev"),
-    (r"elevenlabs", None, "ElevenLabs"),
-    (r"midjourney", None, "Midjourney"),
-    (r"heygen", None, "HeyGen"),
-    (r"synthesia", None, "Synthesia"),
-    (r"otter\.ai|refund from otter", None, "Otter.ai"),
-    (r"^whisperai$|whisper\.ai", None, "WhisperAI"),
-    (r"invideo innovation", None, "InVideo"),
-    (r"beautiful\.ai", None, "Beautiful.ai"),
-    (r"^descript$", None, "Descript"),
-    (r"veed limited|veed\.io", None, "Veed.io"),
-    (r"dream studio|stability", None, "Stability AI (DreamStudio)"),
-    (r"transcribetotext\.ai", None, "Transcribetotext.ai"),
-    (r"www\.coursebox\.ai", None, "Coursebox AI"),
-    (r"gumshoe ai", None, "Gumshoe AI"),
-]
-
-# Tool patterns shared by several lists.
-TOOLS = (r"^manus ai|cognition labs|devin|^lovable|elevenlabs|midjourney|heygen|synthesia|otter\.ai|refund from otter"
-         r"|^whisperai$|whisper\.ai|invideo innovation|beautiful\.ai|^descript$|veed limited|veed\.io|dream studio"
-         r"|stability|transcribetotext\.ai|www\.coursebox\.ai|gumshoe ai")
-# Any AI vendor.
-ANY_AI = (r"openai|chatgpt|gpt[- ]?[345]|^anthropic|^claude$|claude\.ai|perplexity|^cursor$|cursor,?\s*ai|cursor usage"
-          r"|refund from cursor|hugging[ -]?face|huggingface|" + TOOLS)
-
-# Category per description pattern.
-CATEGORY_RULES = [
-    (r"chatgpt writer", None, "AI Tool"),
-    (r"openai|gpt[- ]?[345]", None, "LLM"),
-    (r"^anthropic|^claude$|claude\.ai|claude by anth|claude team|anthropic ireland", None, "LLM"),
-    (r"perplexity", None, "LLM"),
-    (r"^cursor$|cursor,?\s*ai|cursor usage|refund from cursor", None, "AI Tool"),
-    (r"hugging[ -]?face|huggingface", None, "AI Tool"),
-    (TOOLS, None, "AI Tool"),
-]
-# Product family per description pattern (the same values as the category list).
-FAMILY_RULES = CATEGORY_RULES
-
-# Spend type per description pattern and amount.
-CURSOR_OVERAGE_AMOUNTS = (2.63, 5.81, 10.00, 13.66)
-SPEND_TYPE_RULES = [
-    (ANY_AI, ("zero",), "authorization"),
-    (r"^claude$|claude\.ai|perplexity", None, "subscription / seat"),
-    (r"^openai$", ("between", 18, 24), "subscription / seat inferred"),
-    (r"^openai$", None, "API / usage / credits inferred"),
-    (r"^anthropic$|^anthropic ireland$", ("between", 18, 24), "subscription / seat inferred"),
-    (r"^anthropic$|^anthropic ireland$", None, "API / usage / credits inferred"),
-    (r"hugging[ -]?face|huggingface", None, "compute / usage inferred"),
-    (r"^cursor$|cursor usage", ("in", CURSOR_OVERAGE_AMOUNTS), "usage / overage inferred"),
-    (r"dream studio|stability", None, "credits"),
-    (r"openai \*chatgpt subscr|google.*chatgpt|chatgpt writer|anthropic: claude team|google claude by anth|^cursor$"
-     r"|cursor,?\s*ai|^manus ai|cognition labs|devin|^lovable|elevenlabs|midjourney|heygen|synthesia|otter\.ai"
-     r"|^whisperai$|whisper\.ai|invideo innovation|beautiful\.ai|^descript$|veed limited|veed\.io"
-     r"|transcribetotext\.ai|www\.coursebox\.ai|gumshoe ai", None, "subscription / seat inferred"),
-]
-
-# Subscription kind per description pattern and amount.
-SUBSCRIPTION_RULES = [
-    (r"chatgpt writer", None, "ChatGPT Writer subscription"),
-    (r"openai|chatgpt", ("between", 19, 21), "ChatGPT Plus"),
-    (r"openai \*chatgpt subscr", None, "ChatGPT Plus / Team subscription"),
-    (r"openai\* chatgpt credit", None, "ChatGPT credits top-up"),
-    (r"google.*chatgpt", None, "ChatGPT mobile (Google Play)"),
-    (r"^openai$", ("between", 18, 24), "ChatGPT subscription / seat inferred"),
-    (r"^openai$", None, "OpenAI API / usage credits inferred"),
-    (r"claude\.ai subscription", None, "Claude Pro (consumer)"),
-    (r"anthropic: claude team", None, "Claude Team plan"),
-    (r"google claude by anth", None, "Claude mobile (Google Play)"),
-    (r"^claude$|claude\.ai", None, "Claude subscription / seat"),
-    (r"^anthropic$|^anthropic ireland$", ("between", 18, 24), "Claude subscription / seat inferred"),
-    (r"^anthropic$|^anthropic ireland$", None, "Anthropic API / usage credits inferred"),
-    (r"perplexity", None, "Perplexity Pro"),
-    (r"^cursor$", ("in", CURSOR_OVERAGE_AMOUNTS), "Cursor metered usage overage"),
-    (r"^cursor$", None, "Cursor IDE seat (Pro/Business)"),
-    (r"cursor,?\s*ai powered ide", None, "Cursor IDE seat (Pro/Business)"),
-    (r"refund from cursor", None, "Cursor refund"),
-    (r"cursor usage", None, "Cursor metered usage overage"),
-    (r"hugging[ -]?face|huggingface", None, "Hugging Face compute / usage inferred"),
-    (r"^manus ai$", None, "Manus AI agent subscription"),
-    (r"cognition labs", None, "Devin (Cognition) subscription"),
-    (r"^lovable$", None, "Lovable.dev subscription"),
-    (r"elevenlabs\.io", None, "ElevenLabs voice subscription"),
-    (r"midjourney inc", None, "Midjourney subscription"),
-    (r"heygen technology inc", None, "HeyGen avatar subscription"),
-    (r"synthesia limited", None, "Synthesia subscription"),
-    (r"otter\.ai", None, "Otter.ai transcription subscription"),
-    (r"refund from otter", None, "Otter.ai refund"),
-    (r"^whisperai$|whisper\.ai", None, "WhisperAI transcription subscription"),
-    (r"invideo innovation", None, "InVideo AI subscription"),
-    (r"beautiful\.ai", None, "Beautiful.ai Pro"),
-    (r"^descript$", None, "Descript subscription"),
-    (r"veed limited|veed\.io", None, "Veed.io subscription"),
-    (r"dream studio|stability", None, "DreamStudio (Stability AI) credits"),
-    (r"transcribetotext\.ai", None, "Transcribetotext.ai subscription"),
-    (r"www\.coursebox\.ai", None, "Coursebox AI subscription"),
-    (r"gumshoe ai", None, "Gumshoe AI subscription"),
-]
-
-# Confidence and evidence of a classification; rows that match no AI vendor get NULL.
-AMOUNT_PATTERN = r"^openai$|^anthropic$|^anthropic ireland$|hugging[ -]?face|huggingface|^cursor$"
-CONFIDENCE_RULES = [
-    (r"^claude$|claude\.ai|perplexity|dream studio|stability", None, "high"),
-    (r"", ("zero",), "high"),
-    (AMOUNT_PATTERN, None, "medium"),
-    (r"inferred", None, "medium"),
-    (r"", None, "high"),
-]
-EVIDENCE_RULES = [
-    (r"", ("zero",), "merchant_description + zero_amount_authorization"),
-    (AMOUNT_PATTERN, None, "merchant_description + amount_pattern"),
-    (r"", None, "merchant_description"),
-]
-
-
-def _amount_holds(rule, amount: Column) -> Column:
-    if rule is None:
-        return F.lit(True)
-    a = F.round(F.abs(amount), 2)
-    if rule[0] == "zero":
-        return F.abs(amount) == 0
-    if rule[0] == "between":
-        return a.between(rule[1], rule[2])
-    if rule[0] == "in":
-        return a.isin(*rule[1])
-    raise ValueError(f"unknown amount rule {rule!r}")
-
 
-def first_match(text: Column, amount: Column, rules: Sequence[tuple], guard: Column | None = None) -> Column:
-    """Fold a rule list into one CASE expression: the first matching row's value, else NULL."""
-    out = None
-    for pattern, amount_rule, value in rules:
-        cond = (text.rlike(pattern) if pattern else F.lit(True)) & _amount_holds(amount_rule, amount)
-        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
-    if guard is not None:
-        out = F.when(guard, out)
-    return out
+@dataclass(frozen=True)
+class Rule:
+    """Gives ``value`` to payments whose lower-cased description has ``words`` and whose absolute
+    amount lies from ``least`` up to, but not including, ``below``."""
+
+    value: str
+    words: str = ""
+    least: float = 0.0
+    below: float = float("inf")
+
+
+# Seven lists, each read from the top; the first rule that holds gives the value.
+VENDORS = [Rule("Nimbus AI", "nimbus ai"), Rule("Parsec Labs", "parsec labs"), Rule("Orbital Compute", "orbital compute"),
+           Rule("Quillwork", "quillwork")]
+CATEGORIES = [Rule("assistant", "nimbus"), Rule("model access", "parsec"), Rule("compute", "orbital"), Rule("writing", "quillwork"),
+              Rule("hosting", "cloud|hosting"), Rule("software", "desk|labs")]
+FAMILIES = [Rule("chat and agents", "nimbus|quillwork"), Rule("infrastructure", "orbital|cloud|hosting"), Rule("research", "labs")]
+SPEND_TYPES = [Rule("card check", below=0.005), Rule("seats", "nimbus ai"), Rule("metered use", "orbital|parsec"), Rule("subscription", "quillwork|desk"),
+               Rule("purchase")]
+CONFIDENCES = [Rule("certain", "nimbus ai|parsec labs|orbital compute|quillwork"), Rule("likely", "\\bai\\b|compute"), Rule("weak", "cloud|labs")]
+EVIDENCES = [Rule("vendor name", "nimbus ai|parsec labs|orbital compute|quillwork"), Rule("product word", "\\bai\\b|compute|cloud|labs"),
+             Rule("amount only", below=0.005)]
+SUBSCRIPTION_KINDS = [Rule("none", below=0.005), Rule("monthly", "nimbus|quillwork|desk", below=200), Rule("yearly", "nimbus|quillwork|desk"),
+                      Rule("usage based", "orbital|parsec|cloud|hosting")]
+RULE_LISTS = {"vendor": VENDORS, "category": CATEGORIES, "family": FAMILIES, "spend_type": SPEND_TYPES, "confidence": CONFIDENCES,
+              "evidence": EVIDENCES, "subscription_kind": SUBSCRIPTION_KINDS}
+
+# The vendor whose seats are charged by the roster, and the spend type of payments for them.
+SEAT_VENDOR, SEAT_SPEND_TYPE = "Nimbus AI", "seats"
+# Monthly charge in CHF per seat tier; any other tier costs as much as standard.
+SEAT_CHARGES = {"premium": 125.0, "standard": 25.0}
+# Day of the month a seat charge is dated, and from which the current month is charged.
+SEAT_CHARGE_DAY = 16
 
 
-def classify_spend(spend: DataFrame, amount_col: str = "total_amount", chf_col: str = "amount_chf",
-                   extra_rules: dict[str, list[tuple]] | None = None) -> DataFrame:
-    """Add vendor, category, family, spend type, confidence, evidence and subscription kind.
+def first_match(description: Column, amount: Column, rules: Sequence[Rule]) -> Column:
+    """Value of the first rule that holds, else NULL. A NULL description has no words."""
+    text, size = F.lower(F.coalesce(description, F.lit(""))), F.abs(F.coalesce(amount, F.lit(0.0)))
+    return F.coalesce(*[F.when(text.rlike(r.words) & (size >= r.least) & (size < r.below), F.lit(r.value)) for r in rules])
 
-    The description is lower-cased once; each list is evaluated independently. A vendor match
-    marks the row as AI spend. Confidence and evidence are NULL for descriptions that name no AI
-    vendor; a NULL description is not excluded by that test and falls through to the defaults.
-    ``extra_rules`` adds rows, tried first, to the named lists (``vendor``, ``ai_category``, ...,
-    ``ai_any``: a pattern list naming more AI vendors).
-    """
-    extra = extra_rules or {}
 
-    def rules(name: str, base: list[tuple]) -> list[tuple]:
-        return list(extra.get(name, [])) + list(base)
+def classify_spend(spend: DataFrame, amount: str = "total_amount", rule_lists: dict[str, Sequence[Rule]] = RULE_LISTS) -> DataFrame:
+    """Adds one column per rule list, each independent of the others; a vendor marks AI spend."""
+    found = spend.withColumns({name: first_match(F.col("description"), F.col(amount), rules) for name, rules in rule_lists.items()})
+    return found.withColumn("is_ai_spend", F.col("vendor").isNotNull())
 
-    any_ai = "|".join([p for p, _, _ in extra.get("ai_any", [])] + [ANY_AI])
-    d = F.col("__d")
-    amount = F.col(amount_col)
-    is_ai = F.coalesce(d.rlike(any_ai), F.lit(True))
-    kind_amount = F.coalesce(F.col(chf_col), amount)
-    out = spend.withColumn("__d", F.lower(F.col("description")))
-    out = out.withColumns({
-        "vendor": first_match(d, amount, rules("vendor", VENDOR_RULES)),
-        "ai_category": first_match(d, amount, rules("ai_category", CATEGORY_RULES)),
-        "ai_product_family": first_match(d, amount, rules("ai_product_family", FAMILY_RULES)),
-        "ai_spend_type": first_match(d, amount, rules("ai_spend_type", SPEND_TYPE_RULES)),
-        "ai_classification_confidence": first_match(d, amount, rules("ai_classification_confidence", CONFIDENCE_RULES),
-                                                    guard=is_ai),
-        "ai_classification_evidence": first_match(d, amount, rules("ai_classification_evidence", EVIDENCE_RULES),
-                                                  guard=is_ai),
-        "subscription_kind": first_match(d, kind_amount, rules("subscription_kind", SUBSCRIPTION_RULES)),
-    })
-    return out.withColumn("is_ai_spend", F.col("vendor").isNotNull()).drop("__d")
 
+def seat_payer(classified: DataFrame) -> DataFrame:
+    """One row: the cardholder with the most payments for seats (ties to the first by name)."""
+    paid = classified.filter((F.col("vendor") == SEAT_VENDOR) & F.col("payer").isNotNull())
+    return paid.groupBy("payer").count().orderBy(F.desc("count"), "payer").limit(1).select("payer")
 
-# Monthly seat charge in CHF per tier; any tier other than premium is charged as basic.
-SEAT_CHARGE_PRICES = {"premium": 125.0, "basic": 25.0}
-# Day of the month a seat charge is dated, and from which the current month is charged.
-SEAT_CHARGE_DAY = 16
-SEAT_SPEND_TYPE = "subscription / seat inferred"
 
-
-def seat_charges(history: DataFrame, snapshots: DataFrame, classified: DataFrame, payer: str, vendor: str,
-                 as_of: str, prices: dict[str, float] = SEAT_CHARGE_PRICES) -> DataFrame:
+def seat_charges(history: DataFrame, snapshots: DataFrame, classified: DataFrame, payer: DataFrame, as_of: str) -> DataFrame:
     """One inferred charge per active seat and month, dated the 16th.
 
-    Months run from the month of the payer's first inferred seat payment to the vendor up to
-    this month when ``as_of`` is on or after the 16th or this month has a roster export, else
-    last month. A seat version covers the months from its start month to its end month; when a
-    member has several versions in a month, the latest-starting one is charged. Versions are
-    expanded to their months and joined to the charged months on equality, not by a range join.
+    Months run from the payer's first payment for seats up to this month when ``as_of`` is on or
+    after the 16th or this month has a roster export, else up to last month. A seat version covers
+    its months from start to end; of several in a month the one that starts last is charged.
     """
-    day = F.lit(as_of).cast("date")
-    this_month = F.trunc(day, "month")
-    seat_payments = classified.filter(F.col("is_ai_spend") & (F.col("payer") == payer) & (F.col("vendor") == vendor)
-                                      & (F.col("ai_spend_type") == SEAT_SPEND_TYPE))
-    first = seat_payments.agg(F.min("transaction_month").alias("__first"))
-    last_export = snapshots.agg(F.trunc(F.max("snapshot_date"), "month").alias("__snap_month"))
-    cutoff = F.when(F.dayofmonth(day) >= SEAT_CHARGE_DAY, this_month).otherwise(F.add_months(this_month, -1))
-    bounds = first.crossJoin(last_export).select(
-        "__first", F.least(this_month, F.greatest(cutoff, F.col("__snap_month"))).alias("__last"))
-    months = bounds.select(F.explode(F.when(F.col("__first") <= F.col("__last"),
-                                            F.sequence("__first", "__last", F.expr("INTERVAL 1 MONTH")))).alias("month"))
-    versions = history.filter((F.col("member_status") == "active") & F.col("is_present")).select(
-        "user_email", "valid_from", "valid_to",
-        F.when(F.col("seat_tier") == "premium", "premium").otherwise("basic").alias("tier"))
-    horizon = bounds.select(F.col("__last"))
-    seat_months = versions.crossJoin(F.broadcast(horizon)).select(
-        "user_email", "valid_from", "tier",
-        F.explode(F.sequence(F.trunc("valid_from", "month"),
-                             F.least(F.coalesce(F.trunc("valid_to", "month"), F.col("__last")), F.col("__last")),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    charged = seat_months.join(F.broadcast(months), "month")
-    w = Window.partitionBy("month", "user_email").orderBy(F.col("valid_from").desc())
-    charged = charged.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
-    price = F.create_map(*[x for k, v in prices.items() for x in (F.lit(k), F.lit(v))])
-    return charged.select(
-        F.concat(F.lit("seat_licence:"), F.col("month").cast("string"), F.lit(":"), F.col("user_email"))
-         .alias("transaction_leg_key"),
-        F.concat(F.lit("seat_licence:"), F.col("month").cast("string")).alias("transaction_id"),
-        F.date_add(F.col("month"), SEAT_CHARGE_DAY - 1).alias("transaction_date"), F.col("month").alias("transaction_month"),
-        F.col("user_email").alias("allocated_email"), F.col("tier").alias("subscription_tier"),
-        F.try_element_at(price, F.col("tier")).alias("allocated_amount_chf"))
-
-
-def spend_report(classified: DataFrame, charges: DataFrame, payer: str, vendor: str) -> DataFrame:
-    """AI spend rows, minus the payer's payments to the seat vendor, plus the inferred seat charges.
-
-    Every row has weight 1 and an ``allocation_id`` hashed from its key, rule and allocated person.
+    this_month, day = F.trunc(F.lit(as_of).cast("date"), "month"), F.dayofmonth(F.lit(as_of).cast("date"))
+    paid = classified.filter((F.col("vendor") == SEAT_VENDOR) & (F.col("spend_type") == SEAT_SPEND_TYPE)).join(F.broadcast(payer), "payer", "left_semi")
+    exported = snapshots.agg(F.trunc(F.max("snapshot_date"), "month").alias("exported"))
+    due = F.when((day >= SEAT_CHARGE_DAY) | (F.col("exported") >= this_month), this_month).otherwise(F.add_months(this_month, -1))
+    span = paid.agg(F.min("transaction_month").alias("first_month")).crossJoin(exported).select("first_month", due.alias("last_month"))
+    seats = history.filter("member_status = 'active' and is_present").crossJoin(F.broadcast(span))
+    start = F.greatest(F.trunc("valid_from", "month"), F.col("first_month"))
+    end = F.least(F.coalesce(F.trunc("valid_to", "month"), F.col("last_month")), F.col("last_month"))
+    months = (seats.filter(F.col("first_month").isNotNull() & (start <= end))
+              .withColumn("month", F.explode(F.sequence(start, end, F.expr("interval 1 month")))))
+    latest = Window.partitionBy("month", "user_email").orderBy(F.desc("valid_from"))
+    charged = months.withColumn("n", F.row_number().over(latest)).filter("n = 1")
+    tier = F.when(F.col("seat_tier") == "premium", "premium").otherwise("standard")
+    return charged.select("user_email", "month", F.date_add("month", SEAT_CHARGE_DAY - 1).alias("charged_on"), tier.alias("seat_tier"),
+                          F.when(tier == "premium", SEAT_CHARGES["premium"]).otherwise(SEAT_CHARGES["standard"]).alias("charge_chf"))
+
+
+def spend_report(classified: DataFrame, charges: DataFrame, payer: DataFrame) -> DataFrame:
+    """AI spend from the bank without the payer's seat payments, plus one row per inferred seat charge.
+
+    Every row weighs 1; ``row_id`` is a hash of its origin and key.
     """
-    passthrough = classified.filter(F.col("is_ai_spend") & ~((F.coalesce(F.col("payer"), F.lit("")) == payer)
-                                                             & (F.col("vendor") == vendor)))
-    bank_rows = passthrough.select(
-        "transaction_leg_key", "transaction_id", "transaction_date", "transaction_month", "vendor", "ai_spend_type",
-        "subscription_kind", F.lit(None).cast("string").alias("subscription_tier"),
-        F.lit("bank_transaction_passthrough").alias("allocation_rule"),
-        F.coalesce(F.col("payer"), F.lit("Unknown")).alias("allocated_person"),
-        F.lit(None).cast("string").alias("allocated_email"), F.col("amount_chf").alias("allocated_amount_chf"))
-    seat_rows = charges.select(
-        "transaction_leg_key", "transaction_id", "transaction_date", "transaction_month", F.lit(vendor).alias("vendor"),
-        F.lit("subscription / seat licence estimate").alias("ai_spend_type"),
-        F.lit("seat licence").alias("subscription_kind"), "subscription_tier",
-        F.lit("seat_licence_fixed_chf").alias("allocation_rule"), F.col("allocated_email").alias("allocated_person"),
-        "allocated_email", "allocated_amount_chf")
-    rows = bank_rows.unionByName(seat_rows)
-    alloc = F.sha2(F.concat_ws("|", F.col("transaction_leg_key"), F.col("allocation_rule"),
-                               F.coalesce(F.col("allocated_email"), F.col("allocated_person"))), 256)
-    return rows.select(alloc.alias("allocation_id"), "*", F.lit(1.0).alias("allocation_weight"))
+    seats = classified.filter(F.col("vendor") == SEAT_VENDOR).join(F.broadcast(payer), "payer", "left_semi").select("transaction_leg_key")
+    booked = (classified.filter("is_ai_spend").join(seats, "transaction_leg_key", "left_anti").select(
+        F.lit("bank").alias("origin"), F.col("transaction_leg_key").alias("origin_key"), F.col("transaction_date").alias("spent_on"),
+        "vendor", "spend_type", F.col("payer").alias("person"), "amount_chf"))
+    inferred = charges.select(
+        F.lit("seat roster").alias("origin"), F.concat_ws("/", "user_email", "month").alias("origin_key"), F.col("charged_on").alias("spent_on"),
+        F.lit(SEAT_VENDOR).alias("vendor"), F.lit(SEAT_SPEND_TYPE).alias("spend_type"), F.col("user_email").alias("person"),
+        F.col("charge_chf").alias("amount_chf"))
+    return booked.unionByName(inferred).select(F.sha2(F.concat_ws("|", "origin", "origin_key"), 256).alias("row_id"), "*", F.lit(1.0).alias("weight"))

@@ -42,6 +42,18 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Pin the zone, and let local Python workers import this package from where the driver found it.
+
+    On a cluster the package is installed or shipped with the job, and this path changes nothing.
+    """
+    ensure_utc(spark)
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if home not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, home]))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import ensure_utc
+from ledgerflow.session import prepare_session
 
 
 def as_instants(df: DataFrame) -> DataFrame:
@@ -23,10 +23,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
     The projection is lazy: Catalyst prunes unused columns and pushes filters into the scan.
     """
-    ensure_utc(spark)
+    prepare_session(spark)
     return as_instants(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
+def record_table(spark: SparkSession, tables_dir: str, table: str, export: str) -> DataFrame:
+    """One export of a table that lands several: the rows whose struct column ``export`` is set, unfolded."""
+    rows = read_table(spark, tables_dir, table).filter(F.col(export).isNotNull())
+    return as_instants(rows.select(f"{export}.*"))
+
+
 class Tables:
     """Named access to the landed tables of one folder: ``Tables(spark, path).erp_products``."""
 
