@@ -51,30 +51,35 @@ class _Guesses:
     """What each block has learned: the last id seen in each context, and how often guesses held."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.after_one = np.full(lanes * _SLOTS, -1, np.int32)
-        self.after_two = np.full(lanes * _SLOTS, -1, np.int32)
-        self.rate = np.full((2, lanes * 4), _FIRST_RATE, np.int64)
+        self.slot, self.first_state = np.arange(lanes) * _SLOTS, np.arange(lanes) * 4
+        self.after_one = np.full(lanes * _SLOTS, -1)
+        self.after_two = np.full(lanes * _SLOTS, -1)
+        self.rates = np.full(lanes * 4, _FIRST_RATE), np.full(lanes * 4, _FIRST_RATE)
         self.last = self.before = np.zeros(lanes, np.int64)
 
     def next(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Both guesses (-1: none) and the split of the range, out of 2**12, given to each."""
-        self.one = self.lane * _SLOTS + (self.last * 40503 >> 4) % _SLOTS
-        self.two = self.lane * _SLOTS + (self.last * 40503 + self.before * 30011 >> 4) % _SLOTS
-        first, second = self.after_two[self.two], self.after_one[self.one]
-        second = np.where(second == first, -1, second)
+        mixed = self.last * 40503
+        self.one = self.slot + (mixed >> 4 & _SLOTS - 1)
+        self.two = self.slot + (mixed + self.before * 30011 >> 4 & _SLOTS - 1)
+        first, second = self.after_two.take(self.two), self.after_one.take(self.one)
+        second[second == first] = -1
         has_first, has_second = first >= 0, second >= 0
-        self.state = self.lane * 4 + has_first + 2 * has_second
-        self.seen = (first, second)
-        share = self.rate[0][self.state] * has_first
-        other = (((1 << _GUESS_BITS) - share) * self.rate[1][self.state] >> _GUESS_BITS) * has_second
+        self.state = self.first_state + has_first
+        self.state += 2 * has_second
+        self.held = self.rates[0].take(self.state), self.rates[1].take(self.state)
+        self.seen = first, second
+        share = self.held[0] * has_first
+        other = ((1 << _GUESS_BITS) - share) * self.held[1] >> _GUESS_BITS
+        other *= has_second
         return first, second, share, other
 
     def learn(self, ids: np.ndarray) -> None:
-        for rate, guess in zip(self.rate, self.seen):
-            now = rate[self.state]
-            target = np.where(guess == ids, _MOST, _LEAST)
-            rate[self.state] = now + (target - now >> _RATE)
+        for rate, held, guess in zip(self.rates, self.held, self.seen):
+            target = (guess == ids) * (_MOST - _LEAST)
+            target += _LEAST - held
+            target >>= _RATE
+            rate[self.state] = held + target
         self.after_one[self.one] = ids
         self.after_two[self.two] = ids
         self.before, self.last = self.last, ids
@@ -97,12 +102,15 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     out, used = np.zeros((lanes, len(steps) + 2), np.uint32), np.zeros(lanes, np.int64)
     for now in steps:
         first, second, share, other = model.next()
-        is_first, is_second = now == first, now == second
+        is_first = now == first
+        is_second = (now == second) & (other > 0)  # a share can round down to nothing
         rest = (1 << _GUESS_BITS) - share - other
-        start = (share + other << bits) + rest * below[now]
-        size = rest * shares[now]
-        start = np.where(is_first, 0, np.where(is_second, share << bits, start))
-        size = np.where(is_first, share << bits, np.where(is_second, other << bits, size))
+        start = (share + other << bits) + rest * below.take(now)
+        size = rest * shares.take(now)
+        for hit, begins, held in ((is_first, None, share), (is_second, share, other)):
+            at = np.flatnonzero(hit)
+            start[at] = 0 if begins is None else begins[at] << bits
+            size[at] = held[at] << bits
         unit = width >> _U(_GUESS_BITS + bits)
         moved = low + unit * start.astype(_U)
         carry = moved < low
@@ -156,11 +164,13 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
         rest = (1 << _GUESS_BITS) - share - other
         is_first = value < share << bits
         is_rest = value >= guessed
-        now = id_at[np.where(is_rest, (value - guessed) // rest, 0)]
-        start, size = guessed + rest * below[now], rest * shares[now]
-        start = np.where(is_rest, start, np.where(is_first, 0, share << bits))
-        size = np.where(is_rest, size, np.where(is_first, share, other) << bits)
-        now = np.where(is_rest, now, np.where(is_first, first, second))
+        now = id_at.take(np.where(is_rest, (value - guessed) // rest, 0))
+        start, size = guessed + rest * below.take(now), rest * shares.take(now)
+        for hit, begins, held, guess in ((is_first, None, share, first), (~is_first & ~is_rest, share, other, second)):
+            at = np.flatnonzero(hit)
+            start[at] = 0 if begins is None else begins[at] << bits
+            size[at] = held[at] << bits
+            now[at] = guess[at]
         step[:] = now
         code, width = code - unit * start.astype(_U), unit * size.astype(_U)
         full = np.flatnonzero(width < _U(1 << 32))

@@ -42,7 +42,7 @@ def test_byte_pair_codec_equals_the_library(spark):
         assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
-@pytest.mark.parametrize("ids", [[], [7], [0] * 5_000, list(range(70_000)), [1, 2, 3, 50_000] * 3_000,
+@pytest.mark.parametrize("ids", [[], [7], [0] * 5_000, np.random.default_rng(2).choice(4, 60_000, p=[0.97, 0.01, 0.01, 0.01]).tolist(), list(range(70_000)), [1, 2, 3, 50_000] * 3_000,
                                  np.random.default_rng(1).integers(0, 50_000, 30_000).tolist()])
 def test_coded_ids_come_back(ids):
     coded = idcoder.encode_ids(np.array(ids, np.uint32))
