@@ -76,10 +76,14 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("arr_by_month", lambda t, m: revenue.arr_by_month(m["licence_months"], m["cloud_months"]),
          ["month_date", "licence_type_label"]),
         ("commissions", lambda t, m: revenue.commissions(m["crm_live_objects"], "2026"), ["commission_id"]),
+        ("crm_deals_clean", lambda t, m: crm.clean_deals(m["crm_live_objects"]), ["deal_id"]),
+        ("crm_line_items_clean", lambda t, m: crm.clean_line_items(m["crm_live_objects"]), ["line_item_id"]),
     ],
     "finance": [
         ("bank_leg_current", lambda t, m: bank.current_legs(bank.flatten_legs(t.bank_txn_pages)),
          ["transaction_leg_key"]),
+        ("bank_accounts_current", lambda t, m: bank.current_accounts(t.bank_account_pages), ["account_id"]),
+        ("bank_expenses_current", lambda t, m: bank.current_expenses(t.bank_expense_pages), ["expense_id"]),
         ("spend_transactions", lambda t, m: bank.spend_transactions(m["bank_leg_current"], SPEND_SINCE),
          ["transaction_leg_key"]),
         ("member_snapshots", lambda t, m: seats.member_snapshots(t.seat_exports), ["user_email", "snapshot_date"]),
@@ -90,11 +94,6 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
 }
 
 
-def grain_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys (NULLs grouped together) held by more than one row."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
-
-
 def build_selector(spark: SparkSession, tables_dir: str, selector: str, out_dir: str) -> DataFrame:
     """Build one selector's models in order, then check each model's grain; one row per model."""
     tables = Tables(spark, tables_dir)
@@ -103,14 +102,15 @@ def build_selector(spark: SparkSession, tables_dir: str, selector: str, out_dir:
     for order, (name, make, keys) in enumerate(SELECTORS[selector], start=1):
         table = publish_table(make(tables, built), f"{out_dir}/{name}", name)
         built[name] = table
-        stats = table.agg(F.count(F.lit(1)).alias("rows")).crossJoin(
-            grain_violations(table, keys).agg(F.count(F.lit(1)).alias("duplicate_keys")))
+        stats = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_if(F.col("n") > 1).alias("duplicate_keys"),
+            F.count_if(F.col(keys[0]).isNull()).alias("missing_keys"))
         report.append(stats.select(F.lit(selector).alias("selector"), F.lit(order).alias("build_order"),
-                                   F.lit(name).alias("model"), "rows", "duplicate_keys"))
+                                   F.lit(name).alias("model"), "rows", "duplicate_keys", "missing_keys"))
     out = report[0]
     for r in report[1:]:
         out = out.unionByName(r)
-    return out.withColumn("status", F.when(F.col("duplicate_keys") == 0, "pass").otherwise("fail"))
+    return out.withColumn("status", F.when((F.col("duplicate_keys") == 0) & (F.col("missing_keys") == 0), "pass").otherwise("fail"))
 
 
 def warehouse_model_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

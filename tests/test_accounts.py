@@ -13,7 +13,7 @@ def test_organizations_contacts_users(spark):
         "partner_id int, partner_name string, is_company boolean, parent_partner_id int, address_type string, "
         "supplier_rank int, customer_rank int")
     users_tbl = spark.createDataFrame([(10, 4)], "user_id int, partner_id int")
-    pos = spark.createDataFrame([(100, 3)], "purchase_order_id int, vendor_partner_id int")
+    pos = spark.createDataFrame([(100, 3)], "purchase_order_id int, partner_id int")
     sos = spark.createDataFrame([(200, 2), (201, 4)], "sale_order_id int, partner_id int")
     orgs = orders.organizations(partners, users_tbl.select("partner_id"), pos, sos)
     got = {r.partner_id: (r.is_vendor, r.is_customer) for r in orgs.collect()}
@@ -23,20 +23,22 @@ def test_organizations_contacts_users(spark):
 
 
 def test_accounts_and_expenses_latest(spark):
+    made, early, late = "2025-01-01T00:00:00Z", "2025-06-01T00:00:00Z", "2025-07-01T00:00:00Z"
     acc = spark.createDataFrame(
-        [("r1", dt.datetime(2026, 1, 1), "a1", "Main", "CHF", "active", "10.50", "2025-01-01T00:00:00Z", "2025-06-01T00:00:00Z"),
-         ("r2", dt.datetime(2026, 1, 2), "a1", "Main", "CHF", "active", "12", "2025-01-01T00:00:00Z", "2025-07-01T00:00:00Z"),
-         ("r3", dt.datetime(2026, 1, 3), "a1", "Main", "CHF", "active", "99", "2025-01-01T00:00:00Z", "2025-05-01T00:00:00Z")],
+        [("r1", dt.datetime(2026, 1, 1), "a1", "Main", "CHF", "active", "10.50", made, early),
+         ("r2", dt.datetime(2026, 1, 2), "a1", " ", " chf ", "active", "", made, late),
+         ("r3", dt.datetime(2026, 1, 3), "a1", "Main", "CHF", "active", "99", made, "soon"),
+         ("r3", dt.datetime(2026, 1, 3), None, "Main", "CHF", "active", "99", made, late)],
         "run_id string, extracted_at timestamp, id string, name string, currency string, state string, balance string, "
         "created_at string, updated_at string")
-    cur = bank.current_accounts(bank.flatten_accounts(acc)).first()
-    assert cur.run_id == "r2" and cur.balance == 12.0 and float(cur.balance_numeric) == 12.0
+    [cur] = bank.current_accounts(acc).collect()
+    assert (cur.run_id, cur.account_name, cur.account_currency, cur.account_state, cur.balance) == ("r2", None, "CHF", "ACTIVE", None)
     exp = spark.createDataFrame(
-        [("r1", dt.datetime(2026, 1, 1), 1, 0, "e1", "COMPLETED", "t1", "2026-01-01T10:00:00Z", None, None, None, ("5.5", "EUR")),
-         ("r2", dt.datetime(2026, 1, 5), 1, 0, "e1", "Reverted", "t1", "2026-01-01T10:00:00Z", '{"a": "b"}', None, None,
-          ("5.5", "EUR"))],
-        "run_id string, extracted_at timestamp, page_number long, row_index long, id string, state string, "
-        "transaction_id string, expense_date string, labels string, splits string, receipt_ids string, "
-        "spent_amount struct<amount:string,currency:string>")
-    e = bank.current_expenses(bank.flatten_expenses(exp)).first()
-    assert e.expense_state == "reverted" and e.labels == '{"a": "b"}' and e.splits == "[]" and e.spent_amount == 5.5
+        [("r1", dt.datetime(2026, 1, 1), 1, 0, "e1", "t1", "COMPLETED", "a", "b", "c", "2026-01-01T10:00:00Z", [("g", "l")], None, ["x"], ("5.5", "EUR")),
+         ("r2", dt.datetime(2026, 1, 5), 1, 0, "e1", "t1", " Reverted ", "", " Pat ", None, "2026-01-01T23:30:00Z", None, None, None, None)],
+        "run_id string, extracted_at timestamp, page_number long, row_index long, id string, transaction_id string, state string, "
+        "description string, payer string, merchant string, expense_date string, labels array<struct<label_group:string,label:string>>, "
+        "splits array<struct<amount:string,category:string>>, receipt_ids array<string>, spent_amount struct<amount:string,currency:string>")
+    [e] = bank.current_expenses(exp).collect()
+    assert (e.expense_state, e.description, e.payer, e.labels, e.splits, e.receipt_ids) == ("reverted", None, "Pat", [], [], [])
+    assert e.spent_amount is None and e.expense_date_zurich == dt.date(2026, 1, 2)

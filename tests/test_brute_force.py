@@ -34,31 +34,11 @@ def test_latest_by_with_a_hot_key(spark):
 
 
 def test_classification_against_python_rules(spark):
-    descriptions = ["OpenAI", "openai *chatgpt subscr", "Cursor usage", "cursor", "HuggingFace", "Stability AI",
-                    "Nimbus AI", "ELEVENLABS.IO", "refund from cursor", None]
-    amounts = [-20.0, -21.5, -2.63, -10.0, -40.0, 0.0, -5.0, -11.0, 3.0, -1.0]
-    df = spark.createDataFrame(list(zip(descriptions, amounts, [-a for a in amounts])),
-                               "description string, total_amount double, amount_chf double")
-    got = {(r.description, r.total_amount): (r.vendor, r.ai_spend_type, r.subscription_kind)
-           for r in spend.classify_spend(df).collect()}
-
-    def holds(rule, amount):
-        if rule is None:
-            return True
-        a = round(abs(amount), 2)
-        return {"zero": lambda: abs(amount) == 0, "between": lambda: rule[1] <= a <= rule[2],
-                "in": lambda: a in rule[1]}[rule[0]]()
-
-    def first(rules, text, amount):
-        if text is None:
-            return None
-        for pattern, rule, value in rules:
-            if re.search(pattern, text) and holds(rule, amount):
-                return value
-        return None
-
+    descriptions = ["NIMBUS AI", "Quillwork", "Parsec Labs", "Latticewell Cloud", "Cobalt Desk", "Mirabel Cafe", "Nimbus AI", "Orbital Compute", "quillwork", None]
+    amounts = [-20.0, -250.0, -2.63, -10.0, -40.0, 0.0, 0.0, -11.0, 3.0, -1.0]
+    df = spark.createDataFrame(list(zip(descriptions, amounts)), "description string, total_amount double")
+    got = {(r.description, r.total_amount): r for r in spend.classify_spend(df).collect()}
     for d, a in zip(descriptions, amounts):
-        t = d.lower() if d else None
-        want = (first(spend.VENDOR_RULES, t, a), first(spend.SPEND_TYPE_RULES, t, a),
-                first(spend.SUBSCRIPTION_RULES, t, -a))
-        assert got[(d, a)] == want, (d, a)
+        for name, rules in spend.RULE_LISTS.items():
+            want = next((r.value for r in rules if re.search(r.words, (d or "").lower()) and r.least <= abs(a) < r.below), None)
+            assert got[(d, a)][name] == want, (d, a, name)

@@ -28,14 +28,15 @@ def test_archive_round_trip_and_refuses_overwrite(spark, small_dir, tmp_path):
 
 def test_snapshot_rerun_replaces_only_its_week(spark, small_dir, tmp_path):
     history = str(tmp_path / "history")
-    old = spark.createDataFrame([("2026-12-21", 1, 2)], "snapshot_week string, root_product_id int, component_product_id int") \
-               .withColumn("snapshot_week", F.to_date("snapshot_week"))
     first = bom_jobs.bom_cost_snapshot_job(spark, small_dir, history)
     rows = normalised(first.collect())
+    # An older week, made from one row of this week's, must survive the rerun.
+    older = spark.createDataFrame(first.limit(1).collect(), first.schema).withColumn("snapshot_week", F.lit("2026-12-21").cast("date"))
+    older.write.mode("append").partitionBy("snapshot_week").parquet(history)
     again = bom_jobs.bom_cost_snapshot_job(spark, small_dir, history)
     assert normalised(again.collect()) == rows
-    weeks = {r[0] for r in spark.read.parquet(history).select("snapshot_week").distinct().collect()}
-    assert len(weeks) == 1 and old.count() == 1
+    weeks = {str(r.snapshot_week): r["count"] for r in spark.read.parquet(history).groupBy("snapshot_week").count().collect()}
+    assert len(weeks) == 2 and weeks["2026-12-21"] == 1
 
 
 def test_move_mirror_load_rerun_is_stable(spark, small_dir, tmp_path):

@@ -26,7 +26,7 @@ def test_sourcing_quadrants_and_boundaries(spark):
 
 def test_planned_demand(spark):
     master = spark.createDataFrame([("S1", 2.0), ("S2", 0.0)], "product_code string, daily_demand double")
-    prods = spark.createDataFrame([(1, "S1", True, True), (2, "S2", True, True)],
+    prods = spark.createDataFrame([(1, " S1 ", True, True), (2, "S2", True, True)],
                                   "product_id int, product_code string, is_active boolean, is_purchasable boolean")
     r = planning.planned_demand(master, prods, "2026-12-31").collect()
     assert len(r) == 1 and r[0].weekly_demand == 14 and r[0].horizon_demand == 84
@@ -92,9 +92,9 @@ def test_clear_to_build_reaches_every_status(spark):
     out = {r.product_code: r for r in ctb.clear_to_build(pc, boms, prices, oh, locs, lines, master, day).collect()}
     assert "MADE" not in out and "/OLD" not in out
     got = {c: out[c].status_6wks_outlook for c in out}
-    assert got == {"MISS": ctb.MISSING_TAKE_RATE, "ZERO": "OK", "OKB": "OK", "MON": "MONITOR", "NOPO": "ESCALATE",
+    assert got == {"MISS": ctb.NO_TAKE_RATE, "ZERO": "OK", "OKB": "OK", "MON": "MONITOR", "NOPO": "ESCALATE",
                    "PAST": "ESCALATE", "RUN": "ESCALATE", "LATE": "MONITOR"}
     assert out["ZERO"].estimated_stock_runway == ctb.NO_DEMAND
     # 200 on hand over 18 a week: round(11.1 x 7) = 78 days after 2026-12-31 is 2027-03-19, ISO week 11
     assert out["OKB"].estimated_stock_runway == "11/2027" and out["OKB"].weeks_of_cover == 11.0
-    assert out["OKB"].weekly_qty_need_text == "18" and out["MISS"].balance_text == ctb.MISSING_TAKE_RATE
+    assert out["OKB"].weekly_qty_need_text == "18" and out["MISS"].balance_text == ctb.NO_TAKE_RATE

@@ -128,21 +128,17 @@ def test_bank_legs_keys_and_fallbacks(spark):
 
 def test_spend_rules_first_match_and_amounts(spark):
     from ledgerflow.plans.spend import classify_spend
-    rows = [("OpenAI", -20.0, 20.0), ("OpenAI", -100.0, 100.0), ("Claude.ai subscription", -18.0, 18.0),
-            ("Cursor", -5.81, 5.81), ("Anthropic", 0.0, 0.0), ("Parsec Labs", -3.0, 3.0), (None, -3.0, 3.0)]
-    df = spark.createDataFrame(rows, "description string, total_amount double, amount_chf double")
-    out = {(r.description, r.total_amount): r for r in classify_spend(df).collect()}
-    r = out[("OpenAI", -20.0)]
-    assert (r.vendor, r.ai_spend_type, r.subscription_kind, r.ai_classification_confidence) == (
-        "OpenAI", "subscription / seat inferred", "ChatGPT Plus", "medium")
-    assert out[("OpenAI", -100.0)].ai_spend_type == "API / usage / credits inferred"
-    assert out[("Claude.ai subscription", -18.0)].subscription_kind == "Claude Pro (consumer)"
-    assert out[("Cursor", -5.81)].ai_spend_type == "usage / overage inferred"
-    z = out[("Anthropic", 0.0)]
-    assert z.ai_spend_type == "authorization" and z.ai_classification_evidence.endswith("zero_amount_authorization")
-    other = out[("Parsec Labs", -3.0)]
-    assert not other.is_ai_spend and other.ai_classification_confidence is None
-    assert out[(None, -3.0)].ai_classification_confidence == "high" and not out[(None, -3.0)].is_ai_spend
+    rows = [("NIMBUS AI", -25.0), ("Nimbus AI", 0.0), ("Quillwork", -300.0), ("Latticewell Cloud", -9.0), ("Mirabel Cafe", -3.0), (None, -3.0)]
+    out = {(r.description, r.total_amount): r for r in classify_spend(spark.createDataFrame(rows, "description string, total_amount double")).collect()}
+    seat = out[("NIMBUS AI", -25.0)]
+    assert (seat.vendor, seat.category, seat.family, seat.spend_type, seat.confidence, seat.evidence, seat.subscription_kind, seat.is_ai_spend) == (
+        "Nimbus AI", "assistant", "chat and agents", "seats", "certain", "vendor name", "monthly", True)
+    assert (out[("Nimbus AI", 0.0)].spend_type, out[("Nimbus AI", 0.0)].subscription_kind) == ("card check", "none")
+    assert out[("Quillwork", -300.0)].subscription_kind == "yearly"
+    hosting = out[("Latticewell Cloud", -9.0)]
+    assert (hosting.vendor, hosting.category, hosting.confidence, hosting.is_ai_spend) == (None, "hosting", "weak", False)
+    for other in (out[("Mirabel Cafe", -3.0)], out[(None, -3.0)]):
+        assert (other.vendor, other.category, other.spend_type, other.confidence, other.is_ai_spend) == (None, None, "purchase", None, False)
 
 
 def test_schema_check_rejects_type_and_mode_drift(spark):
@@ -182,20 +178,21 @@ def test_seat_charges_months_and_report(spark):
     snaps = spark.createDataFrame([(dt.date(2026, 3, 2),)], "snapshot_date date")
     # made-up payer and payments for the test
     classified = spark.createDataFrame(
-        [("t1", "x", dt.date(2026, 1, 20), dt.date(2026, 1, 1), "Pat", "Acme AI", "subscription / seat inferred",
-          None, True, -20.0),
-         ("t2", "y", dt.date(2026, 1, 21), dt.date(2026, 1, 1), "Lee", "Other AI", "credits", None, True, -5.0)],
-        "transaction_leg_key string, transaction_id string, transaction_date date, transaction_month date, payer string, "
-        "vendor string, ai_spend_type string, subscription_kind string, is_ai_spend boolean, amount_chf double")
-    charges = spend.seat_charges(hist, snaps, classified, "Pat", "Acme AI", "2026-03-10")
-    got = sorted((r.transaction_month, r.allocated_email, r.allocated_amount_chf) for r in charges.collect())
-    assert got == [(dt.date(2026, 1, 1), "a@x.test", 125.0), (dt.date(2026, 2, 1), "a@x.test", 25.0),
-                   (dt.date(2026, 3, 1), "a@x.test", 25.0)]
-    assert all(r.transaction_date.day == 16 for r in charges.collect())
-    report = spend.spend_report(classified, charges, "Pat", "Acme AI")
-    keys = sorted(r.transaction_leg_key for r in report.collect())
-    assert "t1" not in keys and "t2" in keys and len(keys) == 4
-    assert report.select("allocation_id").distinct().count() == 4
+        [("t1", dt.date(2026, 1, 20), dt.date(2026, 1, 1), "Pat", "Nimbus AI", "seats", True, 20.0),
+         ("t3", dt.date(2026, 2, 20), dt.date(2026, 2, 1), "Pat", "Nimbus AI", "seats", True, 20.0),
+         ("t4", dt.date(2026, 1, 2), dt.date(2026, 1, 1), None, "Nimbus AI", "seats", True, 1.0),
+         ("t2", dt.date(2026, 1, 21), dt.date(2026, 1, 1), "Lee", "Quillwork", "subscription", True, 5.0)],
+        "transaction_leg_key string, transaction_date date, transaction_month date, payer string, vendor string, spend_type string, "
+        "is_ai_spend boolean, amount_chf double")
+    payer = spend.seat_payer(classified)
+    charges = spend.seat_charges(hist, snaps, classified, payer, "2026-03-10")
+    assert sorted((r.month, r.user_email, r.charge_chf, r.charged_on.day) for r in charges.collect()) == [
+        (dt.date(2026, 1, 1), "a@x.test", 125.0, 16), (dt.date(2026, 2, 1), "a@x.test", 25.0, 16), (dt.date(2026, 3, 1), "a@x.test", 25.0, 16)]
+    earlier = spend.seat_charges(hist, spark.createDataFrame([(dt.date(2026, 1, 2),)], "snapshot_date date"), classified, payer, "2026-02-03")
+    assert [r.month for r in earlier.collect()] == [dt.date(2026, 1, 1)]
+    report = spend.spend_report(classified, charges, payer).collect()
+    assert sorted(r.origin_key for r in report if r.origin == "bank") == ["t2", "t4"]
+    assert len(report) == 5 and len({r.row_id for r in report}) == 5 and {r.weight for r in report} == {1.0}
 
 
 def test_lead_time_kpis_by_week(spark, small_dir):
