@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 _GUESS_BITS = 12
-_SLOTS = 256  # remembered contexts of each order in a block
+_SLOTS = 128  # remembered contexts of each order in a block
 _RATE = 5  # a rate of right guesses moves by 1/32 of its error
 _FIRST_RATE, _LEAST, _MOST = 1024, 16, 4000
 _U = np.uint64
@@ -52,8 +52,8 @@ class _Guesses:
 
     def __init__(self, lanes: int):
         self.slot, self.first_state = np.arange(lanes) * _SLOTS, np.arange(lanes) * 4
-        self.after_one = np.full(lanes * _SLOTS, -1)
-        self.after_two = np.full(lanes * _SLOTS, -1)
+        self.after_one = np.full(lanes * _SLOTS, -1, np.int32)
+        self.after_two = np.full(lanes * _SLOTS, -1, np.int32)
         self.rates = np.full(lanes * 4, _FIRST_RATE), np.full(lanes * 4, _FIRST_RATE)
         self.last = self.before = np.zeros(lanes, np.int64)
 
@@ -100,13 +100,13 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     model, lane = _Guesses(lanes), np.arange(lanes)
     low, width = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
     out, used = np.zeros((lanes, len(steps) + 2), np.uint32), np.zeros(lanes, np.int64)
-    for now in steps:
+    for now, under, held_share in zip(steps, below.take(steps), shares.take(steps)):
         first, second, share, other = model.next()
         is_first = now == first
         is_second = (now == second) & (other > 0)  # a share can round down to nothing
         rest = (1 << _GUESS_BITS) - share - other
-        start = (share + other << bits) + rest * below.take(now)
-        size = rest * shares.take(now)
+        start = (share + other << bits) + rest * under
+        size = rest * held_share
         for hit, begins, held in ((is_first, None, share), (is_second, share, other)):
             at = np.flatnonzero(hit)
             start[at] = 0 if begins is None else begins[at] << bits
