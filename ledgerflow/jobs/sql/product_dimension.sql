@@ -17,8 +17,8 @@ SELECT pc.product_id, pc.product_tmpl_id, pc.product_code, pc.product_name, pc.c
        CASE WHEN pc.product_type = 'service' THEN 'Service' WHEN pc.product_type = 'consu' AND pc.is_storable THEN 'Storable Product'
             WHEN pc.product_type = 'consu' THEN 'Consumable' END AS product_type_label,
        CASE WHEN m.product_id IS NOT NULL AND u.product_id IS NOT NULL THEN 'subassembly' WHEN m.product_id IS NOT NULL THEN 'end_product'
-            WHEN u.product_id IS NOT NULL THEN 'component' ELSE '999' END AS product_role,
+            WHEN u.product_id IS NOT NULL THEN 'component' ELSE 'standalone' END AS product_role,
        pc.uom_factor, pc.uom_po_factor, sup.primary_vendor_id, coalesce(sup.other_vendor_ids, []) AS other_vendor_ids,
-       pc.is_active AND pc.is_template_active AS is_active, pc.is_purchasable, pc.is_storable, pc.standard_price, pc.updated_at
+       pc.is_active, pc.is_purchasable, pc.is_storable, pc.standard_price, pc.updated_at
 FROM pc LEFT JOIN made m USING (product_id) LEFT JOIN used u USING (product_id) LEFT JOIN sup USING (product_id)
-WHERE (pc.is_active AND pc.is_template_active) OR pc.product_id IN (SELECT product_id FROM ref)
+WHERE pc.is_active OR pc.product_id IN (SELECT product_id FROM ref)
