@@ -1,9 +1,9 @@
 """Compression of token ids: id predictions of order 0 to 2 drive a range coder.
 
 The ids after the last one and after the last two are remembered; each names a likely next id. How
-often either has been right so far, learned within the block, is mixed into one split of the coder's
-range: the order-2 guess, the order-1 guess, and the rest, which is shared out by how frequent each
-id is in the segment (order 0). Blocks start from the same state and so decode on their own.
+often either has been right so far, counted within the block, splits the coder's range into three:
+neither guess, the order-1 guess and the order-2 guess. The first part is shared out by how frequent
+each id is in the segment (order 0). Blocks start from the same state and so decode on their own.
 
 All blocks of a segment are coded side by side, one id of each at a time, with array operations.
 """
@@ -18,8 +18,8 @@ import numpy as np
 BLOCK_IDS = 1024
 _GUESS_BITS = 12
 _SLOTS = 128  # remembered contexts of each order in a block
-_RATE = 5  # a rate of right guesses moves by 1/32 of its error
-_FIRST_RATE, _LEAST, _MOST = 1024, 16, 4000
+_MOST_SEEN = 24  # outcomes counted; above this the counts are halved, so that later ids weigh more
+_PRIOR = (0.4, 0.1, 0.2)  # counts that each outcome starts from
 _U = np.uint64
 
 
@@ -47,42 +47,62 @@ def _shares(ids: np.ndarray) -> np.ndarray:
     return shares
 
 
+def _outcome_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each state and outcome: begin and size of its part of the range, out of 2**12, and the next state.
+
+    A state counts how often neither guess held, the order-1 guess did, and the order-2 guess did.
+    Outcomes are 0, 1 and 2 in that order; 3, when both guesses name the id, counts as 2. States are
+    numbered in steps of four, so that a state and an outcome add up to a place in the tables.
+    """
+    counts = [(a, b, c) for a in range(_MOST_SEEN + 1) for b in range(_MOST_SEEN + 1 - a) for c in range(_MOST_SEEN + 1 - a - b)]
+    number = {seen: 4 * i for i, seen in enumerate(counts)}
+    begin, size, after = (np.zeros(4 * len(counts), np.int64) for _ in range(3))
+    for seen, at in number.items():
+        weights = np.add(seen, _PRIOR)
+        parts = 1 + (weights * ((1 << _GUESS_BITS) - 3) / weights.sum()).astype(int)
+        parts[0] += (1 << _GUESS_BITS) - parts.sum()
+        for outcome in range(4):
+            held = min(outcome, 2)
+            then = tuple(n + (i == held) for i, n in enumerate(seen))
+            if sum(then) > _MOST_SEEN:
+                then = tuple(n // 2 for n in then)
+            begin[at + outcome], size[at + outcome], after[at + outcome] = parts[:held].sum(), parts[held], number[then]
+    return begin, size, after
+
+
+_BEGIN, _SIZE, _AFTER = _outcome_tables()
+
+
 class _Guesses:
     """What each block has learned: the last id seen in each context, and how often guesses held."""
 
     def __init__(self, lanes: int):
         self.slot, self.first_state = np.arange(lanes) * _SLOTS, np.arange(lanes) * 4
-        self.after_one = np.full(lanes * _SLOTS, -1, np.int32)
-        self.after_two = np.full(lanes * _SLOTS, -1, np.int32)
-        self.rates = np.full(lanes * 4, _FIRST_RATE), np.full(lanes * 4, _FIRST_RATE)
-        self.last = self.before = np.zeros(lanes, np.int64)
-
-    def next(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Both guesses (-1: none) and the split of the range, out of 2**12, given to each."""
-        mixed = self.last * 40503
-        self.one = self.slot + (mixed >> 4 & _SLOTS - 1)
-        self.two = self.slot + (mixed + self.before * 30011 >> 4 & _SLOTS - 1)
+        self.after_one = np.full(lanes * _SLOTS, -1, np.int64)
+        self.after_two = np.full(lanes * _SLOTS, -1, np.int64)
+        self.states = np.zeros(lanes * 4, np.int64)
+        self.one = self.two = self.slot
+        self.turned = np.zeros(lanes, np.int64)
+
+    def next(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The guesses of order 2 and order 1 (-1: none) and the state that tells how far to trust them."""
         first, second = self.after_two.take(self.two), self.after_one.take(self.one)
-        second[second == first] = -1
-        has_first, has_second = first >= 0, second >= 0
-        self.state = self.first_state + has_first
-        self.state += 2 * has_second
-        self.held = self.rates[0].take(self.state), self.rates[1].take(self.state)
-        self.seen = first, second
-        share = self.held[0] * has_first
-        other = ((1 << _GUESS_BITS) - share) * self.held[1] >> _GUESS_BITS
-        other *= has_second
-        return first, second, share, other
-
-    def learn(self, ids: np.ndarray) -> None:
-        for rate, held, guess in zip(self.rates, self.held, self.seen):
-            target = (guess == ids) * (_MOST - _LEAST)
-            target += _LEAST - held
-            target >>= _RATE
-            rate[self.state] = held + target
+        self.kind = self.first_state + (first == second)
+        self.kind += first >> 62 & 2
+        return first, second, self.states.take(self.kind)
+
+    def learn(self, ids: np.ndarray, place: np.ndarray) -> None:
+        """Take in the ids that came and their places in the outcome tables."""
+        self.states[self.kind] = _AFTER.take(place)
         self.after_one[self.one] = ids
         self.after_two[self.two] = ids
-        self.before, self.last = self.last, ids
+        mixed = ids * 40503
+        self.one = mixed >> 4 & _SLOTS - 1
+        self.one += self.slot
+        self.two = self.one ^ self.turned
+        mixed >>= 9
+        mixed &= _SLOTS - 1
+        self.turned = mixed
 
 
 def encode_ids(ids: np.ndarray) -> CodedIds:
@@ -97,33 +117,39 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     steps = np.pad(ids, (0, lanes * BLOCK_IDS - len(ids)), mode="edge").reshape(lanes, BLOCK_IDS).T.copy()
     if lanes == 1:
         steps = steps[:len(ids)]
-    model, lane = _Guesses(lanes), np.arange(lanes)
+    model, lane, begins, whole = _Guesses(lanes), np.arange(lanes), _BEGIN << bits, 1 << bits
     low, width = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
     out, used = np.zeros((lanes, len(steps) + 2), np.uint32), np.zeros(lanes, np.int64)
-    for now, under, held_share in zip(steps, below.take(steps), shares.take(steps)):
-        first, second, share, other = model.next()
-        is_first = now == first
-        is_second = (now == second) & (other > 0)  # a share can round down to nothing
-        rest = (1 << _GUESS_BITS) - share - other
-        start = (share + other << bits) + rest * under
-        size = rest * held_share
-        for hit, begins, held in ((is_first, None, share), (is_second, share, other)):
-            at = np.flatnonzero(hit)
-            start[at] = 0 if begins is None else begins[at] << bits
-            size[at] = held[at] << bits
-        unit = width >> _U(_GUESS_BITS + bits)
-        moved = low + unit * start.astype(_U)
+    for now in steps:
+        first, second, state = model.next()
+        outcome = (now == first).view(np.int8) * np.int8(2)
+        outcome += now == second
+        place = state + outcome
+        rest = outcome == 0
+        part = _SIZE.take(place)
+        start = below.take(now)
+        start *= rest
+        start *= part
+        start += begins.take(place)
+        part *= np.where(rest, shares.take(now), whole)
+        width >>= _U(_GUESS_BITS + bits)
+        moved = start.view(_U)
+        moved *= width
+        moved += low
         carry = moved < low
         if carry.any():
             _carry(out, used, np.flatnonzero(carry))
-        low, width = moved, unit * size.astype(_U)
+        low = moved
+        width *= part.view(_U)
         full = np.flatnonzero(width < _U(1 << 32))
         if len(full):
-            out[full, used[full]] = low[full] >> _U(32)
-            used[full] += 1
-            low[full] <<= _U(32)
-            width[full] <<= _U(32)
-        model.learn(now)
+            ready = low.take(full)
+            at = used.take(full)
+            out[full, at] = ready >> _U(32)
+            used[full] = at + 1
+            low[full] = ready << _U(32)
+            width[full] = width.take(full) << _U(32)
+        model.learn(now, place)
     for part in (low >> _U(32), low & _U(0xFFFFFFFF)):
         out[lane, used] = part
         used += 1
@@ -153,32 +179,37 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
     for i, block in enumerate(coded.blocks):
         words[i, :len(block) // 4] = np.frombuffer(block, "<u4")
     steps = np.empty((coded.n_ids if lanes == 1 else BLOCK_IDS, lanes), np.int64)
-    model = _Guesses(lanes)
+    model, begins, whole = _Guesses(lanes), _BEGIN << bits, 1 << bits
     code, width = words[:, 0] << _U(32) | words[:, 1], np.full(lanes, (1 << 64) - 1, _U)
     used = np.full(lanes, 2)
+    top = _U((1 << _GUESS_BITS + bits) - 1)
     for step in steps:
-        first, second, share, other = model.next()
-        unit = width >> _U(_GUESS_BITS + bits)
-        value = np.minimum(code // unit, _U((1 << _GUESS_BITS + bits) - 1)).astype(np.int64)
-        guessed = share + other << bits
-        rest = (1 << _GUESS_BITS) - share - other
-        is_first = value < share << bits
-        is_rest = value >= guessed
-        now = id_at.take(np.where(is_rest, (value - guessed) // rest, 0))
-        start, size = guessed + rest * below.take(now), rest * shares.take(now)
-        for hit, begins, held, guess in ((is_first, None, share, first), (~is_first & ~is_rest, share, other, second)):
-            at = np.flatnonzero(hit)
-            start[at] = 0 if begins is None else begins[at] << bits
-            size[at] = held[at] << bits
-            now[at] = guess[at]
+        first, second, state = model.next()
+        width >>= _U(_GUESS_BITS + bits)
+        value = np.minimum(code // width, top).view(np.int64)
+        outcome = (value >= begins.take(state + 1)).view(np.int8) + (value >= begins.take(state + 2))
+        place = state + outcome
+        rest = outcome == 0
+        part = _SIZE.take(place)
+        # Both are below 2**32, so the quotient in doubles has the right whole part.
+        now = id_at.take((value * rest / part).astype(np.int64))
+        start = below.take(now)
+        start *= rest
+        start *= part
+        start += begins.take(place)
+        part *= np.where(rest, shares.take(now), whole)
+        np.copyto(now, first, where=outcome == 2)
+        np.copyto(now, second, where=outcome == 1)
         step[:] = now
-        code, width = code - unit * start.astype(_U), unit * size.astype(_U)
+        code -= start.view(_U) * width
+        width *= part.view(_U)
         full = np.flatnonzero(width < _U(1 << 32))
         if len(full):
-            code[full] = code[full] << _U(32) | words[full, np.minimum(used[full], words.shape[1] - 1)]
-            used[full] += 1
-            width[full] <<= _U(32)
-        model.learn(now)
+            at = used.take(full)
+            code[full] = code.take(full) << _U(32) | words[full, np.minimum(at, words.shape[1] - 1)]
+            used[full] = at + 1
+            width[full] = width.take(full) << _U(32)
+        model.learn(now, place)
     ids = steps.T.reshape(-1)[:coded.n_ids].astype("<u4")
     for i, check in enumerate(coded.checksums):
         if zlib.crc32(ids[i * BLOCK_IDS:(i + 1) * BLOCK_IDS]) != check:
