@@ -154,7 +154,8 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
         out[lane, used] = part
         used += 1
     blocks = [out[i, :n].astype("<u4").tobytes() for i, n in enumerate(used.tolist())]
-    checks = [zlib.crc32(ids[i:i + BLOCK_IDS].astype("<u4")) for i in range(0, len(ids), BLOCK_IDS)]
+    plain = ids.astype("<u4")
+    checks = [zlib.crc32(plain[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)]
     return CodedIds(len(ids), zlib.compress(shares.astype("<u4").tobytes()), blocks, checks)
 
 

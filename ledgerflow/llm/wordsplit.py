@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -173,7 +174,9 @@ class WordEncoder:
     def _lookup(self, text: str, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Index of each word in the remembered ids; words not seen before are encoded."""
         up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
-        value = (codes.astype(np.uint64) + np.uint64(1)) * _MIX_A
+        value = codes.astype(np.uint64)
+        value += np.uint64(1)
+        value *= _MIX_A
         value ^= value >> np.uint64(31)
         value *= _MIX_B
         value *= up[:len(codes)]
@@ -185,7 +188,7 @@ class WordEncoder:
         if len(self.known) + len(distinct) > MAX_REMEMBERED_WORDS:
             self._forget()
         known = self.known
-        found = np.fromiter((known.get(k, -1) for k in distinct.tolist()), np.int64, len(distinct))
+        found = np.fromiter(map(known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(found < 0)
         if len(new):
             where = np.empty(len(distinct), np.int64)
@@ -198,7 +201,7 @@ class WordEncoder:
     def _remember(self, keys: list[int], encoded: Sequence[Sequence[int]]) -> np.ndarray:
         first, count = len(self.known), len(keys)
         sizes = np.fromiter(map(len, encoded), np.int64, count)
-        ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
         while first + count > len(self.size):
