@@ -1,6 +1,6 @@
 """Exact search for the largest inner products.
 
-Candidates are dealt into blocks by descending length. Queries and candidates are rotated onto the
+Candidates are dealt into slices by descending length. Queries and candidates are rotated onto the
 axes that hold most of the candidates' length, so a few leading coordinates give most of a product.
 By Cauchy-Schwarz the rest adds at most the product of both residual lengths; where even that stays
 below a query's tenth-best score so far, the pair is dropped without looking at the rest.
@@ -13,14 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.vectors import dimension, matrix, principal_axes
+from ledgerflow.session import new_work_dir
 
-# Queries handled by a task at once, and candidates between two looks at the best scores.
+# Queries handled at once, candidates between two looks at the best scores, and such steps in a slice.
 QUERY_BLOCK = 2_048
 STEP = 2_048
+SLICE_STEPS = 64
 # Candidates of greatest length that give every query a first bar to pass.
 LEADERS = 2_048
 
@@ -73,8 +76,9 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     candidate. Of rows that repeat a ``vec_id`` the greatest vector counts. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, ties going to the smaller ``vec_id``.
 
-    Queries are spread over blocks of fixed size and each block meets every block of candidates, so
-    no task holds more than one of each, however many there are.
+    Queries are spread over blocks and candidates over slices of bounded size. Each block meets each
+    slice long enough to matter on its own, so the work is shared out evenly, however many rows there
+    are and however many of them are equal.
     """
     spark = vectors.sparkSession
     rows = (vectors.filter("vec_id is not null and vector is not null").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
@@ -89,6 +93,28 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     n_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     blocks = queries.select((F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).alias("block"), "vec_id", "vector")
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, steps = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, STEP):
+                part = batch.slice(at, STEP)
+                ids, own = part.column("vec_id").to_numpy(), matrix(part.column("vector"), size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([first + steps // SLICE_STEPS]), pa.array([np.sqrt((own ** 2).sum(1).max())]),
+                     pa.array([ids.tobytes()]), pa.array([own.astype("<i4").tobytes()])], ["slice", "longest", "ids", "own"])
+                steps += 1
+
+    # The hash parts vectors of equal length.
+    order = [F.desc("length"), F.xxhash64("vec_id")]
+    packed = f"{new_work_dir(spark, 'products')}/candidates"
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("vec_id", "vector")
+     .mapInArrow(pack, "slice bigint, longest double, ids binary, own binary").write.parquet(packed))
+    candidates = spark.read.parquet(packed)
+    # One row per slice; later slices hold shorter vectors.
+    slices = sorted(map(tuple, candidates.groupBy("slice").agg(F.max("longest")).collect()))
+    longest = np.array([length for _, length in slices])
+    numbers = spark.createDataFrame([(name, i) for i, (name, _) in enumerate(slices)], "slice bigint, number bigint")
+
     # The first bar: the k-th best score among the longest candidates.
     leaders = rows.orderBy(F.desc("length"), "vec_id").limit(LEADERS).select("vec_id", "vector").toArrow()
     leader_ids, leader_vectors = leaders.column("vec_id").to_numpy(), matrix(leaders.column("vector"), size)
@@ -99,28 +125,22 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
             scores = own @ leader_vectors.T
             scores[ids[:, None] == leader_ids] = -np.inf
             bar = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bar)], ["block", "vec_id", "vector", "bar"])
-
-    asked = blocks.mapInArrow(first_bar, "block bigint, vec_id bigint, vector array<bigint>, bar double")
-    # One row per block, so that it meets each block of candidates in one join row.
-    asked = asked.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector", "bar"))).alias("queries"))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, STEP):
-                part = batch.slice(at, STEP)
-                ids, own = part.column("vec_id").to_numpy(), matrix(part.column("vector"), size)
-                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([own.astype("<i4").tobytes()])], ["ids", "own"])
+            most = np.sqrt((own ** 2).sum(1))[:, None] * longest * (1 + 1e-9)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bar), pa.array((most >= bar[:, None]).sum(1))],
+                                             ["block", "vec_id", "vector", "bar", "slices"])
 
-    ordered = rows.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"), "vec_id").select("vec_id", "vector")
-    candidates = (ordered.mapInArrow(pack, "ids binary, own binary")
-                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint")))))
+    asked = blocks.mapInArrow(first_bar, "block bigint, vec_id bigint, vector array<bigint>, bar double, slices bigint")
+    # One row per block and slice that it has to see.
+    asked = (asked.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector", "bar"))).alias("queries"), F.max("slices").alias("slices"))
+             .filter("slices > 0").select("block", "queries", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("number")))
+    candidates = (candidates.join(F.broadcast(numbers), "slice").select("number", "ids", "own", F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))).alias("block")))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, running = None, None
         for frame in frames:
             for block, ids, own, queries in zip(frame["block"], frame["ids"], frame["own"], frame["queries"]):
-                if block != current:
+                if block != current:  # what is found in one slice raises the bar for the next in this task
                     if running:
                         yield _found(running)
                     q = np.array([x["vector"] for x in queries], np.float64) if len({len(x["vector"]) for x in queries}) == 1 else \
@@ -132,10 +152,10 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
         if running:
             yield _found(running)
 
-    best = candidates.join(asked, "block").select("block", "ids", "own", "queries").mapInPandas(
+    best = candidates.join(asked, ["block", "number"]).select("block", "ids", "own", "queries").mapInPandas(
         search, "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (best.withColumn("rank", F.row_number().over(ranking)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -70,7 +70,11 @@ def test_token_files_keep_document_order(spark):
         start += len(ids)
 
 
-def test_largest_products_equal_a_full_scan(spark):
+@pytest.mark.parametrize("step", [2_048, 16])
+def test_largest_products_equal_a_full_scan(spark, monkeypatch, step):
+    for name in ("STEP", "QUERY_BLOCK", "LEADERS"):
+        monkeypatch.setattr(topk, name, step)
+    monkeypatch.setattr(topk, "SLICE_STEPS", 2)
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(700, 12)) * rng.integers(1, 900, (700, 1))).astype(int)
     vectors[10:20] = vectors[0]  # ties
