@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_ymd_date, term_months
 from ledgerflow.functions.money import number_text
 from ledgerflow.functions.text import blank_to_null
-from ledgerflow.operators.relational import asof_lookup, expand_months
+from ledgerflow.operators.relational import asof_lookup, expand_months, validity_intervals
 
 # Licence types recognised as recurring revenue.
 IN_SCOPE_TYPES = ("Subscription", "Maintenance", "Support Plan", "Term Licence", "Floating", "Legacy Bundle")
@@ -39,8 +39,8 @@ def fx_intervals(fx: DataFrame) -> DataFrame:
 
     One ordered pass over the fixing list, whose size is bounded by the calendar.
     """
-    w = Window.orderBy("rate_date")
-    return fx.select("rate_date", F.lead("rate_date").over(w).alias("valid_until_date"), "eur_to_usd", "chf_to_usd")
+    closed = validity_intervals(fx, [], "rate_date", "valid_until_date")
+    return closed.select("rate_date", "valid_until_date", "eur_to_usd", "chf_to_usd")
 
 
 def _usd_rate(currency: Column) -> Column:

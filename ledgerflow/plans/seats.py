@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.hashing import sha256_hex_of
 from ledgerflow.functions.text import display_name_from_email, normalise_email
-from ledgerflow.operators.relational import forward_fill, latest_by, latest_snapshot
+from ledgerflow.operators.relational import (
+    forward_fill, island_ids, latest_by, latest_snapshot, rank_within, validity_intervals, with_previous)
 
 # Monthly price of an active seat per tier; other tiers and inactive seats cost nothing.
 SEAT_PRICES = {"premium": 125.0, "standard": 25.0}
@@ -44,7 +45,7 @@ def presence_grid(snapshots: DataFrame) -> DataFrame:
     resolved by an equi-join on that number, so no inequality join is needed.
     """
     dates = snapshots.select("snapshot_date").distinct()
-    dates = dates.withColumn("__n", F.row_number().over(Window.orderBy("snapshot_date")))
+    dates = rank_within(dates, [], [F.col("snapshot_date")], "__n")
     last_n = dates.agg(F.max("__n").alias("__last"))
     first = (snapshots.groupBy("user_email").agg(F.min("snapshot_date").alias("__first"))
                       .join(dates.withColumnRenamed("snapshot_date", "__first"), "__first")
@@ -69,21 +70,17 @@ def seat_history(grid: DataFrame, prices: dict[str, float] = SEAT_PRICES) -> Dat
     versions are the islands of a running count of changes.
     """
     tracked = ["member_role", "member_status", "seat_tier", "is_present"]
-    w = Window.partitionBy("user_email").orderBy("snapshot_date")
-    changed = F.lit(False)
+    by_date, member = [F.col("snapshot_date")], ["user_email"]
+    g = with_previous(grid, member, by_date, ["snapshot_date", *tracked])
+    changed = F.col("previous_snapshot_date").isNull()
     for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    g = grid.withColumn("__chg", F.when(F.lag("snapshot_date").over(w).isNull(), True).otherwise(changed))
-    g = g.withColumn("version_number", F.sum(F.col("__chg").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    versions = g.filter(F.col("__chg")).select("user_email", "version_number", F.col("snapshot_date").alias("valid_from"),
-                                               *tracked)
-    vw = Window.partitionBy("user_email").orderBy("valid_from")
-    versions = versions.withColumns({
-        "valid_to": F.date_sub(F.lead("valid_from").over(vw), 1),
-        "previous_member_role": F.lag("member_role").over(vw),
-        "previous_member_status": F.lag("member_status").over(vw),
-        "previous_seat_tier": F.lag("seat_tier").over(vw)})
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"previous_{c}"))
+    g = island_ids(g.withColumn("__chg", changed), member, by_date, "__chg", "version_number")
+    versions = g.filter(F.col("__chg")).select("user_email", F.col("version_number").cast("int"),
+                                               F.col("snapshot_date").alias("valid_from"), *tracked)
+    versions = with_previous(versions, member, [F.col("valid_from")], ["member_role", "member_status", "seat_tier"])
+    versions = (validity_intervals(versions, member, "valid_from", "__next")
+                .withColumn("valid_to", F.date_sub("__next", 1)))
 
     def differs(c: str) -> F.Column:
         return F.coalesce(F.col(c), F.lit("")) != F.coalesce(F.col(f"previous_{c}"), F.lit(""))

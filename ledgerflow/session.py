@@ -19,16 +19,18 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerflow", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "ledgerflow", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster, pass the master through spark-submit and size ``shuffle_partitions`` to the data
-    (roughly input bytes / 128 MB); AQE coalesces small partitions at run time.
+    (roughly input bytes / 128 MB); AQE coalesces small partitions at run time. Without it the
+    session's own setting holds.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.enabled", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
