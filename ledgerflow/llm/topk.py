@@ -82,7 +82,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     """
     spark = vectors.sparkSession
     rows = (vectors.filter("vec_id is not null and vector is not null").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-            .agg(F.max("vector").alias("vector"))
+            .agg(F.max(F.col("vector").cast("array<bigint>")).alias("vector"))
             .withColumn("length", F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))
     size = dimension(rows, "vector")
     if not size:
