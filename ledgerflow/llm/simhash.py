@@ -133,15 +133,8 @@ def _crowd_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return pairs.filter((F.col("a") > F.col("b")) & near).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
-
-    Documents whose fingerprints differ in at most ``max_bits`` bits are linked, and
-    ``component_id`` is the smallest ``doc_id`` that links reach. Equal texts have equal
-    fingerprints and are compared once. Texts without words share fingerprint 0. Rows with a null
-    ``doc_id`` are linked too but name no group unless no other row does. An empty table gives an
-    empty result.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, bits)`` of every row, and ``(bits, first_id, component)`` of every distinct fingerprint."""
     spark = docs.sparkSession
     work = new_work_dir(spark, "simhash")
     fingerprints(docs, shingle_words).write.parquet(f"{work}/prints")
@@ -150,8 +143,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     first.write.parquet(f"{work}/distinct")
     first = spark.read.parquet(f"{work}/distinct")
     groups = connected_components(close_links(first, max_bits, work), f"{work}/groups")
-    named = first.join(groups, first["bits"] == groups["node"], "left").select(
+    return prints, first.join(groups, first["bits"] == groups["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
+
+    Documents whose fingerprints differ in at most ``max_bits`` bits are linked, and
+    ``component_id`` is the smallest ``doc_id`` that links reach. Equal texts have equal
+    fingerprints and are compared once. Texts without words share fingerprint 0. Rows with a null
+    ``doc_id`` are linked too but name no group unless no other row does. An empty table gives an
+    empty result.
+    """
+    prints, named = _grouped(docs, shingle_words, max_bits)
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = named.join(least, "component").select("bits", "component_id")
     return prints.join(by_print, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near copies: the one with the smallest ``doc_id``, nulls last.
+
+    Rows are told apart by id and fingerprint together, and rows that share both are copies. So texts
+    without an id, or with the id of another text, are kept like any other.
+    """
+    _, named = _grouped(docs, shingle_words, max_bits)
+    choice = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "bits")
+    kept = named.groupBy("component").agg(F.min(choice).alias("kept")).select("kept.first_id", F.col("kept.bits").alias("first_bits"))
+
+    @F.pandas_udf("bigint")
+    def bits(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), bits(F.col("text").cast("binary")).alias("bits"))
+    chosen = F.col("id").eqNullSafe(F.col("first_id")) & F.col("bits").eqNullSafe(F.col("first_bits"))
+    return rows.join(kept, chosen, "left_semi").dropDuplicates(["id", "bits"]).select("row.*")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerflow.llm import language, licences, packing, simhash, toxicity
 from ledgerflow.llm.components import connected_components
 from ledgerflow.session import new_work_dir
@@ -64,6 +65,17 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.near_duplicates(documents(spark, []).limit(0)).count() == 0
 
 
+def test_one_near_copy_is_kept_whatever_the_ids(spark, tmp_path):
+    rows = [(None, "red apples grow here"), (None, "RED apples grow here"), (None, "a boat at sea"), (None, "ten old maps"),
+            (7, "green hills far away"), (7, "the last train home"), (3, "green hills far away"), (7, "the last train home"),
+            (None, "the last train home"), (1, "ten new maps")]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), str(tmp_path))
+    assert kept.columns == ["doc_id", "text", "bits", "score", "part"]
+    assert sorted(((r.doc_id, r.text.lower()) for r in kept.collect()), key=str) == sorted([
+        (None, "red apples grow here"), (None, "a boat at sea"), (None, "ten old maps"), (3, "green hills far away"),
+        (7, "the last train home"), (1, "ten new maps")], key=str)
+
+
 def test_toxicity_learns_marked_words_and_skips_odd_texts(spark):
     rng = random.Random(2)
     plain = ["ba" + rng.choice("abcdefgh") + rng.choice("klmnop") for _ in range(60)]
