@@ -4,6 +4,9 @@ Templates and documents are winnowed: of the hashes of all word triples, the sma
 of three is kept, so any shared run of five words shares a kept hash. An inverted index of the
 templates' hashes picks a template and a place; a banded alignment around that place then tells how
 much of the template is there and where it begins and ends.
+
+Short templates have too few triples for that. They are looked up by single words: if a notice may lack
+``k`` of a template's words, it has at least one of any ``k + 1`` of them.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +44,12 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "All rights reserved": "All rights reserved.",
 }
 SHINGLE_WORDS = 3
 WINDOW = 3
-LEAST_WORDS = SHINGLE_WORDS + WINDOW - 1
+# Templates with fewer words are looked up by single words.
+SHORT_WORDS = SHINGLE_WORDS + WINDOW - 1
 # Share of a template's words that must be matched, and how far words may shift against it.
 LEAST_COVERAGE = 0.8
 BAND = 8
@@ -103,39 +109,48 @@ def align(template: list[bytes], words: list[bytes], offset: int, band: int = BA
 
 
 class NoticeIndex:
-    """Inverted index of winnowed template hashes."""
+    """Inverted index of winnowed template hashes, and of single words for short templates."""
 
-    def __init__(self, templates: Mapping[str, str]):
+    def __init__(self, templates: Mapping[str, str], least_coverage: float = LEAST_COVERAGE):
         self.names = sorted(templates)
         self.words = [_WORDS.findall(templates[n].lower().encode()) for n in self.names]
-        short = [n for n, w in zip(self.names, self.words) if len(w) < LEAST_WORDS]
-        if short:
-            raise ValueError(f"templates need at least {LEAST_WORDS} words: {short}")
+        empty = [n for n, w in zip(self.names, self.words) if not w]
+        if empty:
+            raise ValueError(f"templates without words: {empty}")
+        self.least = [ceil(least_coverage * len(w)) for w in self.words]
         self.places: dict[int, list[tuple[int, int]]] = {}
+        self.keys: dict[bytes, list[tuple[int, int]]] = {}
         for t, words in enumerate(self.words):
+            if len(words) < SHORT_WORDS:
+                # Long words are rarer, so fewer places need a closer look.
+                for place in sorted(range(len(words)), key=lambda i: -len(words[i]))[:len(words) - self.least[t] + 1]:
+                    self.keys.setdefault(words[place], []).append((t, place))
+                continue
             for place, h in zip(*(x.tolist() for x in winnow(words))):
                 self.places.setdefault(h, []).append((t, place))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
-    def scan(self, text: bytes, least_coverage: float = LEAST_COVERAGE) -> list[tuple[str, float, int, int, int]]:
+    def scan(self, text: bytes) -> list[tuple[str, float, int, int, int]]:
         """``(name, coverage, matched words, start, end)`` of each notice, in characters of the whole text."""
         raw = text.lower()
         words = _WORDS.findall(raw)
-        places, hashes = winnow(words)
-        at = np.searchsorted(self.hashes, hashes)
-        known = np.flatnonzero(self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashes) if len(hashes) else []
-        if not len(known):
-            return []
-        offsets = sorted({(t, int(places[i]) - place) for i in known for t, place in self.places[int(hashes[i])]})
+        offsets = {(t, i - place) for i, word in enumerate(words) if word in self.keys for t, place in self.keys[word]}
+        if len(self.hashes):
+            places, hashes = winnow(words)
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            offsets |= {(t, int(places[i]) - place) for i in np.flatnonzero(self.hashes[at] == hashes) for t, place in self.places[int(hashes[i])]}
         spans = None
         found, last = [], {}
-        for t, offset in offsets:
+        for t, offset in sorted(offsets):
+            near = set(words[max(0, offset - BAND):max(0, offset + len(self.words[t]) + BAND)])
+            if sum(word in near for word in self.words[t]) < self.least[t]:
+                continue
             # Hits of one notice lie within the band of the first and need one alignment.
             if t in last and offset - last[t] <= BAND // 2:
                 continue
             last[t] = offset
             result = align(self.words[t], words, offset)
-            if result and result.matched >= least_coverage * len(self.words[t]):
+            if result and result.matched >= self.least[t]:
                 spans = spans or [m.span() for m in _WORDS.finditer(raw)]
                 start, end = (len(text[:b].decode("utf-8", "replace")) for b in (spans[result.start][0], spans[result.end][1]))
                 row = (self.names[t], result.matched / len(self.words[t]), result.matched, start, end)
@@ -149,16 +164,16 @@ def find_notices(docs: DataFrame, templates: Mapping[str, str] | None = None, le
 
     ``licence`` names the template, ``coverage`` the share of its words that were matched in order,
     ``matched_words`` their number; ``start`` and ``end`` bound the notice in characters. Every place
-    is reported, also of a notice that repeats. Null and empty texts have none. Templates need at
-    least five words and are few enough to be sent to every task.
+    is reported, also of a notice that repeats. Null and empty texts have none. Templates have
+    at least one word and are few enough to be sent to every task.
     """
     chosen = dict(NOTICES if templates is None else templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(chosen)
+        index = NoticeIndex(chosen, least_coverage)
         for batch in batches:
             rows = [(doc_id, *found) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                    if text.is_valid for found in index.scan(text.as_py(), least_coverage)]
+                    if text.is_valid for found in index.scan(text.as_py())]
             columns = list(zip(*rows)) or [[]] * 6
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],

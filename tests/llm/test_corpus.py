@@ -159,4 +159,12 @@ def test_licence_notices_with_changes_and_places(spark):
     assert rows[0][1][found[0].start:found[0].end] == "Licensed under the Apache License, Version 2.0"
     assert found[0].coverage == 1 and 0.8 <= found[1].coverage < 1
     with pytest.raises(ValueError):
-        licences.NoticeIndex({"short": "All rights reserved"})
+        licences.NoticeIndex({"no words": " ... "})
+
+
+def test_notices_of_few_words():
+    text = b"(c) 2020 A. Body. All Rights Reserved. All seats by the door and at both of the tables were reserved; all rights are reserved"
+    found = licences.NoticeIndex(licences.NOTICES).scan(text)
+    assert [(name, text[start:end]) for name, _, _, start, end in found] == [
+        ("All rights reserved", b"All Rights Reserved"), ("All rights reserved", b"all rights are reserved")]
+    assert licences.NoticeIndex({"one": "Copyleft"}).scan(b"copyleft") == [("one", 1.0, 1, 0, 8)]
