@@ -46,10 +46,12 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "All rights reserved": "All rights reserved.",
 }
+# Words that tell a short notice from the like notice of another licence; it is not found without them.
+NAMING_WORDS = {"Apache-2.0": "apache 2", "MIT": "mit", "GPL": "gnu", "CC-BY-NC-4.0": "cc by nc 4"}
 SHINGLE_WORDS = 3
 WINDOW = 3
 # Templates with fewer words are looked up by single words.
-SHORT_WORDS = SHINGLE_WORDS + WINDOW - 1
+SHORT_WORDS = 16
 # Share of a template's words that must be matched, and how far words may shift against it.
 LEAST_COVERAGE = 0.8
 BAND = 8
@@ -111,12 +113,14 @@ def align(template: list[bytes], words: list[bytes], offset: int, band: int = BA
 class NoticeIndex:
     """Inverted index of winnowed template hashes, and of single words for short templates."""
 
-    def __init__(self, templates: Mapping[str, str], least_coverage: float = LEAST_COVERAGE):
+    def __init__(self, templates: Mapping[str, str], least_coverage: float = LEAST_COVERAGE,
+                 naming_words: Mapping[str, str] = NAMING_WORDS):
         self.names = sorted(templates)
         self.words = [_WORDS.findall(templates[n].lower().encode()) for n in self.names]
         empty = [n for n, w in zip(self.names, self.words) if not w]
         if empty:
             raise ValueError(f"templates without words: {empty}")
+        self.naming = [set(_WORDS.findall(naming_words.get(n, "").lower().encode())) for n in self.names]
         self.least = [ceil(least_coverage * len(w)) for w in self.words]
         self.places: dict[int, list[tuple[int, int]]] = {}
         self.keys: dict[bytes, list[tuple[int, int]]] = {}
@@ -150,7 +154,7 @@ class NoticeIndex:
                 continue
             last[t] = offset
             result = align(self.words[t], words, offset)
-            if result and result.matched >= self.least[t]:
+            if result and result.matched >= self.least[t] and self.naming[t].issubset(words[result.start:result.end + 1]):
                 spans = spans or [m.span() for m in _WORDS.finditer(raw)]
                 start, end = (len(text[:b].decode("utf-8", "replace")) for b in (spans[result.start][0], spans[result.end][1]))
                 row = (self.names[t], result.matched / len(self.words[t]), result.matched, start, end)
@@ -159,18 +163,21 @@ class NoticeIndex:
         return found
 
 
-def find_notices(docs: DataFrame, templates: Mapping[str, str] | None = None, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
+def find_notices(docs: DataFrame, templates: Mapping[str, str] | None = None, least_coverage: float = LEAST_COVERAGE,
+                 naming_words: Mapping[str, str] | None = None) -> DataFrame:
     """One row per licence notice found in ``docs(doc_id, text)``.
 
     ``licence`` names the template, ``coverage`` the share of its words that were matched in order,
     ``matched_words`` their number; ``start`` and ``end`` bound the notice in characters. Every place
     is reported, also of a notice that repeats. Null and empty texts have none. Templates have
-    at least one word and are few enough to be sent to every task.
+    at least one word and are few enough to be sent to every task. ``naming_words`` gives, by template,
+    words that a notice must have; the built-in templates bring their own.
     """
     chosen = dict(NOTICES if templates is None else templates)
+    naming = dict(naming_words or (NAMING_WORDS if templates is None else {}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(chosen, least_coverage)
+        index = NoticeIndex(chosen, least_coverage, naming)
         for batch in batches:
             rows = [(doc_id, *found) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
                     if text.is_valid for found in index.scan(text.as_py())]

@@ -168,3 +168,11 @@ def test_notices_of_few_words():
     assert [(name, text[start:end]) for name, _, _, start, end in found] == [
         ("All rights reserved", b"All Rights Reserved"), ("All rights reserved", b"all rights are reserved")]
     assert licences.NoticeIndex({"one": "Copyleft"}).scan(b"copyleft") == [("one", 1.0, 1, 0, 8)]
+
+
+@pytest.mark.parametrize("text, names", [
+    ("Released under an MIT License", ["MIT"]), ("Licensed under the MIT License", ["MIT"]), ("released under the new MIT license", ["MIT"]),
+    ("Licensed under this Apache License, Version 2.0", ["Apache-2.0"]), ("Available under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+    ("Released under the BSD License", []), ("Licensed under CC BY-SA 4.0", []), ("Licensed under the Apache License, Version 1.0", [])])
+def test_reworded_short_notices(text, names):
+    assert [found[0] for found in licences.NoticeIndex(licences.NOTICES).scan(text.encode())] == names
