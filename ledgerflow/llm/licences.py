@@ -86,8 +86,8 @@ class Alignment:
     end: int
 
 
-def align(template: list[bytes], words: list[bytes], offset: int, band: int = BAND) -> Alignment | None:
-    """Best local alignment of a template with ``words``, at most ``band`` words off ``offset``.
+def align(template: list[bytes], words: list[bytes], offset: int, begin: int, stop: int, band: int = BAND) -> Alignment | None:
+    """Best local alignment of a template with ``words[begin:stop]``, at most ``band`` words off ``offset``.
 
     A match scores 1, a changed, missing or extra word -1; a score never falls below 0, so the
     alignment begins and ends with matches. ``offset`` is the place of the template's first word.
@@ -96,7 +96,7 @@ def align(template: list[bytes], words: list[bytes], offset: int, band: int = BA
     above: dict[int, tuple[int, int, int, int]] = {}
     for i, word in enumerate(template):
         row: dict[int, tuple[int, int, int, int]] = {}
-        for j in range(max(0, i + offset - band), min(len(words), i + offset + band + 1)):
+        for j in range(max(begin, i + offset - band), min(stop, i + offset + band + 1)):
             score, matched, start, _ = above.get(j - 1, empty)
             if words[j] == word:
                 cell = (score + 1, matched + 1, start if matched else j, j)
@@ -134,6 +134,13 @@ class NoticeIndex:
                 self.places.setdefault(h, []).append((t, place))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
+    def around(self, t: int, words: list[bytes], offset: int, begin: int, stop: int) -> list[Alignment]:
+        """All places of template ``t`` near ``offset`` in ``words[begin:stop]``, in order and without overlaps."""
+        best = align(self.words[t], words, offset, begin, stop)
+        if not best or best.matched < self.least[t]:
+            return []
+        return [*self.around(t, words, offset, begin, best.start), best, *self.around(t, words, offset, best.end + 1, stop)]
+
     def scan(self, text: bytes) -> list[tuple[str, float, int, int, int]]:
         """``(name, coverage, matched words, start, end)`` of each notice, in characters of the whole text."""
         raw = text.lower()
@@ -144,7 +151,7 @@ class NoticeIndex:
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             offsets |= {(t, int(places[i]) - place) for i in np.flatnonzero(self.hashes[at] == hashes) for t, place in self.places[int(hashes[i])]}
         spans = None
-        found, last = [], {}
+        found, last, searched = [], {}, {}
         for t, offset in sorted(offsets):
             near = set(words[max(0, offset - BAND):max(0, offset + len(self.words[t]) + BAND)])
             if sum(word in near for word in self.words[t]) < self.least[t]:
@@ -153,13 +160,12 @@ class NoticeIndex:
             if t in last and offset - last[t] <= BAND // 2:
                 continue
             last[t] = offset
-            result = align(self.words[t], words, offset)
-            if result and result.matched >= self.least[t] and self.naming[t].issubset(words[result.start:result.end + 1]):
-                spans = spans or [m.span() for m in _WORDS.finditer(raw)]
-                start, end = (len(text[:b].decode("utf-8", "replace")) for b in (spans[result.start][0], spans[result.end][1]))
-                row = (self.names[t], result.matched / len(self.words[t]), result.matched, start, end)
-                if row not in found:
-                    found.append(row)
+            for result in self.around(t, words, offset, searched.get(t, 0), len(words)):
+                searched[t] = result.end + 1
+                if self.naming[t].issubset(words[result.start:result.end + 1]):
+                    spans = spans or [m.span() for m in _WORDS.finditer(raw)]
+                    start, end = (len(text[:b].decode("utf-8", "replace")) for b in (spans[result.start][0], spans[result.end][1]))
+                    found.append((self.names[t], result.matched / len(self.words[t]), result.matched, start, end))
         return found
 
 

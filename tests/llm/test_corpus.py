@@ -176,3 +176,17 @@ def test_notices_of_few_words():
     ("Released under the BSD License", []), ("Licensed under CC BY-SA 4.0", []), ("Licensed under the Apache License, Version 1.0", [])])
 def test_reworded_short_notices(text, names):
     assert [found[0] for found in licences.NoticeIndex(licences.NOTICES).scan(text.encode())] == names
+
+
+@pytest.mark.parametrize("name", ["MIT", "Apache-2.0", "CC-BY-NC-4.0", "GPL", "All rights reserved", "BSD"])
+def test_notices_that_repeat_back_to_back(name):
+    notice = licences.NOTICES[name]
+    found = licences.NoticeIndex({name: notice}).scan(" ".join([notice] * 7).encode())
+    assert [start for *_, start, _ in found] == [i * (len(notice) + 1) for i in range(7)]
+
+
+def test_reworded_notice_next_to_an_exact_one():
+    text = b"Released under an MIT License. Released under the MIT License. Released under the BSD License. Released under my MIT License."
+    found = licences.NoticeIndex({"MIT": licences.NOTICES["MIT"]}).scan(text)
+    assert [text[start:end] for *_, start, end in found] == [
+        b"Released under an MIT License", b"Released under the MIT License", b"Released under my MIT License"]
