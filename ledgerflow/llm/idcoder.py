@@ -15,9 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 1024
+BLOCK_IDS = 2048
 _GUESS_BITS = 12
-_SLOTS = 128  # remembered contexts of each order in a block
+_SLOTS = 256  # remembered contexts of each order in a block
 _MOST_SEEN = 24  # outcomes counted; above this the counts are halved, so that later ids weigh more
 _PRIOR = (0.4, 0.1, 0.2)  # counts that each outcome starts from
 _U = np.uint64

@@ -49,6 +49,11 @@ def test_coded_ids_come_back(ids):
     assert idcoder.decode_ids(coded).tolist() == ids
 
 
+def test_repeats_are_learned_once_in_two_thousand_ids():
+    coded = idcoder.encode_ids(np.tile(np.random.default_rng(1).integers(0, 50_000, 150), 40))
+    assert sum(map(len, coded.blocks)) < 3_000
+
+
 def test_a_damaged_block_is_found():
     coded = idcoder.encode_ids(np.arange(10_000) % 321)
     coded.blocks[2] = bytes([coded.blocks[2][0] ^ 255]) + coded.blocks[2][1:]
