@@ -18,6 +18,8 @@ UNDETERMINED = "und"
 # Bounds of the fitted classifier: documents sampled per language, and bytes of each dictionary.
 DOCUMENTS_PER_LANGUAGE = 150
 DICTIONARY_BYTES = 96 * 1024
+# Share of a dictionary that one document may fill, so that no long text makes up a language.
+DOCUMENT_SHARE = 1 / 8
 # A text is rejected when its second-best size is less than this share above the best.
 NARROW_MARGIN = 0.005
 # Margin at which the score is one half.
@@ -31,11 +33,12 @@ def spelled(text: str | None) -> bytes:
 
 
 def fit(docs: DataFrame, learn_from: Column, documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
-        dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
+        dictionary_bytes: int = DICTIONARY_BYTES, document_share: float = DOCUMENT_SHARE) -> dict[str, bytes]:
     """Dictionary content per value of ``lang``, from documents where ``learn_from`` holds.
 
     Takes the documents of each language with the smallest hashes of ``doc_id``, so every run picks
-    the same ones. Rows with a null ``lang`` or text teach nothing; a language without words in its
+    the same ones. Of each, the distinct words are taken up to ``document_share`` of
+    ``dictionary_bytes``. Rows with a null ``lang`` or text teach nothing; a language without words in its
     sample is not learned.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -43,7 +46,7 @@ def fit(docs: DataFrame, learn_from: Column, documents_per_language: int = DOCUM
     picked = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents_per_language).drop("n")
     # At most documents_per_language ids a language, so they fit in every task.
     sample = docs.select("doc_id", "lang", "text").join(F.broadcast(picked.distinct()), ["doc_id", "lang"])
-    words = F.udf(lambda t: spelled(t)[:dictionary_bytes // 8], "binary")
+    words = F.udf(lambda t: spelled(t)[:int(dictionary_bytes * document_share)], "binary")
     content: dict[str, bytes] = {}
     for row in sorted(sample.select("doc_id", "lang", words("text").alias("words")).collect(), key=lambda r: (r["lang"], r["doc_id"], r["words"])):
         held = content.get(row["lang"], b"")

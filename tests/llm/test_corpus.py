@@ -128,6 +128,13 @@ def test_language_by_smallest_dictionary(spark):
     assert found[502].lang_pred == "aa"
 
 
+def test_share_of_a_dictionary_for_one_document(spark):
+    text = " ".join("word" + chr(97 + i % 26) + chr(97 + i // 26) for i in range(300))
+    docs = spark.createDataFrame([(1, text, "aa")], "doc_id bigint, text string, lang string")
+    assert len(language.fit(docs, F.lit(True), dictionary_bytes=4000)["aa"]) == 1 + 500
+    assert language.fit(docs, F.lit(True), dictionary_bytes=4000, document_share=1)["aa"] == b" " + text.encode()
+
+
 @pytest.mark.parametrize("open_windows", [1, 8])
 def test_packing_places_every_id_once(spark, open_windows):
     rng = random.Random(6)
