@@ -2,7 +2,8 @@
 
 A word is one array of part boundaries and, beside it, the merge rank of every two neighbouring
 parts. The smallest rank is found by a scan, its boundary is deleted and the two ranks next to it are
-looked up again, until no neighbours can merge. Words are short, so the scan beats any queue.
+looked up again, until no neighbours can merge. Words are short, so the scan beats any queue; the rare
+run of hundreds of letters without a break keeps its parts linked and its ranks in a heap instead.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.wordsplit import WordEncoder
 
 NO_MERGE = 1 << 62
+# Bytes up to which a word is merged by scanning its ranks, whose time grows with the square of the length.
+SHORT_WORD = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,6 +64,8 @@ class BytePairCodec:
         """Ids of one word: merge the neighbours of lowest rank, the first of equals, until none is left."""
         if word in self.ids and len(word) == 1:
             return [self.ids[word]]
+        if len(word) > SHORT_WORD:
+            return self._encode_long_word(word)
         ranks, bounds = self.ranks, list(range(len(word) + 1))
         beside = [ranks.get((word[i:i + 1], word[i + 1:i + 2]), NO_MERGE) for i in range(len(word) - 1)]
         while beside:
@@ -74,6 +80,29 @@ class BytePairCodec:
                 beside[at - 1] = ranks.get((word[bounds[at - 1]:bounds[at]], word[bounds[at]:bounds[at + 1]]), NO_MERGE)
         return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])]
 
+    def _encode_long_word(self, word: bytes) -> list[int]:
+        """The same merges with a heap of ranks; entries whose parts have changed since are passed over."""
+        n, ranks = len(word), self.ranks
+        end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that begins at each byte
+        heap = [(rank, i, i + 1, i + 2) for i in range(n - 1) if (rank := ranks.get((word[i:i + 1], word[i + 1:i + 2]))) is not None]
+        heapify(heap)
+        while heap:
+            _, left, right, stop = heappop(heap)
+            if end[left] != right or end[right] != stop:
+                continue
+            end[left], end[right] = stop, -1
+            if stop < n:
+                before[stop] = left
+            for a in (before[left], left):
+                b = end[a] if a >= 0 else n
+                if b < n and (rank := ranks.get((word[a:b], word[b:end[b]]))) is not None:
+                    heappush(heap, (rank, a, b, end[b]))
+        ids, at = [], 0
+        while at < n:
+            ids.append(self.ids[word[at:end[at]]])
+            at = end[at]
+        return ids
+
     def _with_special(self, text: str) -> np.ndarray:
         """A text that holds special strings: each becomes its own id, the earliest and longest first."""
         parts = []

@@ -2,7 +2,8 @@
 
 A byte-pair tokenizer first splits a text into words by a fixed pattern and then encodes each word
 on its own. Both steps repeat the same words over and over, so this module splits a whole batch
-with array operations, gives equal words equal 64-bit keys, and encodes each distinct word once.
+with array operations, gives equal words equal 64-bit keys, and encodes each distinct word once. A
+key only finds a remembered word; every letter is then compared, so no two words are ever mixed up.
 
 The patterns covered are the two in public use:
 
@@ -12,7 +13,7 @@ The patterns covered are the two in public use:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -29,8 +30,10 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Distinct words remembered by one Python worker before it starts afresh (about 300 MB).
 MAX_REMEMBERED_WORDS = 2_000_000
-# Characters handled at once; a longer text is handled alone.
+# Characters handled at once; a longer text is cut between words.
 BATCH_CHARS = 1 << 20
+# A place where every pattern above ends a word, whatever stands around it.
+_WORD_END = regex.compile(r"\p{L}(?=\P{L})|\S(?=\s)")
 
 
 @lru_cache(1)
@@ -53,13 +56,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def split_words(codes: np.ndarray, doc_starts: np.ndarray, spaced: bool) -> tuple[np.ndarray, np.ndarray]:
+def split_words(codes: np.ndarray, doc_starts: np.ndarray, spaced: bool, classes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each word in concatenated texts, given as code points.
 
     ``doc_starts`` holds the first position of each text that is not empty; no word crosses it.
+    ``classes`` replaces :func:`character_classes` for a library that knows other Unicode versions.
     """
     n = len(codes)
-    kind = character_classes()[codes]
+    kind = (character_classes() if classes is None else classes)[codes]
     first = np.zeros(n + 1, bool)
     first[doc_starts] = True
     first[n] = True
@@ -112,6 +116,15 @@ def _split_contractions(codes, kind, before, first, blank_before, marks, start)
         start[letters] = True
 
 
+def pieces(text: str, size: int) -> Iterator[str]:
+    """A text in parts of about ``size`` characters, cut only between words."""
+    at = 0
+    while len(text) - at > size and (cut := _WORD_END.search(text, at + size - 1)):
+        yield text[at:cut.end()]
+        at = cut.end()
+    yield text[at:]
+
+
 class WordEncoder:
     """Token ids of texts, each distinct word encoded once.
 
@@ -122,43 +135,47 @@ class WordEncoder:
 
     def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]],
                  whole: Callable[[str], Sequence[int]], special: Sequence[str], spaced: bool,
-                 normalise: Callable[[str], str] | None = None):
+                 normalise: Callable[[str], str] | None = None, classes: np.ndarray | None = None):
         self.encode_words, self.whole, self.special = encode_words, whole, tuple(special)
-        self.spaced, self.normalise = spaced, normalise
+        self.spaced, self.normalise, self.classes = spaced, normalise, classes
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.flat, self.used = np.empty(1 << 16, np.uint32), 0
-        self.offset, self.size = np.empty(1 << 14, np.int64), np.empty(1 << 14, np.int64)
+        self.clashing: dict[str, int] = {}  # words whose key belongs to another word
+        self.count = self.used = self.spelled = 0
+        self.flat, self.letters = np.empty(1 << 16, np.uint32), np.empty(1 << 16, np.uint32)
+        # Per word: where its ids and its letters begin, and how many of each it has.
+        self.offset, self.size, self.letter_at, self.length = (np.empty(1 << 14, np.int64) for _ in range(4))
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """One uint32 array of ids per text; null and empty texts give no ids."""
-        out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
+        out: list[list[np.ndarray]] = [[] for _ in texts]
         batch, chars = [], 0
         for i, text in enumerate(texts):
             if not text:
                 continue
             if any(s in text for s in self.special):
-                out[i] = np.asarray(self.whole(text), np.uint32)
+                out[i].append(np.asarray(self.whole(text), np.uint32))
                 continue
             if self.normalise:
                 text = self.normalise(text)
-            if text:
-                batch.append((i, text))
-                chars += len(text)
-            if chars >= BATCH_CHARS:
-                self._encode_batch(batch, out)
-                batch, chars = [], 0
+            for piece in pieces(text, BATCH_CHARS):
+                if piece:
+                    batch.append((i, piece))
+                    chars += len(piece)
+                if chars >= BATCH_CHARS:
+                    self._encode_batch(batch, out)
+                    batch, chars = [], 0
         if batch:
             self._encode_batch(batch, out)
-        return out
+        return [np.concatenate(ids) if len(ids) > 1 else ids[0] if ids else np.empty(0, np.uint32) for ids in out]
 
-    def _encode_batch(self, batch: list[tuple[int, str]], out: list[np.ndarray]) -> None:
+    def _encode_batch(self, batch: list[tuple[int, str]], out: list[list[np.ndarray]]) -> None:
         text = "".join(t for _, t in batch)
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         begins = np.cumsum([0, *(len(t) for _, t in batch)])
-        starts, ends = split_words(codes, begins[:-1], self.spaced)
+        starts, ends = split_words(codes, begins[:-1], self.spaced, self.classes)
         if not len(starts):
             return
         word = self._lookup(text, codes, starts, ends)
@@ -169,7 +186,7 @@ class WordEncoder:
         ids = self.flat[at]
         cuts = np.append(0, total)[np.searchsorted(starts, begins)]
         for (i, _), a, b in zip(batch, cuts[:-1], cuts[1:]):
-            out[i] = ids[a:b]
+            out[i].append(ids[a:b])
 
     def _lookup(self, text: str, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Index of each word in the remembered ids; words not seen before are encoded."""
@@ -185,7 +202,7 @@ class WordEncoder:
         np.cumsum(value, out=sums[1:])
         keys = (sums[ends] - sums[starts]) * down[starts]
         groups, distinct = pd.factorize(keys)
-        if len(self.known) + len(distinct) > MAX_REMEMBERED_WORDS:
+        if self.count + len(distinct) > MAX_REMEMBERED_WORDS:
             self._forget()
         known = self.known
         found = np.fromiter(map(known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
@@ -194,26 +211,47 @@ class WordEncoder:
             where = np.empty(len(distinct), np.int64)
             where[groups[::-1]] = np.arange(len(groups))[::-1]
             a, b = starts[where[new]].tolist(), ends[where[new]].tolist()
-            encoded = self.encode_words([text[i:j] for i, j in zip(a, b)])
-            found[new] = self._remember(distinct[new].tolist(), encoded)
-        return found[groups]
-
-    def _remember(self, keys: list[int], encoded: Sequence[Sequence[int]]) -> np.ndarray:
-        first, count = len(self.known), len(keys)
+            found[new] = self._remember([text[i:j] for i, j in zip(a, b)])
+            known.update(zip(distinct[new].tolist(), found[new].tolist()))
+        word = found[groups]
+        for at in self._misread(word, codes, starts, ends).tolist():
+            spelled = text[starts[at]:ends[at]]
+            if spelled not in self.clashing:
+                self.clashing[spelled] = int(self._remember([spelled])[0])
+            word[at] = self.clashing[spelled]
+        return word
+
+    def _misread(self, word: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places where the remembered word is spelled unlike the text."""
+        length = ends - starts
+        total = np.cumsum(length)
+        at = np.arange(total[-1])
+        read = codes if self.spaced else codes[at + np.repeat(starts - (total - length), length)]
+        at += np.repeat(self.letter_at[word] - (total - length), length)
+        differs = self.length[word] != length
+        differs[np.searchsorted(total, np.flatnonzero(self.letters.take(at, mode="clip") != read), "right")] = True
+        return np.flatnonzero(differs)
+
+    def _remember(self, words: list[str]) -> np.ndarray:
+        """Encode words and keep their ids and letters; returns their indexes."""
+        encoded, first, count = self.encode_words(words), self.count, len(words)
         sizes = np.fromiter(map(len, encoded), np.int64, count)
+        lengths = np.fromiter(map(len, words), np.int64, count)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-        while self.used + len(ids) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        while first + count > len(self.size):
-            self.size = np.concatenate([self.size, np.empty_like(self.size)])
-            self.offset = np.concatenate([self.offset, np.empty_like(self.offset)])
-        self.flat[self.used:self.used + len(ids)] = ids
-        self.size[first:first + count] = sizes
-        self.offset[first:first + count] = self.used + np.cumsum(sizes) - sizes
-        self.used += len(ids)
-        places = range(first, first + count)
-        self.known.update(zip(keys, places))
-        return np.asarray(places)
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        for name, held, add in (("flat", self.used, ids), ("letters", self.spelled, letters), ("size", first, sizes), ("length", first, lengths),
+                                ("offset", first, self.used + np.cumsum(sizes) - sizes), ("letter_at", first, self.spelled + np.cumsum(lengths) - lengths)):
+            setattr(self, name, _extended(getattr(self, name), held, add))
+        self.used, self.spelled, self.count = self.used + len(ids), self.spelled + len(letters), first + count
+        return np.arange(first, first + count)
+
+
+def _extended(store: np.ndarray, held: int, add: np.ndarray) -> np.ndarray:
+    """``add`` written behind the first ``held`` items of ``store``, which doubles when it is full."""
+    while held + len(add) > len(store):
+        store = np.concatenate([store, np.empty_like(store)])
+    store[held:held + len(add)] = add
+    return store
 
 
 @lru_cache(2)
@@ -227,7 +265,7 @@ def library_encoder(path: str) -> WordEncoder:
     import unicodedata
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the worker is one of many on its machine
-    from tokenizers import Tokenizer
+    from tokenizers import Regex, Tokenizer, normalizers
 
     with open(path, encoding="utf-8") as f:
         described = json.load(f)
@@ -247,5 +285,12 @@ def library_encoder(path: str) -> WordEncoder:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return text.lower()
 
-    plain = described["normalizer"] is None
-    return WordEncoder(many, whole, special, spaced=plain, normalise=None if plain else lowered)
+    if described["normalizer"] is None:
+        return WordEncoder(many, whole, special, spaced=True)
+    # A pattern written in the file is matched by an engine with a Unicode version of its own.
+    classes = np.zeros(0x110000, np.uint8)
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    for kind, others in ((LETTER, r"\P{L}+"), (NUMBER, r"\P{N}+"), (SPACE, r"\S+")):
+        found = normalizers.Replace(Regex(others), "").normalize_str(every)
+        classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
+    return WordEncoder(many, whole, special, spaced=False, normalise=lowered, classes=classes)

@@ -32,6 +32,37 @@ def test_word_splitting_equals_the_library(path):
     assert [ids.tolist() for ids in wordsplit.library_encoder(path).encode(texts)] == want
 
 
+def alike_words(n):
+    """Two different words of 2 ** n letters whose sums under any polynomial key modulo 2 ** 64 agree."""
+    a, b = "a", "b"
+    for _ in range(n):
+        a, b = a + b, b + a
+    return a, b
+
+
+@pytest.mark.parametrize("path", [BYTE_FILE, WORD_FILE])
+def test_words_with_equal_keys_keep_their_own_ids(path):
+    a, b = alike_words(11)
+    texts = [a, b, f"{b} {a} {b}"]
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert want[0] != want[1] and [ids.tolist() for ids in wordsplit.library_encoder(path).encode(texts)] == want
+
+
+@pytest.mark.parametrize("path", [BYTE_FILE, WORD_FILE])
+def test_long_texts_are_cut_between_words(path, monkeypatch):
+    monkeypatch.setattr(wordsplit, "BATCH_CHARS", 50)
+    text = " ".join(random_texts(500)) + "x" * 300 + "it's" * 100 + "。中" * 200 + " " * 200
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert wordsplit.library_encoder(path).encode(["a", text, "b"])[1].tolist() == want
+
+
+def test_long_unbroken_words_take_the_same_merges():
+    rng, of = random.Random(8), bpe.codec(BYTE_FILE)
+    for letters in ("a", "ab", "etaoinsh"):
+        word = "".join(rng.choice(letters) for _ in range(20_000))
+        assert of.encode_word(word.encode()) == Tokenizer.from_file(BYTE_FILE).encode(word, add_special_tokens=False).ids
+
+
 def test_byte_pair_codec_equals_the_library(spark):
     texts, tokenizer = ODD_TEXTS + random_texts(500), Tokenizer.from_file(BYTE_FILE)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
