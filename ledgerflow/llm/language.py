@@ -1,57 +1,53 @@
 """Language identification by compression.
 
 Text compresses best with a dictionary of its own language. Each language gets a Zstandard dictionary
-of raw content from a bounded sample of labelled documents; a text takes the language whose
-dictionary makes it smallest, and is rejected where the runner-up comes too close.
+of raw content, made of whole labelled documents up to a bounded size; a whole text takes the language
+whose dictionary makes it smallest, and is rejected where the runner-up comes too close.
 """
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 # Bounds of the fitted classifier: documents sampled per language, and bytes of each dictionary.
-DOCUMENTS_PER_LANGUAGE = 150
-DICTIONARY_BYTES = 96 * 1024
+DOCUMENTS_PER_LANGUAGE = 1_000
+DICTIONARY_BYTES = 200 * 1024
 # Share of a dictionary that one document may fill, so that no long text makes up a language.
 DOCUMENT_SHARE = 1 / 8
 # A text is rejected when its second-best size is less than this share above the best.
 NARROW_MARGIN = 0.005
 # Margin at which the score is one half.
 _HALF_SCORE_MARGIN = 0.02
-_WORDS = re.compile(r"[^\W\d_]+")
-
-
-def spelled(text: str | None) -> bytes:
-    """The distinct words of a text in order: repeated lines, digits and signs say nothing of language."""
-    return " ".join(dict.fromkeys(_WORDS.findall((text or "").lower()))).encode("utf-8", "replace")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def fit(docs: DataFrame, learn_from: Column, documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
         dictionary_bytes: int = DICTIONARY_BYTES, document_share: float = DOCUMENT_SHARE) -> dict[str, bytes]:
     """Dictionary content per value of ``lang``, from documents where ``learn_from`` holds.
 
-    Takes the documents of each language with the smallest hashes of ``doc_id``, so every run picks
-    the same ones. Of each, the distinct words are taken up to ``document_share`` of
-    ``dictionary_bytes``. Rows with a null ``lang`` or text teach nothing; a language without words in its
-    sample is not learned.
+    Considers the ``documents_per_language`` documents of each language with the smallest hashes of
+    ``doc_id``, so every run picks the same ones, and takes them whole and each text once until
+    ``dictionary_bytes`` are full. Documents above ``document_share`` of that size come after all others.
+    Rows with a null ``lang``, without a letter or above ``dictionary_bytes`` teach nothing; a language
+    without other rows is not learned.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = docs.filter(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
-    picked = usable.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents_per_language).drop("n")
+    size = F.octet_length("text")
+    usable = docs.filter(learn_from & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (size < dictionary_bytes))
+    order = Window.partitionBy("lang").orderBy(size > dictionary_bytes * document_share, F.xxhash64("doc_id"), "doc_id")
+    picked = usable.select("doc_id", "lang", F.row_number().over(order).alias("place")).filter(F.col("place") <= documents_per_language)
     # At most documents_per_language ids a language, so they fit in every task.
-    sample = docs.select("doc_id", "lang", "text").join(F.broadcast(picked.distinct()), ["doc_id", "lang"])
-    words = F.udf(lambda t: spelled(t)[:int(dictionary_bytes * document_share)], "binary")
+    picked = picked.groupBy("doc_id", "lang").agg(F.min("place").alias("place"))
+    texts = usable.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"]).groupBy("lang", "text").agg(F.min("place").alias("place"))
+    filled = F.sum(size + 1).over(Window.partitionBy("lang").orderBy("place", "text").rowsBetween(Window.unboundedPreceding, 0))
+    rows = texts.withColumn("filled", filled).filter(F.col("filled") <= dictionary_bytes).select("lang", "place", "text").collect()
     content: dict[str, bytes] = {}
-    for row in sorted(sample.select("doc_id", "lang", words("text").alias("words")).collect(), key=lambda r: (r["lang"], r["doc_id"], r["words"])):
-        held = content.get(row["lang"], b"")
-        if row["words"] and len(held) < dictionary_bytes:
-            content[row["lang"]] = held + b" " + bytes(row["words"])
+    for row in sorted(rows):
+        content[row["lang"]] = content.get(row["lang"], b"") + row["text"].lower().encode() + b"\n"
     return content
 
 
@@ -62,7 +58,7 @@ class LanguageSizes:
         self.languages, self.compressors = sorted(content), []
         for name in self.languages:
             raw = zstandard.ZstdCompressionDict(content[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            # Short matches and a thorough search: the words are short and so are most texts.
+            # Short matches and a thorough search, as most texts are short.
             settings = zstandard.ZstdCompressionParameters.from_level(
                 5, min_match=4, source_size=4096, dict_size=len(content[name]), write_content_size=False)
             raw.precompute_compress(compression_params=settings)
@@ -70,10 +66,10 @@ class LanguageSizes:
 
     def best(self, text: str | None) -> tuple[str, float]:
         """Language of the smallest size (ties: first by name) and the runner-up's relative excess."""
-        words = spelled(text)
-        if not words or not self.languages:
+        if not text or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
-        sizes = sorted((len(c.compress(words)), name) for c, name in zip(self.compressors, self.languages))
+        whole = text.lower().encode()
+        sizes = sorted((len(c.compress(whole)), name) for c, name in zip(self.compressors, self.languages))
         return sizes[0][1], (sizes[1][0] - sizes[0][0]) / sizes[1][0] if len(sizes) > 1 else 1.0
 
 

@@ -128,11 +128,20 @@ def test_language_by_smallest_dictionary(spark):
     assert found[502].lang_pred == "aa"
 
 
-def test_share_of_a_dictionary_for_one_document(spark):
-    text = " ".join("word" + chr(97 + i % 26) + chr(97 + i // 26) for i in range(300))
-    docs = spark.createDataFrame([(1, text, "aa")], "doc_id bigint, text string, lang string")
-    assert len(language.fit(docs, F.lit(True), dictionary_bytes=4000)["aa"]) == 1 + 500
-    assert language.fit(docs, F.lit(True), dictionary_bytes=4000, document_share=1)["aa"] == b" " + text.encode()
+def test_dictionaries_hold_whole_texts_once_and_short_ones_first(spark):
+    long, short = "lang " * 300, ["eins zwei", "drei vier"]
+    rows = [(1, long, "aa"), (2, short[0], "aa"), (3, short[0], "aa"), (4, short[1], "aa"), (5, "x" * 3_000, "bb"), (6, "1 ½", "cc")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    content = language.fit(docs, F.lit(True), dictionary_bytes=2_000)
+    assert sorted(content) == ["aa"] and content["aa"].endswith(long.encode() + b"\n")
+    assert sorted(content["aa"][:-len(long) - 1].decode().split("\n")) == ["", *sorted(short)]
+
+
+def test_numbers_and_signs_alone_have_no_language(spark):
+    learned = {"aa": b"kalo mitu " * 50, "bb": b"zwa gru " * 50}
+    texts = spark.createDataFrame([("½ ² ①",), ("12 _ !",), ("",), ("½ kalo mitu kalo",), ("kalo mitu " * 100_000,)], "text string")
+    found = texts.select(language.language(spark, learned, F.col("text")).alias("p")).select("p.*").collect()
+    assert [r.lang_pred for r in found] == ["und"] * 3 + ["aa"] * 2
 
 
 @pytest.mark.parametrize("open_windows", [1, 8])
