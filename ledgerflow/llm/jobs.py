@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, language, licences, neighbours, packing, simhash, tokenfiles, topk, toxicity, warc
+from ledgerflow.llm import (bpe, filteraudit, language, licences, neighbours, packing, simhash, tokenfiles, topk, toxicity, treebpe, warc,
+                            whitening)
 from ledgerflow.llm.vectors import usable
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_table
@@ -89,3 +90,21 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice found in the documents, with coverage and place."""
     return licences.find_notices(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every usable embedding, components as floor(256 x)."""
+    vectors = read_table(spark, tables_dir, "embeddings").filter(usable(F.col("embedding")))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("bigint")).alias("vector"))
+    return whitening.whiten(whole, whitening.fit(whole))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order that they could run in."""
+    masks = filteraudit.failure_masks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return filteraudit.filter_interactions(masks)
+
+
+def ranked_byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document by a rank file, and the bytes decoded from them, as digests."""
+    return treebpe.ranked_round_trip(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
