@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.operators.changes import merge_snapshot
 from ledgerflow.plans import erp
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.landing import compare_schemas, drop_columns, evolve, stage_snapshot
 from ledgerflow.sources.schemas import REQUIRED_COLUMNS, newly_null
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.snapshot_load import Snapshot, load_snapshots
+from ledgerflow.sources.tables import Tables, record_table
 from ledgerflow.sources.versions import read_latest, write_new_version
 
 # Time the ERP snapshot load is taken to run.
@@ -104,3 +106,38 @@ def erp_move_mirror_load(spark: SparkSession, tables_dir: str, state_dir: str |
         spark.createDataFrame(report, "table string, status string, error string") \
              .write.mode("append").parquet(f"{state}/load_report")
     return spark.read.parquet(path).select(*erp.MOVE_COLUMNS, "deleted_at")
+
+
+# Exports that land as tables of their own; all others land together in ``erp_records``.
+SNAPSHOT_TABLES = ("erp_stock_moves", "erp_products", "erp_boms", "erp_bom_lines", "erp_supplier_prices", "erp_locations", "erp_sale_orders")
+# The two daily loads: the first holds what was written before its day, the second what is live on its own.
+FIRST_LOAD_AT, SECOND_LOAD_AT = "2026-07-01 00:00:00", LOAD_NOW
+
+
+def erp_exports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every exported ERP table by name."""
+    t = Tables(spark, tables_dir)
+    folded = [f.name for f in t.erp_records.schema.fields if isinstance(f.dataType, T.StructType)]
+    return {name: getattr(t, name) for name in SNAPSHOT_TABLES} | {name: record_table(spark, tables_dir, "erp_records", name) for name in folded}
+
+
+def erp_snapshot_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Whole daily ERP load, two days running; reports what the second did to each table's mirror.
+
+    The first snapshot holds the rows written before 2026-07-01, deleted ones included, and fills empty
+    mirrors. The second holds the rows that are live now, so keys deleted since get a deletion time.
+    """
+    state, exports = state_dir or new_work_dir(spark, "erp-load"), erp_exports(spark, tables_dir)
+
+    def snapshots(keep) -> dict[str, Snapshot]:
+        return {name: Snapshot(keep(rows), rows.columns[0], REQUIRED_COLUMNS.get(name, ())) for name, rows in exports.items()}
+
+    def written_before(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("write_date") < F.lit(FIRST_LOAD_AT).cast("timestamp")) if "write_date" in rows.columns else rows
+
+    def live_now(rows: DataFrame) -> DataFrame:
+        return erp.live(rows) if "_dlt_deleted_at" in rows.columns else rows
+
+    load_snapshots(spark, snapshots(written_before), state, FIRST_LOAD_AT)
+    report = load_snapshots(spark, snapshots(live_now), state, SECOND_LOAD_AT)
+    return report.select("table_name", "staged_rows", "inserted", "updated", "tombstoned", "mirror_rows")

@@ -17,7 +17,7 @@ def _ts(value: str | dt.datetime) -> Column:
 
 
 def merge_snapshot(target: DataFrame | None, snapshot: DataFrame, keys: Sequence[str], values: Sequence[str],
-                   now: str | dt.datetime, tombstone: str | None = None) -> DataFrame:
+                   now: str | dt.datetime, tombstone: str | None = None, outcome: str | None = None) -> DataFrame:
     """Merge a full snapshot into a mirror with tombstones.
 
     Present keys take the snapshot's values and are revived (``deleted_at`` NULL); new keys get
@@ -25,13 +25,15 @@ def merge_snapshot(target: DataFrame | None, snapshot: DataFrame, keys: Sequence
     already tombstoned and absent keep their tombstone. The side is chosen by presence flags, so
     a real NULL in the snapshot replaces an old value. Merging the same snapshot twice is a no-op.
     When ``tombstone`` names a snapshot column, present keys take their ``deleted_at`` from it
-    (a source row deleted at the origin) instead of being revived.
+    (a source row deleted at the origin) instead of being revived. ``outcome`` names a further column that
+    tells what the merge did to each key: ``inserted``, ``updated``, ``tombstoned`` or ``kept`` (deleted before).
     """
     now_c = _ts(now)
     present_deleted = F.col(tombstone) if tombstone else F.lit(None).cast("timestamp")
     s = snapshot.select(*keys, *values, present_deleted.alias("__s_deleted")).withColumn("__in_s", F.lit(True))
     if target is None:
-        return s.select(*keys, *values, now_c.alias("first_loaded_at"), F.col("__s_deleted").alias("deleted_at"))
+        done = [F.lit("inserted").alias(outcome)] if outcome else []
+        return s.select(*keys, *values, now_c.alias("first_loaded_at"), F.col("__s_deleted").alias("deleted_at"), *done)
     t = target.select(*keys, *[F.col(v).alias(f"__t_{v}") for v in values], "first_loaded_at", "deleted_at") \
               .withColumn("__in_t", F.lit(True))
     j = t.join(s, list(keys), "full_outer")
@@ -40,7 +42,9 @@ def merge_snapshot(target: DataFrame | None, snapshot: DataFrame, keys: Sequence
     first = F.coalesce(F.col("first_loaded_at"), now_c).alias("first_loaded_at")
     deleted = (F.when(in_s, F.col("__s_deleted"))
                 .otherwise(F.coalesce(F.col("deleted_at"), now_c)).alias("deleted_at"))
-    return j.select(*keys, *vals, first, deleted)
+    done = [F.when(in_s & F.col("__in_t"), "updated").when(in_s, "inserted").when(F.col("deleted_at").isNull(), "tombstoned")
+            .otherwise("kept").alias(outcome)] if outcome else []
+    return j.select(*keys, *vals, first, deleted, *done)
 
 
 def upsert(target: DataFrame | None, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -88,26 +92,3 @@ def distinct_with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Collapse exact duplicate rows (NULL equals NULL) and key each by a SHA-256 of all columns."""
     cols = df.columns
     return df.distinct().withColumn(name, row_hash(*cols))
-
-
-def promote_snapshot(current: DataFrame | None, staged: DataFrame, keys: Sequence[str] | None,
-                     now: str | dt.datetime, order_col: str | None = "write_date",
-                     tombstone: str | None = "_dlt_deleted_at") -> DataFrame:
-    """Promote one staged full snapshot into a mirror.
-
-    Tables without a key are keyed by a SHA-256 of their columns (``_row_key``): exact duplicates
-    collapse and an edited row becomes a delete of the old key plus an insert of the new one.
-    Keyed tables are deduplicated to the latest ``order_col`` per key before the merge. The merge
-    updates and revives present keys, inserts new ones and tombstones absent live keys.
-    """
-    values = [c for c in staged.columns if c != tombstone]
-    if not keys:
-        staged = distinct_with_row_key(staged.select(*values), "_row_key")
-        keys = ["_row_key"]
-        tomb = None
-    else:
-        order = [F.col(order_col).desc_nulls_last()] if order_col and order_col in staged.columns else []
-        staged = first_per_key(staged, list(keys), order + [F.col(c).asc_nulls_last() for c in values if c not in keys])
-        tomb = tombstone if tombstone in staged.columns else None
-    vals = [c for c in staged.columns if c not in keys and c != tombstone]
-    return merge_snapshot(current, staged, list(keys), vals, now, tombstone=tomb)

@@ -93,13 +93,8 @@ def test_warehouse_build_passes_grain_checks(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "finance" / "seat_history")).count() == report[-1].rows
 
 
-def test_ingest_tables_and_conform(spark, small_dir, tmp_path):
+def test_conform(spark):
     from ledgerflow.plans.erp import conform
-    from ledgerflow.sources.landing import ingest_tables
-    report = {r.table_name: r for r in ingest_tables(spark, small_dir, str(tmp_path / "staging"),
-                                                     exclude=["documents"]).collect()}
-    assert report["documents"].status == "excluded" and report["erp_boms"].status == "staged"
-    assert report["erp_boms"].rows == spark.read.parquet(small_dir + "/erp_boms.parquet").count()
     # made-up ERP rows in the raw column layout
     raw = spark.createDataFrame(
         [(1, '{"en_US": "Box", "en_GB": "Box UK"}', '{"1": "2.5"}', True, 8, None),

@@ -92,21 +92,13 @@ def test_first_sighting_keeps_idless_rows(spark):
     assert got == {("t1", 1), ("", 5), (None, 6), (None, 7)}
 
 
-def test_promote_keyless_snapshot_edit_is_delete_plus_insert(spark):
-    from ledgerflow.operators.changes import promote_snapshot
-    first = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "name string, n int")
-    m1 = promote_snapshot(None, first, None, "2026-01-01 00:00:00")
-    assert m1.count() == 2
-    second = spark.createDataFrame([("a", 1), ("b", 3)], "name string, n int")
-    m2 = promote_snapshot(m1, second, None, "2026-02-01 00:00:00")
-    rows = {(r.name, r.n): r.deleted_at for r in m2.collect()}
-    assert rows == {("a", 1): None, ("b", 2): dt.datetime(2026, 2, 1), ("b", 3): None}
-
-
-def test_promote_keyed_snapshot_takes_latest_version(spark):
-    from ledgerflow.operators.changes import promote_snapshot
+def test_snapshot_rows_deleted_at_the_source_keep_their_time(spark):
+    from ledgerflow.operators.changes import merge_snapshot
+    from ledgerflow.operators.relational import latest_by
     staged = spark.createDataFrame([(1, "old", dt.datetime(2026, 1, 1), None), (1, "new", dt.datetime(2026, 1, 2), None),
                                     (2, "x", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3))],
                                    "id int, v string, write_date timestamp, _dlt_deleted_at timestamp")
-    m = {r.id: (r.v, r.deleted_at) for r in promote_snapshot(None, staged, ["id"], "2026-02-01 00:00:00").collect()}
+    latest = latest_by(staged, ["id"], [F.col("write_date")])
+    merged = merge_snapshot(None, latest, ["id"], ["v"], "2026-02-01 00:00:00", tombstone="_dlt_deleted_at")
+    m = {r.id: (r.v, r.deleted_at) for r in merged.collect()}
     assert m == {1: ("new", None), 2: ("x", dt.datetime(2026, 1, 3))}
