@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import latest_snapshot
-from ledgerflow.plans import bom, erp
+from ledgerflow.plans import bom, erp, orders
 from ledgerflow.session import new_work_dir, shared_dir
 from ledgerflow.sources.snapshots import write_snapshot
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.tables import Tables, record_table
 
 # Reporting date of the weekly cost snapshot.
 COST_AS_OF = "2026-12-31"
@@ -90,12 +90,14 @@ def nearest_supplier_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product dimension of variants in use, with type labels, BOM role and suppliers."""
+    """Product dimension of variants in use, with units, owners, type labels, BOM role and suppliers."""
     from ledgerflow.plans.products import product_dimension as build
 
     t = Tables(spark, tables_dir)
+    exports = [record_table(spark, tables_dir, "erp_records", name) for name in ("erp_purchase_order_lines", "erp_quants", "erp_template_owners")]
+    people = orders.users(*[erp.live(record_table(spark, tables_dir, "erp_records", name)) for name in ("erp_users", "erp_partners")])
     return build(erp.products_clean(t.erp_products), t.erp_products, t.erp_stock_moves, t.erp_boms,
-                 t.erp_bom_lines, t.erp_supplier_prices)
+                 t.erp_bom_lines, t.erp_supplier_prices, *exports, people)
 
 
 def bom_cost_week_over_week(spark: SparkSession, tables_dir: str, weeks: int = 4,

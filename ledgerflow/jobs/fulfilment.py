@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import erp, orders, sales
+from ledgerflow.plans import bom, erp, orders, sales
 from ledgerflow.sources.tables import Tables, record_table
 
 
@@ -78,3 +78,23 @@ def sale_order_line_details(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sale_order_line_id", "sale_order_id", "sale_order_name", "sale_order_state", F.col("organization_id").alias("customer_organization_id"),
         "product_id", "product_code", "product_name", F.coalesce(physical, F.lit(False)).alias("is_physical_good"),
         "qty_ordered", "qty_delivered", "price_unit", F.col("discount").alias("discount_percent")))
+
+
+def sale_order_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale orders flagged by whether they hold goods that physically ship."""
+    heads = erp.exclude_company(erp.live(Tables(spark, tables_dir).erp_sale_orders))
+    return orders.sale_order_contents(heads, sale_order_line_details(spark, tables_dir))
+
+
+def open_order_material_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components short for open customer orders after stock and purchase orders."""
+    t = Tables(spark, tables_dir)
+    on_hand = erp.stock_on_hand(erp.stock_move_legs(t.erp_stock_moves, t.erp_locations), t.erp_locations)
+    leaves = bom.bom_leaf_components(t.erp_boms, t.erp_bom_lines, t.erp_products)
+    return orders.open_order_material_needs(sale_order_line_details(spark, tables_dir), leaves, on_hand, purchase_order_status(spark, tables_dir))
+
+
+def delivered_goods_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of every completed customer delivery by the last purchase receipt before it."""
+    t = Tables(spark, tables_dir)
+    return erp.delivered_goods_cost(erp.classified_moves(t.erp_stock_moves, t.erp_locations))

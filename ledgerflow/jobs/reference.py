@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``sql/<job>.sql`` file computes the job's result over views named after the landed tables.
-A file may include another job's query as a CTE body with ``{{other_job}}``.
+A file may include another one's query as a CTE body with ``{{name}}``; files whose names begin with
+``part_`` serve only that.
 """
 
 from __future__ import annotations
@@ -20,4 +21,4 @@ def reference_sql(name: str) -> str:
 
 
 def jobs_with_reference_sql() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("part_"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.jobs.crm import live_mirror
 from ledgerflow.plans import crm, revenue
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.publish import publish_table
-from ledgerflow.sources.tables import Tables
+from ledgerflow.sources.tables import Tables, record_table
 
 # Day on which "recognising today" is judged.
 REVENUE_AS_OF = "2026-12-31"
@@ -68,3 +69,18 @@ def commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_type_mapping_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence types that the type lookup would drop, with counts; empty means pass."""
     return revenue.licence_type_mapping_check(_licences(spark, tables_dir))
+
+
+def arr_bridge_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, returning, growing, shrinking and lost annual run rate per month."""
+    edges = crm.merge_edges(None, crm.flatten_edges(Tables(spark, tables_dir).crm_edge_pages)[0])
+    licences = licence_months(spark, tables_dir).select(
+        F.lit("licenses").alias("item_type"), F.col("licence_id").alias("item_id"), "month_date", F.col("monthly_rr_sheet_usd").alias("monthly_usd"))
+    cloud = cloud_months(spark, tables_dir).select(
+        F.lit("line_items").alias("item_type"), F.col("line_item_id").alias("item_id"), "month_date", F.col("monthly_rr_sheet_usd").alias("monthly_usd"))
+    return revenue.arr_bridge(licences.unionByName(cloud), edges)
+
+
+def dq_unpriced_licence_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted licence commissions whose price the price list lacks; empty means pass."""
+    return revenue.unpriced_licence_revenue(commissions(spark, tables_dir), record_table(spark, tables_dir, "landed_files", "licence_price_lookup"))

@@ -25,7 +25,7 @@ SELECT licence_id, licence_type_label, start_date, end_date, blu_end_date, curre
        (12 * (year(end_date) - year(start_date)) + month(end_date) - month(start_date)
          - CASE WHEN day(end_date) < day(start_date) THEN 1 ELSE 0 END + 1)::INT AS term_months,
        coalesce(licence_type_label IN ('Subscription', 'Maintenance', 'Support Plan', 'Term Licence', 'Floating', 'Legacy Bundle'), false) AS in_scope,
-       start_date <= DATE '2026-12-31' AND DATE '2026-12-31' <= end_date AS is_recognising_today,
+       coalesce(start_date <= DATE '2026-12-31' AND DATE '2026-12-31' <= coalesce(end_date, blu_end_date), false) AS is_recognising_today,
        CASE WHEN start_date IS NULL OR end_date IS NULL THEN 'missing dates'
             WHEN day(start_date) = day(end_date) THEN 'anniversary day'
             WHEN day(end_date + 1) = day(start_date) THEN 'day before' ELSE 'other' END AS expiry_convention

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import first_of_month
+from ledgerflow.operators.intervals import asof_join
 from ledgerflow.operators.quality import ledger_mismatches
 from ledgerflow.operators.relational import classify, first_per_key, signed_legs
 
@@ -82,9 +83,8 @@ def dedupe_moves(moves: DataFrame) -> DataFrame:
     return first_per_key(moves, ["stock_move_id"], order)
 
 
-def move_ledger(moves: DataFrame, locations: DataFrame) -> DataFrame:
-    """Signed stock ledger with each move's transfer and sale order line: a negative source leg and a
-    positive destination leg per move.
+def classified_moves(moves: DataFrame, locations: DataFrame) -> DataFrame:
+    """Every move that counts in the stock ledger, once, with its movement type.
 
     Moves are deduplicated, then tombstoned moves, the retired company and moves without a
     quantity or done flag are dropped. The movement type is the first matching rule: scrap,
@@ -109,9 +109,14 @@ def move_ledger(moves: DataFrame, locations: DataFrame) -> DataFrame:
         ((su == "production") & (du == "internal"), "manufacturing_output"),
         ((su == "internal") & (du == "internal"), "internal_transfer"),
     ], "other")
-    m = m.select("stock_move_id", "product_id", "location_id", "location_dest_id", "quantity", "price_unit", "picking_id", "sale_line_id",
-                 F.col("state").alias("move_state"), "is_done", move_type.alias("move_type"),
-                 F.to_date("date").alias("move_date"))
+    return m.select("stock_move_id", "product_id", "location_id", "location_dest_id", "quantity", "price_unit", "picking_id", "sale_line_id",
+                    F.col("state").alias("move_state"), "is_done", move_type.alias("move_type"), F.col("date").alias("moved_at"))
+
+
+def move_ledger(moves: DataFrame, locations: DataFrame) -> DataFrame:
+    """Signed stock ledger with each move's transfer and sale order line: a negative source leg and a
+    positive destination leg for each of :func:`classified_moves`."""
+    m = classified_moves(moves, locations).withColumn("move_date", F.to_date("moved_at"))
     legs = signed_legs(m, "location_id", "location_dest_id", "quantity",
                        ["stock_move_id", "product_id", "price_unit", "move_state", "is_done", "move_type",
                         "move_date", "picking_id", "sale_line_id"])
@@ -205,3 +210,17 @@ def stock_ledger_check(on_hand: DataFrame, quants: DataFrame, locations: DataFra
     counted = quants.join(internal, "location_id", "left_semi")
     return ledger_mismatches(on_hand.join(storable, "product_id", "left_semi"), counted.join(storable, "product_id", "left_semi"),
                              ["product_id", "location_id"])
+
+
+def delivered_goods_cost(moves: DataFrame) -> DataFrame:
+    """Every completed customer delivery at the price of the product's last purchase receipt before it.
+
+    ``moves`` come from :func:`classified_moves`. Receipts without a price don't count, and of receipts at
+    the same time the one with the highest id does. A delivery before any receipt has no cost.
+    """
+    done = moves.filter("move_state = 'done'")
+    receipts = done.filter("move_type = 'receipt' and price_unit > 0").select(
+        "product_id", F.col("moved_at").alias("received_at"), F.col("stock_move_id").alias("receipt_move_id"), F.col("price_unit").alias("unit_cost"))
+    sent = done.filter("move_type = 'delivery'").select("stock_move_id", "product_id", F.col("moved_at").alias("delivered_at"), "quantity")
+    priced = asof_join(sent, receipts, "delivered_at", "received_at", ["product_id"], ["receipt_move_id", "unit_cost"], ["receipt_move_id"])
+    return priced.withColumn("total_cost", F.col("quantity") * F.col("unit_cost"))

@@ -116,3 +116,38 @@ def organizations_and_contacts(partners: DataFrame, res_users: DataFrame, purcha
     heads = orgs.select(F.col("partner_id").alias("organization_id"), F.trim("partner_name").alias("organization_name"), "is_company",
                         "is_vendor", "is_customer")
     return heads.join(persons, "organization_id", "left")
+
+
+def sale_order_contents(order_heads: DataFrame, line_details: DataFrame) -> DataFrame:
+    """What each order holds: goods that physically ship, or only software and services.
+
+    Orders without a product line have neither flag.
+    """
+    lines = line_details.filter("product_id is not null").groupBy("sale_order_id").agg(
+        F.count(F.lit(1)).alias("product_lines"), F.count_if("is_physical_good").alias("physical_goods_lines"))
+    orders = order_heads.select("sale_order_id", F.col("name").alias("sale_order_name"))
+    counted = orders.join(lines, "sale_order_id", "left").fillna(0, ["product_lines", "physical_goods_lines"])
+    return counted.withColumns({"has_physical_goods": F.col("physical_goods_lines") > 0,
+                                "is_software_or_service_only": (F.col("product_lines") > 0) & (F.col("physical_goods_lines") == 0)})
+
+
+def open_order_material_needs(line_details: DataFrame, leaf_components: DataFrame, on_hand: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """Purchased components that open customer orders still need, net of stock and open purchase orders.
+
+    A sold product with a bill of materials needs its leaf components, any other needs itself. A need is
+    NULL where a quantity per unit is unknown, and so is the shortage; it is never below zero.
+    """
+    waiting = F.col("qty_ordered") - F.coalesce("qty_delivered", F.lit(0.0))
+    sold = line_details.filter(F.col("is_physical_good") & F.col("sale_order_state").isin("sale", "done") & (waiting > 0)).groupBy("product_id").agg(
+        F.sum(waiting).alias("open_qty"))
+    parts = leaf_components.select(F.col("root_product_id").alias("product_id"), "component_product_id", "qty_per_unit")
+    needs = sold.join(parts, "product_id", "left").select(
+        "product_id", F.coalesce("component_product_id", "product_id").alias("component_product_id"),
+        (F.col("open_qty") * F.when(F.col("component_product_id").isNull(), 1.0).otherwise(F.col("qty_per_unit"))).alias("need"))
+    needed = needs.groupBy("component_product_id").agg(
+        F.when(~F.bool_or(F.col("need").isNull()), F.sum("need")).alias("required_qty"), F.count_distinct("product_id").alias("sold_products"))
+    stock = on_hand.groupBy(F.col("product_id").alias("component_product_id")).agg(F.sum("on_hand").alias("on_hand_qty"))
+    ordered = purchase_lines.filter("is_line_open").groupBy(F.col("product_id").alias("component_product_id")).agg(F.sum("qty_remaining").alias("on_order_qty"))
+    rows = needed.join(stock, "component_product_id", "left").join(ordered, "component_product_id", "left").fillna(0.0, ["on_hand_qty", "on_order_qty"])
+    short = F.col("required_qty") - F.col("on_hand_qty") - F.col("on_order_qty")
+    return rows.withColumn("shortage_qty", F.when(F.col("required_qty").isNotNull(), F.greatest(short, F.lit(0.0))))

@@ -64,11 +64,11 @@ def planned_demand(master: DataFrame, products_clean: DataFrame, as_of: str | dt
 
 
 def sourcing_category(spend: DataFrame, spend_min: float = SPEND_MIN, complexity_min: float = COMPLEXITY_MIN) -> DataFrame:
-    """Kraljic quadrant per SKU: both high Strategic Alliance, spend only Leverage Opportunity,
-    complexity only Bottleneck, else Just Buy It; rows with a NULL input are dropped."""
+    """Kraljic quadrant per SKU: both high ``strategic``, spend only ``leverage``, complexity
+    only ``bottleneck``, else ``routine``; rows with a NULL input are dropped."""
     rows = spend.filter(F.col("annual_spend").isNotNull() & F.col("complexity_score").isNotNull())
     high_spend = F.col("annual_spend") >= spend_min
     high_cx = F.col("complexity_score") >= complexity_min
-    quadrant = (F.when(high_spend & high_cx, "Strategic Alliance").when(high_spend, "Leverage Opportunity")
-                 .when(high_cx, "Bottleneck").otherwise("Just Buy It"))
+    quadrant = (F.when(high_spend & high_cx, "strategic").when(high_spend, "leverage")
+                 .when(high_cx, "bottleneck").otherwise("routine"))
     return rows.withColumn("sourcing_category", quadrant)

@@ -25,17 +25,29 @@ def bom_components(boms: DataFrame, lines: DataFrame) -> DataFrame:
     return live(lines).join(active, "bom_id").filter(F.col("product_id").isNotNull()).select("product_id").distinct()
 
 
+def _owned(owners: DataFrame, people: DataFrame) -> DataFrame:
+    """Unit and the names of both owners of each template."""
+    def named(id_column: str, name: str) -> DataFrame:
+        return people.select(F.col("user_id").alias(id_column), F.col("user_name").alias(name))
+
+    return (owners.join(named("responsible_user_id", "responsible_name"), "responsible_user_id", "left")
+                  .join(named("scm_user_id", "supply_owner_name"), "scm_user_id", "left")
+                  .select("product_tmpl_id", "uom_name", "responsible_name", "supply_owner_name"))
+
+
 def product_dimension(products_clean: DataFrame, products: DataFrame, moves: DataFrame, boms: DataFrame,
-                      lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Variants that are active or referenced by stock moves, BOM headers or BOM lines.
+                      lines: DataFrame, prices: DataFrame, purchase_lines: DataFrame, quants: DataFrame, owners: DataFrame,
+                      people: DataFrame) -> DataFrame:
+    """Variants that are active or referenced by stock moves, counted stock, purchase order lines, BOM headers or BOM lines.
 
     Adds the type label (Service, Storable Product, Consumable), the BOM role (subassembly when
     both made by and used in active BOMs, end_product when only made, component when only used,
-    else standalone) and the primary and other suppliers. References are reduced to distinct ids
+    else standalone), the template's unit and owners (``owners``, named by ``people``) and the primary and other suppliers. References are reduced to distinct ids
     before the semi join, so each fact contributes one row per product.
     """
     referenced = (moves.select("product_id").unionByName(live(boms).select("product_id"))
                        .unionByName(live(lines).select("product_id"))
+                       .unionByName(live(purchase_lines).select("product_id")).unionByName(live(quants).select("product_id"))
                        .filter(F.col("product_id").isNotNull()).distinct())
     active = products_clean.filter("is_active").select("product_id")
     keep = active.unionByName(referenced).distinct()
@@ -44,7 +56,7 @@ def product_dimension(products_clean: DataFrame, products: DataFrame, moves: Dat
     suppliers = product_supplier_lists(prices, products).select("product_id", "primary_vendor_id", "other_vendor_ids")
     p = (products_clean.join(keep, "product_id", "left_semi")
                        .join(outputs, "product_id", "left").join(comps, "product_id", "left")
-                       .join(suppliers, "product_id", "left"))
+                       .join(suppliers, "product_id", "left").join(_owned(owners, people), "product_tmpl_id", "left"))
     made, used = F.coalesce(F.col("__made"), F.lit(False)), F.coalesce(F.col("__used"), F.lit(False))
     role = (F.when(made & used, "subassembly").when(made, "end_product").when(used, "component").otherwise("standalone"))
     ptype = F.col("product_type")
@@ -55,7 +67,7 @@ def product_dimension(products_clean: DataFrame, products: DataFrame, moves: Dat
     return p.select(
         "product_id", "product_tmpl_id", "product_code", "product_name", "category_full_path", "company_id",
         type_name.alias("product_type"), type_label.alias("product_type_label"), role.alias("product_role"),
-        "uom_factor", "uom_po_factor", "primary_vendor_id",
+        "uom_name", "uom_factor", "uom_po_factor", "responsible_name", "supply_owner_name", "primary_vendor_id",
         F.coalesce(F.col("other_vendor_ids"), F.array().cast("array<bigint>")).alias("other_vendor_ids"),
         "is_active", "is_purchasable", "is_storable",
         "standard_price", "updated_at")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_ymd_date, term_months
@@ -63,6 +63,7 @@ def licences_clean(live_mirror: DataFrame, fx: DataFrame, as_of: str | dt.date =
         _prop("exclude_license_from_the_main_arr_workflow").isNotNull().alias("is_excluded"))
     lic = asof_lookup(lic, F.col("start_date"), fx, "rate_date", ["eur_to_usd", "chf_to_usd"])
     start, end = F.col("start_date"), F.col("end_date")
+    today = F.lit(day)
     convention = (F.when(start.isNull() | end.isNull(), "missing dates")
                    .when(F.dayofmonth(start) == F.dayofmonth(end), "anniversary day")
                    .when(F.dayofmonth(F.date_add(end, 1)) == F.dayofmonth(start), "day before")
@@ -72,7 +73,7 @@ def licences_clean(live_mirror: DataFrame, fx: DataFrame, as_of: str | dt.date =
         (F.col("amount_source") * _usd_rate(F.col("currency"))).alias("amount_usd"), "is_excluded",
         F.datediff(end, start).cast("int").alias("term_days"), term_months(start, end).alias("term_months"),
         F.coalesce(F.col("licence_type_label").isin(*IN_SCOPE_TYPES), F.lit(False)).alias("in_scope"),
-        ((start <= F.lit(day)) & (F.lit(day) <= end)).alias("is_recognising_today"),
+        F.coalesce((start <= today) & (today <= F.coalesce("end_date", "blu_end_date")), F.lit(False)).alias("is_recognising_today"),
         convention.alias("expiry_convention"))
 
 
@@ -191,26 +192,29 @@ def licence_type_mapping_check(licences: DataFrame, known: tuple[str, ...] = KNO
     return unmapped.groupBy("licence_type_label").agg(F.count(F.lit(1)).alias("licences"))
 
 
-# Commission product types sold once (all non-recurring, counted in units) and the licence type.
-ONE_TIME_TYPES = ("Hardware",)
+# The product type whose revenue is split by a price list; every other type is sold once.
 LICENCE_TYPE = "Licence"
+OTHER_TYPE = "Other"
 
 
-def nrr_by_quarter(commissions_df: DataFrame, price_split: DataFrame, manual: DataFrame | None = None,
-                   one_time_types: tuple[str, ...] = ONE_TIME_TYPES, licence_type: str = LICENCE_TYPE) -> DataFrame:
+def product_type(commission_type: Column) -> Column:
+    """Product type of a commission, whatever its case; a missing one is ``Other``."""
+    return F.coalesce(F.initcap(blank_to_null(F.trim(commission_type))), F.lit(OTHER_TYPE))
+
+
+def nrr_by_quarter(commissions_df: DataFrame, price_split: DataFrame, manual: DataFrame | None = None) -> DataFrame:
     """Non-recurring versus recurring revenue per year, quarter and product type, counted rows only.
 
-    One-time types are wholly non-recurring, with units sold. Licences are split by an exact
-    lookup of their revenue in ``price_split`` (``sku_revenue, nrr_amount, rr_amount``; unmapped
-    values drop out, see :func:`unmapped_licence_values`) plus ``manual`` non-recurring amounts
-    (``year, quarter, nrr_usd``) of quarters that have licence sales; licence units are NULL.
+    Licences are split by an exact lookup of their revenue in ``price_split`` (``sku_revenue, nrr_amount,
+    rr_amount``) plus ``manual`` non-recurring amounts (``year, quarter, nrr_usd``) of quarters that have
+    licence sales; their units are NULL. All other types are wholly non-recurring, with units sold.
+    Licences without a listed price are in no row here but in :func:`unpriced_licence_revenue`.
     """
-    counted = commissions_df.filter(F.col("is_counted"))
-    one_time = (counted.filter(F.col("object_type").isin(*one_time_types))
-                       .groupBy("year", "quarter", F.col("object_type").alias("product_type"))
+    counted = commissions_df.filter(F.col("is_counted")).withColumn("product_type", product_type(F.col("object_type")))
+    one_time = (counted.filter(F.col("product_type") != LICENCE_TYPE).groupBy("year", "quarter", "product_type")
                        .agg(F.round(F.sum("sku_revenue"), 2).alias("nrr_usd"), F.lit(0.0).alias("rr_usd"),
                             F.count(F.lit(1)).alias("units_sold")))
-    lic = (counted.filter(F.col("object_type") == licence_type)
+    lic = (counted.filter(F.col("product_type") == LICENCE_TYPE)
                   .join(price_split.select("sku_revenue", "nrr_amount", "rr_amount"), "sku_revenue")
                   .groupBy("year", "quarter").agg(F.sum("nrr_amount").alias("__nrr"), F.sum("rr_amount").alias("__rr")))
     if manual is not None:
@@ -218,18 +222,57 @@ def nrr_by_quarter(commissions_df: DataFrame, price_split: DataFrame, manual: Da
         lic = lic.join(m, ["year", "quarter"], "left")
     else:
         lic = lic.withColumn("__manual", F.lit(None).cast("double"))
-    licences = lic.select("year", "quarter", F.lit(licence_type).alias("product_type"),
+    licences = lic.select("year", "quarter", F.lit(LICENCE_TYPE).alias("product_type"),
                           F.round(F.col("__nrr") + F.coalesce(F.col("__manual"), F.lit(0.0)), 2).alias("nrr_usd"),
                           F.round(F.col("__rr"), 2).alias("rr_usd"), F.lit(None).cast("bigint").alias("units_sold"))
     return one_time.unionByName(licences)
 
 
-def unmapped_licence_values(commissions_df: DataFrame, price_split: DataFrame,
-                            licence_type: str = LICENCE_TYPE) -> DataFrame:
-    """Counted licence revenue values the price lookup would silently drop, with counts."""
-    lic = commissions_df.filter(F.col("is_counted") & (F.col("object_type") == licence_type))
-    return (lic.join(price_split.select("sku_revenue"), "sku_revenue", "left_anti")
-               .groupBy("sku_revenue").agg(F.count(F.lit(1)).alias("commissions")))
+def unpriced_licence_revenue(commissions_df: DataFrame, price_split: DataFrame) -> DataFrame:
+    """Counted licence revenue values that the price list lacks, with counts and sums; none means pass."""
+    licences = commissions_df.filter(F.col("is_counted") & (product_type(F.col("object_type")) == LICENCE_TYPE))
+    return (licences.join(price_split.select("sku_revenue"), "sku_revenue", "left_anti")
+                    .groupBy("sku_revenue").agg(F.count(F.lit(1)).alias("commissions"), F.sum("sku_revenue").alias("revenue")))
+
+
+def arr_bridge(items: DataFrame, edges: DataFrame) -> DataFrame:
+    """How customers move annual run rate from month to month.
+
+    ``items(item_type, item_id, month_date, monthly_usd)`` are licences and cloud line items. An item
+    belongs to the company of a deal that it is linked to, the first by id of several, else to itself. A
+    customer is there in a month if an item has a row in it. Changes under a cent are left out.
+    """
+    of_deals = edges.filter("from_object_type = 'deals'")
+    companies = of_deals.filter("to_object_type = 'companies'").groupBy("from_object_id").agg(F.min("to_object_id").alias("company"))
+    owners = (of_deals.filter(F.col("to_object_type").isin("licenses", "line_items")).join(companies, "from_object_id")
+              .groupBy(F.col("to_object_type").alias("item_type"), F.col("to_object_id").alias("item_id")).agg(F.min("company").alias("company")))
+    # An item that is its own customer must not be taken for a company with the same id.
+    customer = F.when(F.col("company").isNotNull(), F.struct(F.lit("companies").alias("type"), F.col("company").alias("id"))).otherwise(
+        F.struct(F.col("item_type").alias("type"), F.col("item_id").alias("id")))
+    arr = (items.join(owners, ["item_type", "item_id"], "left").groupBy(customer.alias("customer"), "month_date")
+           .agg((12 * F.sum(F.coalesce("monthly_usd", F.lit(0.0)))).alias("arr")))
+    order = Window.partitionBy("customer").orderBy("month_date")
+    seen = arr.select("*", F.lag("month_date").over(order).alias("earlier"), F.lag("arr").over(order).alias("earlier_arr"),
+                      F.lead("month_date").over(order).alias("later"))
+    last_month = F.add_months("month_date", -1)
+    stays = F.coalesce(F.col("earlier") == last_month, F.lit(False))
+    change = F.when(stays, F.col("arr") - F.col("earlier_arr")).otherwise(F.col("arr"))
+    matters = F.abs(change) >= 0.01
+    moves = seen.select("month_date", "arr", F.lit(1).alias("present"), *[F.when(matters & when, change).otherwise(0.0).alias(name) for name, when in (
+        ("new_arr", F.col("earlier").isNull()), ("returned_arr", F.col("earlier").isNotNull() & ~stays),
+        ("expansion_arr", stays & (change > 0)), ("contraction_arr", stays & (change < 0)))], F.lit(0.0).alias("churned_arr"))
+    next_month = F.add_months("month_date", 1)
+    left = seen.filter((F.col("later").isNull() | (F.col("later") != next_month)) & (F.abs("arr") >= 0.01)).select(
+        next_month.alias("month_date"), (-F.col("arr")).alias("churned_arr"))
+    span = arr.agg(F.min("month_date").alias("first"), F.max("month_date").alias("last"))
+    months = span.filter("first is not null").select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month_date"))
+    parts = ["new_arr", "returned_arr", "expansion_arr", "contraction_arr", "churned_arr"]
+    totals = moves.unionByName(left, allowMissingColumns=True).groupBy("month_date").agg(
+        *[F.sum(c).alias(c) for c in ("arr", "present", *parts)])
+    bridge = months.join(totals, "month_date", "left").fillna(0)
+    # One row for each calendar month, so the ordered pass is bounded by the calendar.
+    opening = F.coalesce(F.lag("arr").over(Window.orderBy("month_date")), F.lit(0.0))
+    return bridge.select("month_date", opening.alias("opening_arr"), *parts, F.col("arr").alias("closing_arr"), F.col("present").cast("bigint").alias("customers"))
 
 
 def stamped_baseline(seed: DataFrame, export_date: str | dt.date) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.intervals import versions_by_period
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -74,13 +76,10 @@ def seat_charges(history: DataFrame, snapshots: DataFrame, classified: DataFrame
     exported = snapshots.agg(F.trunc(F.max("snapshot_date"), "month").alias("exported"))
     due = F.when((day >= SEAT_CHARGE_DAY) | (F.col("exported") >= this_month), this_month).otherwise(F.add_months(this_month, -1))
     span = paid.agg(F.min("transaction_month").alias("first_month")).crossJoin(exported).select("first_month", due.alias("last_month"))
-    seats = history.filter("member_status = 'active' and is_present").crossJoin(F.broadcast(span))
-    start = F.greatest(F.trunc("valid_from", "month"), F.col("first_month"))
-    end = F.least(F.coalesce(F.trunc("valid_to", "month"), F.col("last_month")), F.col("last_month"))
-    months = (seats.filter(F.col("first_month").isNotNull() & (start <= end))
-              .withColumn("month", F.explode(F.sequence(start, end, F.expr("interval 1 month")))))
-    latest = Window.partitionBy("month", "user_email").orderBy(F.desc("valid_from"))
-    charged = months.withColumn("n", F.row_number().over(latest)).filter("n = 1")
+    every = F.sequence("first_month", "last_month", F.expr("interval 1 month"))
+    months = span.filter("first_month <= last_month").select(F.explode(every).alias("month")).withColumn("month_end", F.last_day("month"))
+    seats = history.filter("member_status = 'active' and is_present").select("user_email", "valid_from", "valid_to", "seat_tier")
+    charged = versions_by_period(seats, months, ("valid_from", "valid_to"), ("month", "month_end"), ["user_email"])
     tier = F.when(F.col("seat_tier") == "premium", "premium").otherwise("standard")
     return charged.select("user_email", "month", F.date_add("month", SEAT_CHARGE_DAY - 1).alias("charged_on"), tier.alias("seat_tier"),
                           F.when(tier == "premium", SEAT_CHARGES["premium"]).otherwise(SEAT_CHARGES["standard"]).alias("charge_chf"))

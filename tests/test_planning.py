@@ -21,7 +21,7 @@ def test_sourcing_quadrants_and_boundaries(spark):
     rows = [("a", 66729.06, 7.0), ("b", 70000.0, 1.0), ("c", 10.0, 9.0), ("d", 10.0, 1.0), ("e", None, 9.0)]
     df = spark.createDataFrame(rows, "product_code string, annual_spend double, complexity_score double")
     got = {r.product_code: r.sourcing_category for r in planning.sourcing_category(df).collect()}
-    assert got == {"a": "Strategic Alliance", "b": "Leverage Opportunity", "c": "Bottleneck", "d": "Just Buy It"}
+    assert got == {"a": "strategic", "b": "leverage", "c": "bottleneck", "d": "routine"}
 
 
 def test_planned_demand(spark):
@@ -91,10 +91,10 @@ def test_clear_to_build_reaches_every_status(spark):
                                     ("LATE", 1.0, 60.0, 90.0, 1.0), ("/OLD", 1.0, 1.0, 1.0, 1.0)], m_schema)
     out = {r.product_code: r for r in ctb.clear_to_build(pc, boms, prices, oh, locs, lines, master, day).collect()}
     assert "MADE" not in out and "/OLD" not in out
-    got = {c: out[c].status_6wks_outlook for c in out}
+    got = {c: out[c].outlook for c in out}
     assert got == {"MISS": ctb.NO_TAKE_RATE, "ZERO": "OK", "OKB": "OK", "MON": "MONITOR", "NOPO": "ESCALATE",
                    "PAST": "ESCALATE", "RUN": "ESCALATE", "LATE": "MONITOR"}
-    assert out["ZERO"].estimated_stock_runway == ctb.NO_DEMAND
+    assert out["ZERO"].stock_out_week == ctb.NO_DEMAND
     # 200 on hand over 18 a week: round(11.1 x 7) = 78 days after 2026-12-31 is 2027-03-19, ISO week 11
-    assert out["OKB"].estimated_stock_runway == "11/2027" and out["OKB"].weeks_of_cover == 11.0
-    assert out["OKB"].weekly_qty_need_text == "18" and out["MISS"].balance_text == ctb.NO_TAKE_RATE
+    assert out["OKB"].stock_out_week == "11/2027" and out["OKB"].weeks_of_cover == 11.0
+    assert out["OKB"].weekly_need_text == "18" and out["MISS"].balance_text == ctb.NO_TAKE_RATE

@@ -157,15 +157,17 @@ def test_schema_check_rejects_type_and_mode_drift(spark):
 def test_nrr_split_and_unmapped_values(spark):
     rows = [("c1", "2026", "Q1", "Hardware", 100.0, True), ("c2", "2026", "Q1", "Hardware", 50.0, True),
             ("c3", "2026", "Q1", "Licence", 1200.0, True), ("c4", "2026", "Q1", "Licence", 999.0, True),
-            ("c5", "2026", "Q2", "Hardware", 70.0, False)]
+            ("c5", "2026", "Q2", "Hardware", 70.0, False), ("c6", "2026", "Q1", "licence", 1200.0, True),
+            ("c7", "2026", "Q1", "Service", 30.0, True), ("c8", "2026", "Q1", None, 4.0, True)]
     com = spark.createDataFrame(rows, "commission_id string, year string, quarter string, object_type string, "
                                       "sku_revenue double, is_counted boolean")
     split = spark.createDataFrame([(1200.0, 200.0, 1000.0)], "sku_revenue double, nrr_amount double, rr_amount double")
     manual = spark.createDataFrame([(2026, "Q1", 5.0), (2026, "Q3", 9.0)], "year int, quarter string, nrr_usd double")
     got = {(r.quarter, r.product_type): (r.nrr_usd, r.rr_usd, r.units_sold)
            for r in revenue.nrr_by_quarter(com, split, manual).collect()}
-    assert got == {("Q1", "Hardware"): (150.0, 0.0, 2), ("Q1", "Licence"): (205.0, 1000.0, None)}
-    assert [tuple(r) for r in revenue.unmapped_licence_values(com, split).collect()] == [(999.0, 1)]
+    assert got == {("Q1", "Hardware"): (150.0, 0.0, 2), ("Q1", "Licence"): (405.0, 2000.0, None),
+                   ("Q1", "Service"): (30.0, 0.0, 1), ("Q1", "Other"): (4.0, 0.0, 1)}
+    assert [tuple(r) for r in revenue.unpriced_licence_revenue(com, split).collect()] == [(999.0, 1, 999.0)]
 
 
 def test_seat_charges_months_and_report(spark):
