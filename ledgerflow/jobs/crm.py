@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import crm
 from ledgerflow.session import new_work_dir
+from ledgerflow.sources.buckets import merge_buckets
 from ledgerflow.sources.landing import append_log, write_raw_archive
 from ledgerflow.sources.ledger import record_run
 from ledgerflow.sources.tables import Tables
@@ -16,6 +19,8 @@ from ledgerflow.sources.versions import read_latest, write_new_version
 CRM_NOW = "2027-01-01 00:00:00"
 # Cut between history and the next run for the incremental-window job.
 SLICE_NOW = "2026-07-01 00:00:00"
+# Buckets of the mirror; an incremental run touches those of the objects that it brings.
+MIRROR_BUCKETS = 16
 
 
 def flattened(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,23 +35,23 @@ def crm_object_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_objects(spark: SparkSession, flat: DataFrame, state_dir: str, run_id: str) -> DataFrame:
     """One CRM object load: log every flattened row, upsert the mirror, then commit watermarks.
 
-    The run is recorded as running, then success or failed, in the run ledger. The mirror is
-    written as a new version, never over the version being read.
+    The run is recorded as running, then success or failed, in the run ledger. Only the mirror's buckets
+    that hold loaded objects are rewritten, never over the version being read.
     """
     record_run(spark, f"{state_dir}/run_ledger", run_id, "crm", "running")
     try:
-        append_log(flat, f"{state_dir}/extraction_log", ["object_type"])
-        current = read_latest(spark, f"{state_dir}/mirror")
-        merged = crm.merge_mirror(current, crm.mirror_candidates(flat))
-        path = write_new_version(merged, f"{state_dir}/mirror")
-        marks = crm.watermarks(flat, CRM_NOW)
+        load = f"{state_dir}/extraction_log/load_id={uuid.uuid4().hex[:12]}"
+        append_log(flat, load, ["object_type"])
+        logged = spark.read.parquet(load)  # parsed once, and read back for the mirror and the watermarks
+        mirror = merge_buckets(f"{state_dir}/mirror", crm.mirror_candidates(logged), ["object_type", "object_id"], crm.merge_mirror, MIRROR_BUCKETS)
+        marks = crm.watermarks(logged, CRM_NOW)
         known = read_latest(spark, f"{state_dir}/watermarks")
         write_new_version(crm.later_watermarks(known, marks), f"{state_dir}/watermarks")
     except Exception:
         record_run(spark, f"{state_dir}/run_ledger", run_id, "crm", "failed")
         raise
     record_run(spark, f"{state_dir}/run_ledger", run_id, "crm", "success")
-    return spark.read.parquet(path)
+    return mirror
 
 
 def crm_object_mirror(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

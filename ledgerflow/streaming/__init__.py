@@ -1,8 +1,7 @@
 """Restartable Structured Streaming versions of the incremental loads.
 
-Each stream reads landed files with ``trigger(availableNow=True)``, keeps its progress in a
-checkpoint, writes each micro-batch to its log under ``batch_id=<n>`` (a replayed batch replaces
-its own folder) and folds the batch into a versioned current table with an order-independent
-recency rule, so any batch split, a restart or a replay converges to the batch result. There is
-no event-time watermark: late corrections must be applied, not dropped.
+Each stream reads landed files with ``trigger(availableNow=True)``, writes every row to a log and keeps
+the current row of each key in the state store by an order-independent recency rule, so any batch
+split, a restart or a replay converges to the batch result. There is no event-time watermark: late
+corrections must be applied, not dropped.
 """

@@ -5,34 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import bank
-from ledgerflow.sources.landing import write_batch_log
-from ledgerflow.sources.versions import read_latest, write_new_version
+from ledgerflow.streaming.keyed import run_keyed_stream
 
 
-def run_bank_legs_stream(spark: SparkSession, landing_dir: str, state_dir: str,
-                         files_per_trigger: int = 1) -> DataFrame:
+def run_bank_legs_stream(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every landed page file not yet seen, then stop; return the current legs.
 
-    Each batch is flattened, written to the leg log under its batch id, and folded into the
-    current-legs state by the latest-sighting rule (an older sighting never replaces a newer
-    state). The checkpoint makes a restart resume after the last committed batch; a replayed batch
-    rewrites its log folder and folds to the same state.
+    Every leg goes to the leg log, and the latest sighting of each leg key stays in the state store, so
+    an older sighting that arrives later never replaces a newer state.
     """
-    schema = spark.read.parquet(landing_dir).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-                   .parquet(landing_dir))
-
-    def fold_batch(batch: DataFrame, batch_id: int) -> None:
-        legs = bank.flatten_legs(batch)
-        write_batch_log(legs.select(*bank.LEG_COLUMNS), f"{state_dir}/leg_log", batch_id)
-        typed = bank.typed_legs(legs)
-        current = read_latest(spark, f"{state_dir}/current")
-        rows = typed if current is None else current.unionByName(typed.select(*current.columns))
-        write_new_version(bank.latest_legs(rows), f"{state_dir}/current")
-
-    query = (stream.writeStream.foreachBatch(fold_batch)
-                   .option("checkpointLocation", f"{state_dir}/checkpoint")
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
-    state = read_latest(spark, f"{state_dir}/current")
-    return bank.finish_current(state).select(*bank.CURRENT_COLUMNS)
+    latest = run_keyed_stream(
+        spark, landing_dir, state_dir, "leg_log", lambda pages: bank.flatten_legs(pages).select(*bank.LEG_COLUMNS),
+        lambda pages: bank.latest_legs(bank.typed_legs(bank.flatten_legs(pages))), ["transaction_leg_key"], files_per_trigger)
+    return bank.finish_current(latest).select(*bank.CURRENT_COLUMNS)

@@ -3,45 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.plans import crm
-from ledgerflow.sources.landing import write_batch_log
-from ledgerflow.sources.versions import read_latest, write_new_version
+from ledgerflow.streaming.keyed import run_keyed_stream
 
 
-def run_crm_mirror_stream(spark: SparkSession, landing_dir: str, state_dir: str, now: str,
-                          files_per_trigger: int = 1) -> DataFrame:
+def run_crm_mirror_stream(spark: SparkSession, landing_dir: str, state_dir: str, now: str, files_per_trigger: int = 1) -> DataFrame:
     """Process every landed extraction-log file not yet seen, then stop; return the mirror.
 
-    Progress is kept in ``<state_dir>/checkpoint``, so a restart resumes after the last committed
-    batch. Each batch is appended to the extraction log keyed by its batch id (a replay rewrites
-    the same folder) and merged into the mirror with the recency guard; the mirror is written as
-    a new version per batch, never over the version being read.
+    Every row goes to the extraction log, and the newest version of each object stays in the state
+    store by the same recency rule as in the batch load.
     """
-    schema = spark.read.parquet(landing_dir).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-                   .parquet(landing_dir))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        flat = crm.flatten_objects(batch, now)
-        write_batch_log(flat, f"{state_dir}/extraction_log", batch_id)
-        current = read_latest(spark, f"{state_dir}/mirror")
-        write_new_version(crm.merge_mirror(current, crm.mirror_candidates(flat)), f"{state_dir}/mirror")
-
-    query = (stream.writeStream.foreachBatch(merge_batch)
-                   .option("checkpointLocation", f"{state_dir}/checkpoint")
-                   .trigger(availableNow=True).start())
-    query.awaitTermination()
-    mirror = read_latest(spark, f"{state_dir}/mirror")
-    if mirror is None:
-        return spark.createDataFrame([], crm_mirror_schema(spark))
+    mirror = run_keyed_stream(
+        spark, landing_dir, state_dir, "extraction_log", lambda log: crm.flatten_objects(log, now),
+        lambda log: crm.merge_mirror(None, crm.mirror_candidates(crm.flatten_objects(log, now))), ["object_type", "object_id"], files_per_trigger)
     return mirror.select(*crm.MIRROR_COLUMNS)
-
-
-def crm_mirror_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], "object_type string, object_id string, run_id string, attempt int, "
-                                      "extracted_at timestamp, created_at string, updated_at string, archived boolean, "
-                                      "archived_at string, properties_json string")
-    return crm.object_mirror(crm.flatten_objects(empty, "1970-01-01 00:00:00")).select(
-        *[F.col(c) for c in crm.MIRROR_COLUMNS]).schema

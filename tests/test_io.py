@@ -113,13 +113,23 @@ def test_bank_stream_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     pages.repartition(3).write.parquet(landing)
     first = normalised(run_bank_legs_stream(spark, landing, str(state)).collect())
     # simulate a crash after the last batch's writes but before its commit was recorded
-    commits = sorted((state / "checkpoint" / "commits").iterdir(), key=lambda p: int(p.name) if p.name.isdigit() else -1)
-    last = [p for p in commits if p.name.isdigit()][-1]
-    last.unlink()
-    crc = last.parent / f".{last.name}.crc"
-    if crc.exists():
-        crc.unlink()
+    for query in ("log", "current"):
+        commits = state / "checkpoint" / query / "commits"
+        last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink(missing_ok=True)
     again = normalised(run_bank_legs_stream(spark, landing, str(state)).collect())
     assert again == first
     log = spark.read.parquet(str(state / "leg_log"))
     assert log.count() == bank_jobs.bank_leg_flatten(spark, small_dir).count()
+
+
+def test_a_stream_batch_writes_only_the_keys_it_changes(spark, small_dir, tmp_path):
+    log = Tables(spark, small_dir).crm_object_log
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    log.coalesce(1).write.parquet(landing)
+    run_crm_mirror_stream(spark, landing, state, crm_jobs.CRM_NOW)
+    one = log.limit(1).withColumn("updated_at", F.lit("2026-12-31T00:00:00Z"))
+    one.coalesce(1).write.mode("append").parquet(landing)
+    mirror = run_crm_mirror_stream(spark, landing, state, crm_jobs.CRM_NOW)
+    assert [r["count"] for r in spark.read.parquet(f"{state}/changes").groupBy("batch_id").count().orderBy("batch_id").collect()] == [mirror.count(), 1]
