@@ -3,18 +3,22 @@
 Each selector lists its models upstream first as ``(model, build, key columns)``; ``build``
 receives the landed tables and the models already built, so a downstream model reads its
 upstream models from their written tables instead of recomputing them. Each model is written as
-a fully replaced table under the output folder (and registered as a temp view); its grain check
-then reads the written table and counts keys held by more than one row. Nothing here schedules:
-a scheduler calls ``build_selector`` or ``warehouse_model_build``.
+a fully replaced table under the output folder (and registered as a temp view). Row counts, missing key
+values and values outside an accepted list are observed while it is written; only repeated keys need
+the written table. Selectors do not depend on each other and are built side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.jobs import bom as bom_jobs
+from ledgerflow.jobs import fulfilment, quality, sheets
+from ledgerflow.jobs import spend as spend_jobs
 from ledgerflow.plans import bank, bom, crm, erp, revenue, sales, seats
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.publish import publish_table
@@ -60,6 +64,12 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("sale_order_flags", lambda t, m: sales.sale_order_flags(t.erp_sale_orders), ["sale_order_id"]),
         ("shipment_lead_times", lambda t, m: sales.shipment_lead_times(t.erp_sale_orders), ["sale_order_id"]),
         ("lead_time_kpis", lambda t, m: sales.lead_time_kpis(m["shipment_lead_times"]), ["pickup_month"]),
+        ("product_dimension", lambda t, m: bom_jobs.product_dimension(t.spark, t.tables_dir), ["product_id"]),
+        ("purchase_order_status", lambda t, m: fulfilment.purchase_order_status(t.spark, t.tables_dir), ["purchase_order_id", "purchase_order_line_id"]),
+        ("delivery_transfers", lambda t, m: fulfilment.delivery_transfers(t.spark, t.tables_dir), ["picking_id"]),
+        ("sale_order_line_details", lambda t, m: fulfilment.sale_order_line_details(t.spark, t.tables_dir), ["sale_order_line_id"]),
+        ("stock_at_locations", lambda t, m: fulfilment.stock_at_locations(t.spark, t.tables_dir), ["quant_id"]),
+        ("clear_to_build", lambda t, m: sheets.clear_to_build(t.spark, t.tables_dir), ["snapshot_date", "product_id"]),
     ],
     "revops": [
         ("crm_live_objects", _live_mirror, ["object_type", "object_id"]),
@@ -76,6 +86,7 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("arr_by_month", lambda t, m: revenue.arr_by_month(m["licence_months"], m["cloud_months"]),
          ["month_date", "licence_type_label"]),
         ("commissions", lambda t, m: revenue.commissions(m["crm_live_objects"], "2026"), ["commission_id"]),
+        ("nrr_by_quarter", lambda t, m: sheets.nrr_by_quarter(t.spark, t.tables_dir), ["year", "quarter", "product_type"]),
         ("crm_deals_clean", lambda t, m: crm.clean_deals(m["crm_live_objects"]), ["deal_id"]),
         ("crm_line_items_clean", lambda t, m: crm.clean_line_items(m["crm_live_objects"]), ["line_item_id"]),
     ],
@@ -90,34 +101,53 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("member_presence_grid", lambda t, m: seats.presence_grid(m["member_snapshots"]),
          ["user_email", "snapshot_date"]),
         ("seat_history", lambda t, m: seats.seat_history(m["member_presence_grid"]), ["user_email", "valid_from"]),
+        ("seat_charges", lambda t, m: spend_jobs.seat_charges(t.spark, t.tables_dir), ["month", "user_email"]),
+        ("spend_report", lambda t, m: spend_jobs.spend_report(t.spark, t.tables_dir), ["row_id"]),
     ],
 }
+# Values that a model's column may hold besides NULL.
+ACCEPTED: dict[str, tuple[str, tuple[str, ...]]] = {
+    "stock_move_legs": ("move_state", quality.MOVE_STATES),
+    "bom_headers": ("bom_type", ("normal", "phantom", "subcontract")),
+    "bank_leg_current": ("state", ("pending", "completed", "declined", "reverted", "failed")),
+    "seat_history": ("seat_change_type", ("added", "removed", "seat_tier_changed", "status_changed", "role_changed", "unchanged")),
+    "sale_order_line_details": ("sale_order_state", ("draft", "sent", "sale", "done", "cancel")),
+}
+# Key columns that may be NULL: an order without lines has one row, and some association types have no category.
+OPTIONAL_KEYS = {"purchase_order_status": ("purchase_order_line_id",), "crm_edge_mirror": ("association_category",)}
+
+
+def build_model(table: DataFrame, name: str, keys: list[str], path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write one model and return it as read back, with the figures of its checks."""
+    required = [k for k in keys if k not in OPTIONAL_KEYS.get(name, ())]
+    missing = F.lit(False)
+    for key in required:
+        missing = missing | F.col(key).isNull()
+    column, values = ACCEPTED.get(name, (keys[0], None))
+    odd = ~F.col(column).isin(*values) if values else F.lit(False)
+    seen = Observation(f"{name}-checks")
+    written = publish_table(table.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing_keys"),
+                                          F.count_if(odd).alias("unaccepted_values")), path, name)
+    repeated = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").count()
+    return written, {**seen.get, "duplicate_keys": repeated}
 
 
 def build_selector(spark: SparkSession, tables_dir: str, selector: str, out_dir: str) -> DataFrame:
-    """Build one selector's models in order, then check each model's grain; one row per model."""
-    tables = Tables(spark, tables_dir)
-    built: dict[str, DataFrame] = {}
-    report = []
+    """Build and check one selector's models in order; one row per model."""
+    tables, built, report = Tables(spark, tables_dir), {}, []
     for order, (name, make, keys) in enumerate(SELECTORS[selector], start=1):
-        table = publish_table(make(tables, built), f"{out_dir}/{name}", name)
-        built[name] = table
-        stats = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_if(F.col("n") > 1).alias("duplicate_keys"),
-            F.count_if(F.col(keys[0]).isNull()).alias("missing_keys"))
-        report.append(stats.select(F.lit(selector).alias("selector"), F.lit(order).alias("build_order"),
-                                   F.lit(name).alias("model"), "rows", "duplicate_keys", "missing_keys"))
-    out = report[0]
-    for r in report[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("status", F.when((F.col("duplicate_keys") == 0) & (F.col("missing_keys") == 0), "pass").otherwise("fail"))
+        built[name], found = build_model(make(tables, built), name, keys, f"{out_dir}/{name}")
+        checks = [found[c] for c in ("duplicate_keys", "missing_keys", "unaccepted_values")]
+        report.append((selector, order, name, found["rows"], *checks, "fail" if any(checks) else "pass"))
+    return spark.createDataFrame(report, "selector string, build_order int, model string, rows bigint, duplicate_keys bigint, missing_keys bigint, "
+                                         "unaccepted_values bigint, status string")
 
 
 def warehouse_model_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build every selector into a fresh folder and report rows and grain-check status per model."""
+    """Build every selector into a fresh folder and report rows and checks per model."""
     root = out_dir or new_work_dir(spark, "warehouse")
-    parts = [build_selector(spark, tables_dir, s, f"{root}/{s}") for s in SELECTORS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with ThreadPoolExecutor(len(SELECTORS)) as pool:
+        first, *others = pool.map(lambda s: build_selector(spark, tables_dir, s, f"{root}/{s}"), SELECTORS)
+    for other in others:
+        first = first.unionByName(other)
+    return first

@@ -12,6 +12,8 @@ from ledgerflow.session import new_work_dir
 from ledgerflow.sources.buckets import merge_buckets
 from ledgerflow.sources.landing import append_log, write_raw_archive
 from ledgerflow.sources.ledger import record_run
+from ledgerflow.sources.schemas import TARGET_SCHEMAS
+from ledgerflow.sources.seeds import read_raw_pages
 from ledgerflow.sources.tables import Tables
 from ledgerflow.sources.versions import read_latest, write_new_version
 
@@ -143,3 +145,28 @@ def crm_deals_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crm_line_items_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live CRM line items with SKU, currency, quantity, price and amount."""
     return crm.clean_line_items(live_mirror(spark, tables_dir))
+
+
+# Columns held by the archive's folder names.
+ARCHIVE_FOLDERS = "object_type string, run_date date, run_id string, attempt int"
+
+
+def replay_archive(spark: SparkSession, archive_dir: str, state_dir: str) -> DataFrame:
+    """Rebuild the extraction log and the mirror from the raw archive alone; one row per object type.
+
+    Lines that are not a complete JSON object go to ``quarantine`` with their file and folder, and all others
+    back to ``log`` with the columns that landed. Each replay writes new versions of the three tables, so
+    replaying twice changes nothing.
+    """
+    pages = read_raw_pages(spark, archive_dir, TARGET_SCHEMAS["crm_object_log"], ARCHIVE_FOLDERS)
+    parsed = f"{state_dir}/parsed/{uuid.uuid4().hex[:12]}"
+    pages.write.parquet(parsed)
+    pages = spark.read.parquet(parsed)
+    write_new_version(pages.filter("page is null").drop("page"), f"{state_dir}/quarantine")
+    log = spark.read.parquet(write_new_version(pages.filter("page is not null").select("page.*"), f"{state_dir}/log"))
+    mirror = spark.read.parquet(write_new_version(crm.object_mirror(crm.flatten_objects(log, CRM_NOW)), f"{state_dir}/mirror"))
+    lines = pages.groupBy("object_type").agg(F.count_distinct("run_date", "run_id", "attempt").alias("folders"),
+                                             F.count("page").alias("restored_rows"), F.count_if(F.col("page").isNull()).alias("quarantined_lines"))
+    objects = mirror.groupBy("object_type").agg(F.count(F.lit(1)).alias("objects"), F.count_if(F.col("deleted_at").isNull()).alias("live_objects"),
+                                                F.max("updated_at").alias("newest_updated_at"))
+    return lines.join(objects, "object_type", "left").fillna(0, ["objects", "live_objects"])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.hashing import sha256_hex_of
@@ -101,6 +103,42 @@ def seat_history(grid: DataFrame, prices: dict[str, float] = SEAT_PRICES) -> Dat
         change.alias("seat_change_type"), cost.alias("monthly_cost"))
 
 
+def history_with_export(history: DataFrame, export: DataFrame, exported_on: dt.date, next_export_on: dt.date | None = None) -> DataFrame:
+    """Stored seat history brought up to date by one more roster export, in any order of arrival.
+
+    ``export`` holds the ``member_snapshots`` of that day; ``next_export_on`` is the next later day that was
+    exported before, so a late export only counts until then. Only members whose state on the day differs
+    from the stored one get new versions; nothing is rebuilt from the snapshots. Equals ``seat_history``
+    over all exports, and loading a day again replaces it.
+    """
+    state, day = ["member_role", "member_status", "seat_tier", "is_present"], F.lit(exported_on)
+
+    def removed(on: Column) -> list[Column]:
+        return [on.alias("snapshot_date"), F.lit(None).cast("string").alias("member_role"), F.lit("removed").alias("member_status"),
+                F.lit(None).cast("string").alias("seat_tier"), F.lit(False).alias("is_present")]
+
+    def valid_on(on: Column) -> DataFrame:
+        return history.filter((F.col("valid_from") <= on) & F.coalesce(F.col("valid_to") >= on, F.lit(True))).select("user_email", *state)
+
+    listed = export.select("user_email", "member_role", F.lower("member_status").alias("member_status"), "seat_tier", F.lit(True).alias("is_present"))
+    stored = valid_on(day)
+    absent = stored.join(listed, "user_email", "left_anti").select("user_email", *removed(day)[1:])
+    now = listed.unionByName(absent)
+    same = F.lit(True)
+    for c in state:
+        same = same & F.col(f"now.{c}").eqNullSafe(F.col(f"stored.{c}"))
+    changed = now.alias("now").join(stored.alias("stored"), "user_email", "left").filter(~same).select("user_email")
+    kept = history.join(changed, "user_email", "left_semi").filter(F.col("valid_from") != day).select("user_email", F.col("valid_from").alias("snapshot_date"), *state)
+    points = kept.unionByName(now.join(changed, "user_email", "left_semi").withColumn("snapshot_date", day))
+    if next_export_on is not None:
+        later = F.lit(next_export_on)
+        goes_on = valid_on(later).join(changed, "user_email", "left_semi").withColumn("snapshot_date", later)
+        gone = changed.join(goes_on, "user_email", "left_anti").select("user_email", *removed(later))
+        points = points.filter(F.col("snapshot_date") != later).unionByName(goes_on).unionByName(gone)
+    rest = history.join(changed, "user_email", "left_anti")
+    return rest.unionByName(seat_history(points)).select(*history.columns)
+
+
 def roster_grain_violations(exports: DataFrame) -> DataFrame:
     """Export date and normalised email groups holding more than one roster row (NULL emails together)."""
     email = F.lower(F.trim(F.col("user_email")))

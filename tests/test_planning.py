@@ -58,11 +58,13 @@ def test_seed_and_raw_pages(spark, tmp_path):
     assert sorted((r.code, r.rate) for r in seed.collect()) == [("A", 1.5), ("B", None)]
     pages = tmp_path / "pages"
     pages.mkdir()
-    (pages / "p1.json").write_text('{"id": "1", "n": 2}\n{"id": "2", "n": "bad"}\n')
-    out = read_raw_pages(spark, str(pages), "id string, n int", keep_payload=True)
-    rows = {r.id: (r.n, r.raw_json) for r in out.collect()}
-    assert rows["1"][0] == 2 and rows["2"][0] is None and rows["2"][1].startswith('{"id": "2"')
-    assert out.filter(F.col("source_file").endswith("p1.json")).count() == 2
+    # The last four lines are broken on purpose.
+    lines = ['{"id": "1", "n": 2}', '{"id": "2", "n": "bad"}', "{}", '{"id": "3', "[1]", '"text"', '{"id": "4"} x']
+    (pages / "p1.json").write_text("\n".join(lines))
+    out = read_raw_pages(spark, str(pages), "id string, n int")
+    assert out.filter(F.col("source_file").endswith("p1.json")).count() == 7
+    found = {r.raw_json: r.page and (r.page.id, r.page.n) for r in out.collect()}
+    assert found == dict(zip(lines, [("1", 2), ("2", None), (None, None), None, None, None, None]))
 
 
 def test_clear_to_build_reaches_every_status(spark):
