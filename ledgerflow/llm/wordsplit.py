@@ -31,7 +31,7 @@ _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Distinct words remembered by one Python worker before it starts afresh (about 300 MB).
 MAX_REMEMBERED_WORDS = 2_000_000
 # Characters handled at once; a longer text is cut between words.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 # A place where every pattern above ends a word, whatever stands around it.
 _WORD_END = regex.compile(r"\p{L}(?=\P{L})|\S(?=\s)")
 
@@ -190,7 +190,7 @@ class WordEncoder:
 
     def _lookup(self, text: str, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Index of each word in the remembered ids; words not seen before are encoded."""
-        up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
+        up, down = _powers(1 << max(19, int(len(codes)).bit_length()))
         value = codes.astype(np.uint64)
         value += np.uint64(1)
         value *= _MIX_A
@@ -201,6 +201,7 @@ class WordEncoder:
         sums[0] = 0
         np.cumsum(value, out=sums[1:])
         keys = (sums[ends] - sums[starts]) * down[starts]
+        del value, sums  # as long as the texts, and not needed any more
         groups, distinct = pd.factorize(keys)
         if self.count + len(distinct) > MAX_REMEMBERED_WORDS:
             self._forget()
