@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.wordsplit import LETTER, NUMBER, SPACE, WordEncoder
+from ledgerflow.llm.wordsplit import LETTER, NUMBER, SPACE, WordEncoder, every_character
 
 # Leaf of a position where no mergeable pair begins; it stands above every rank and position.
 NO_PAIR = 1 << 62
@@ -33,7 +33,7 @@ _DOCUMENTS = 512
 def character_classes() -> np.ndarray:
     """Class of every code point by the Unicode version of the library whose ids are matched."""
     table = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = every_character()
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
         # With single bytes as its only tokens, the library returns the characters that match.
         single = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})

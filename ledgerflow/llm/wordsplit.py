@@ -36,11 +36,17 @@ BATCH_CHARS = 1 << 19
 _WORD_END = regex.compile(r"\p{L}(?=\P{L})|\S(?=\s)")
 
 
+def every_character() -> str:
+    """All code points in order, made without a million small strings."""
+    codes = np.arange(0x110000, dtype="<u4")
+    return codes[(codes < 0xD800) | (codes >= 0xE000)].tobytes().decode("utf-32-le")
+
+
 @lru_cache(1)
 def character_classes() -> np.ndarray:
     """Class of every code point: letter, number, white space or other."""
     table = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = every_character()
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         for m in regex.finditer(pattern, every):
             start, end = ord(m[0][0]), ord(m[0][-1]) + 1
@@ -290,7 +296,7 @@ def library_encoder(path: str) -> WordEncoder:
         return WordEncoder(many, whole, special, spaced=True)
     # A pattern written in the file is matched by an engine with a Unicode version of its own.
     classes = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = every_character()
     for kind, others in ((LETTER, r"\P{L}+"), (NUMBER, r"\P{N}+"), (SPACE, r"\S+")):
         found = normalizers.Replace(Regex(others), "").normalize_str(every)
         classes[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
