@@ -90,7 +90,7 @@ def test_warehouse_build_passes_grain_checks(spark, small_dir, tmp_path):
     report = build_selector(spark, small_dir, "finance", str(tmp_path / "finance")).collect()
     assert [r.model for r in report] == [name for name, _, _ in SELECTORS["finance"]]
     assert all(r.status == "pass" for r in report)
-    assert spark.read.parquet(str(tmp_path / "finance" / "seat_history")).count() == report[-1].rows
+    assert all(spark.read.parquet(str(tmp_path / "finance" / r.model)).count() == r.rows for r in report)
 
 
 def test_conform(spark):
