@@ -4,12 +4,14 @@ A fingerprint sums up a text in 64 bits; texts that share most of their word shi
 few bits. Distinct fingerprints are dealt to shards by their Hamming distance to vantage points:
 each level of the tree has one vantage point and a radius. By the triangle inequality two
 fingerprints within ``max_bits`` have nearly equal distances to any vantage point, so only those
-just inside a radius also visit the outer branch, and every close pair meets in some shard.
+just inside a radius also visit the outer branch, and every close pair meets in some shard. Shards
+that stay large are split on by vantage points of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from math import ceil, log
 
@@ -17,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components, local_labels
@@ -26,8 +28,12 @@ from ledgerflow.session import new_work_dir
 SEED = 42
 # Fingerprints wanted in one shard; comparing them takes a few milliseconds.
 SHARD_ROWS = 2_000
-# A shard above this size holds a crowd of near copies, which distances cannot split further.
+# Larger shards are split again, by the best of a few vantage points among their own fingerprints.
 CROWD_ROWS = 8 * SHARD_ROWS
+VANTAGE_CHOICES = 4
+# A vantage point splits a shard if no branch has more than the first share of it, and both together
+# have at most the second, as rows near the radius visit both.
+LARGEST_BRANCH, BOTH_BRANCHES = 0.8, 1.25
 # Shingles whose bits are counted at once, which bounds memory for very long texts.
 _CHUNK = 1 << 16
 
@@ -92,8 +98,7 @@ def close_links(prints: DataFrame, max_bits: int, work_dir: str, shard_rows: int
             yield pd.DataFrame({"shard": shard, "bits": bits})
 
     prints.select("bits").mapInPandas(deal, "shard bigint, bits bigint").write.parquet(f"{work_dir}/shards")
-    dealt = prints.sparkSession.read.parquet(f"{work_dir}/shards")
-    crowds = dealt.groupBy("shard").count().filter(F.col("count") > crowd_rows).select("shard")
+    fitting, tight = split_crowds(prints.sparkSession.read.parquet(f"{work_dir}/shards"), max_bits, crowd_rows, work_dir)
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         bits = np.sort(frame["bits"].to_numpy())
@@ -108,12 +113,51 @@ def close_links(prints: DataFrame, max_bits: int, work_dir: str, shard_rows: int
         linked = np.flatnonzero(label != np.arange(len(bits)))
         return pd.DataFrame({"a": bits[linked], "b": bits[label[linked]]})
 
-    sparse = dealt.join(crowds, "shard", "left_anti").groupBy("shard").applyInPandas(search, "a bigint, b bigint")
-    return sparse.union(_crowd_links(dealt.join(crowds, "shard", "left_semi").select("bits").distinct(), max_bits))
+    return (fitting.groupBy("shard").applyInPandas(search, "a bigint, b bigint")
+            .union(_crowd_links(tight.select("bits").distinct(), max_bits)))
+
+
+def split_crowds(dealt: DataFrame, max_bits: int, crowd_rows: int, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(shard, bits)`` of shards with at most ``crowd_rows`` rows, and of those that no vantage point splits.
+
+    A large shard mostly holds several crowds of near copies far from each other. A fingerprint of the
+    shard then has one of them close by and the others far away, with few rows near a radius between.
+    What cannot be split is one crowd around one text. Every pass writes what it has split.
+    """
+    spark = dealt.sparkSession
+    fitting, tight = [], []
+    for level in range(1 << 10):
+        own = [F.min_by("bits", F.xxhash64("bits", F.lit(i))) for i in range(VANTAGE_CHOICES)]
+        dealt.groupBy("shard").agg(F.count("*").alias("n"), F.array(*own).alias("vantage")).filter(F.col("n") > crowd_rows).write.parquet(f"{work_dir}/large={level}")
+        large = spark.read.parquet(f"{work_dir}/large={level}")
+        if large.isEmpty():
+            fitting.append(dealt)
+            break
+        fitting.append(dealt.join(large, "shard", "left_anti"))
+        crowd = dealt.join(large, "shard")
+        distance = F.bit_count(F.col("bits").bitwiseXOR(F.col("v")))
+        at = (crowd.select("shard", "n", "bits", F.explode("vantage").alias("v")).groupBy("shard", "n", "v", distance.alias("distance")).count())
+        # At most 65 distances for each vantage point.
+        nearer = Window.partitionBy("shard", "v").orderBy("distance")
+        inner = F.sum("count").over(nearer.rangeBetween(Window.unboundedPreceding, -1))
+        apart = F.sum("count").over(nearer.rangeBetween(Window.unboundedPreceding, -max_bits - 1))
+        sizes = at.select("shard", "n", "v", F.col("distance").alias("radius"), F.coalesce(inner, F.lit(0)).alias("inner"),
+                          (F.col("n") - F.coalesce(apart, F.lit(0))).alias("outer"))
+        useful = (F.greatest("inner", "outer") <= LARGEST_BRANCH * F.col("n")) & (F.col("inner") + F.col("outer") <= BOTH_BRANCHES * F.col("n"))
+        best = F.min(F.struct(F.greatest("inner", "outer").alias("largest"), "v", "radius")).alias("best")
+        sizes.filter(useful).groupBy("shard").agg(best).select("shard", "best.v", "best.radius").write.parquet(f"{work_dir}/radius={level}")
+        chosen = spark.read.parquet(f"{work_dir}/radius={level}")
+        tight.append(crowd.join(chosen, "shard", "left_anti").select("shard", "bits"))
+        branches = F.array_compact(F.array(F.when(distance < F.col("radius"), 0), F.when(distance >= F.col("radius") - max_bits, 1)))
+        # Should two new shards get the same number, their rows are compared too, which does no harm.
+        (crowd.join(chosen, "shard").select("shard", "bits", F.explode(branches).alias("branch"))
+         .select(F.xxhash64("shard", "branch").alias("shard"), "bits").write.parquet(f"{work_dir}/split={level}"))
+        dealt = spark.read.parquet(f"{work_dir}/split={level}")
+    return reduce(DataFrame.union, fitting), reduce(DataFrame.union, tight, dealt.limit(0))
 
 
 def _crowd_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links within crowds: fingerprints that share a value reached by changing half the bits each.
+    """Links within a crowd that cannot be split: fingerprints that share a value reached by changing half the bits each.
 
     Two fingerprints within ``2k`` bits both reach some value by changing at most ``k`` bits, and
     those that share one are within ``2k``. A fingerprint has 65 such values for ``k = 1``, however

@@ -1,8 +1,9 @@
 """Toxicity by the nearest labelled examples.
 
-Terms are words and word beginnings that labelled toxic texts use far more often than clean ones,
-once or several times: a beginning that is harmless once may mark a toxic text when it comes back.
-A text becomes a TF-IDF vector over them, its nearest labelled examples by exact cosine vote
+Terms are all words of the labelled examples, and marks: word beginnings that toxic examples use far
+more often than clean ones, once or several times, as a beginning that is harmless once may mark a
+toxic text when it comes back. Marks weigh most, and the other words find like texts where there are
+none. A text becomes a TF-IDF vector over them, its nearest labelled examples by exact cosine vote
 with their similarity, and the share of toxic votes is turned into a probability by how examples
 with such a share were labelled. The examples lie in an inverted index cut into blocks; the largest
 weight of each term in a block bounds every score there, so most blocks are never opened.
@@ -13,11 +14,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass, field
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +29,20 @@ from ledgerflow.session import new_work_dir
 # Lengths of word beginnings, and how often a stem must occur to count as each of its terms.
 BEGINNINGS = range(3, 9)
 OCCURRENCES = (1, 2, 4)
-# Bounds of the fitted classifier: labelled examples of each class, and terms.
+# Bounds of the fitted classifier: labelled examples of each class, characters of one example, and marks.
 EXAMPLES_PER_CLASS = 3_000
-MAX_TERMS = 1024
+EXAMPLE_CHARACTERS = 1 << 20
+MAX_MARKS = 1024
+# Weight of a word that is no mark.
+WORD_WEIGHT = 0.05
 NEIGHBOURS = 15
-BLOCK = 64
-# Words remembered by a worker before it starts afresh.
-_REMEMBERED_WORDS = 1_000_000
+BLOCK = 512
+# A term in more than one of this many examples is frequent.
+FREQUENT = 16
+# Texts scored at once.
+_BATCH = 64
+# Words whose marks a worker remembers before it starts afresh.
+_REMEMBERED_WORDS = 200_000
 _NONE: list[str] = []
 
 
@@ -59,60 +69,115 @@ class NearestExamples:
 
     ``vectors`` holds, per example, its terms and weights. ``cell`` marks where each term's
     postings of each block begin; ``block_max`` holds each term's largest weight in each block.
+    Terms of more than one example in ``FREQUENT`` have a weight for every example in ``dense`` instead,
+    at ``row``, so that many texts at once can be scored by them.
     """
 
     n_terms: int
-    vectors: list[tuple[np.ndarray, np.ndarray]]
+    vectors: InitVar[list[tuple[np.ndarray, np.ndarray]]]
     postings: np.ndarray = field(init=False)
     weights: np.ndarray = field(init=False)
     cell: np.ndarray = field(init=False)
     block_max: np.ndarray = field(init=False)
-
-    def __post_init__(self):
-        blocks = -(-len(self.vectors) // BLOCK) or 1
-        sizes = [len(t) for t, _ in self.vectors]
-        example = np.repeat(np.arange(len(self.vectors)), sizes)
-        terms = np.concatenate([t for t, _ in self.vectors] or [np.empty(0, np.int64)]).astype(np.int64)
-        weights = np.concatenate([w for _, w in self.vectors] or [np.empty(0)])
-        order = np.lexsort((example, terms))
-        place = terms[order] * blocks + example[order] // BLOCK
+    dense: np.ndarray = field(init=False)
+    row: np.ndarray = field(init=False)
+
+    def __post_init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]):
+        blocks = -(-len(vectors) // BLOCK) or 1
+        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        terms = np.concatenate([t for t, _ in vectors] or [np.empty(0, np.int64)]).astype(np.int64)
+        weights = np.concatenate([w for _, w in vectors] or [np.empty(0)]).astype(np.float32)
+        frequent = np.flatnonzero(np.bincount(terms, minlength=self.n_terms) * FREQUENT > len(vectors))
+        self.row = np.full(self.n_terms, -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        rare = self.row[terms] < 0
+        self.dense = np.zeros((len(frequent), blocks * BLOCK))
+        self.dense[self.row[terms[~rare]], example[~rare]] = weights[~rare]
+        example, terms, weights = example[rare], terms[rare], weights[rare]
+        place = terms * blocks + example // BLOCK
+        order = np.argsort(place, kind="stable")
         self.postings, self.weights = example[order], weights[order]
-        self.cell = np.searchsorted(place, np.arange(self.n_terms * blocks + 1))
-        self.block_max = np.zeros(self.n_terms * blocks)
-        np.maximum.at(self.block_max, place, self.weights)
+        self.cell = np.searchsorted(place[order], np.arange(self.n_terms * blocks + 1)).astype(np.int32)
+        self.block_max = np.zeros(self.n_terms * blocks, np.float32)
+        np.maximum.at(self.block_max, place, weights)
         self.block_max = self.block_max.reshape(self.n_terms, blocks)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def frequent_scores(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent terms add to the cosine of each vector with each example."""
+        weights = np.zeros((len(vectors), len(self.dense)))
+        for i, (terms, w) in enumerate(vectors):
+            row = self.row[terms]
+            weights[i, row[row >= 0]] = w[row >= 0]
+        return weights @ self.dense
+
+    def _open(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
+        """Add the postings of ``terms`` in ``blocks`` to ``scores``."""
+        cells = (terms[:, None] * self.block_max.shape[1] + blocks).ravel()
+        first = self.cell[cells].astype(np.int64)
+        sizes = self.cell[cells + 1] - first
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores += np.bincount(self.postings[at], np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weights[at], len(scores))
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1,
+               frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples and their cosines, best first, ties to the lower index.
 
-        Examples without a common term never count; ``skip`` leaves out one example.
+        Examples without a common term never count; ``skip`` leaves out one example. ``frequent`` is
+        the vector's row of ``frequent_scores``, if known; it is overwritten.
         """
-        blocks = self.block_max.shape[1]
-        bound = weights @ self.block_max[terms]
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            # The slack covers rounding: bounds and scores add the same terms in another order.
-            if bound[b] <= 0 or len(best) == k and bound[b] < scores[-1] - 1e-12:
-                break
-            block = np.zeros(BLOCK)
-            for t, w in zip(terms * blocks + b, weights):
-                lo, hi = self.cell[t], self.cell[t + 1]
-                block[self.postings[lo:hi] - b * BLOCK] += w * self.weights[lo:hi]
-            if skip // BLOCK == b:
-                block[skip % BLOCK] = 0
-            found = np.flatnonzero(block)
-            best, scores = np.concatenate([best, found + b * BLOCK]), np.concatenate([scores, block[found]])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-        return best, scores
+        scores = self.frequent_scores([(terms, weights)])[0] if frequent is None else frequent
+        if skip >= 0:
+            scores[skip] = -np.inf
+        rare = self.row[terms] < 0
+        terms, weights = terms[rare], weights[rare]
+        by_block = scores.reshape(-1, BLOCK)
+        bound = by_block.max(axis=1) + weights @ self.block_max[terms]
+        best = int(np.argmax(bound))
+        self._open(np.array([best]), terms, weights, scores)
+        # The slack covers rounding: bounds and scores add the same terms in another order.
+        bar = np.partition(by_block[best], -k)[-k] - 1e-9
+        reached = bound >= bar
+        by_block[~reached] = 0
+        reached[best] = False
+        if reached.any():
+            self._open(np.flatnonzero(reached), terms, weights, scores)
+        found = np.flatnonzero(scores >= max(np.partition(scores, -k)[-k], 1e-12))
+        found = found[np.lexsort((found, -scores[found]))[:k]]
+        return found, scores[found]
+
+
+class TermCounts(NamedTuple):
+    """Occurrences in one text: of marks by their index, and of all words by their hash."""
+
+    marks: dict[int, int]
+    words: np.ndarray
+    counts: np.ndarray
+
+
+@dataclass
+class Vocabulary:
+    """Marks, then the sorted word hashes of all examples, and the weight of each."""
+
+    marks: list[tuple[str, int]]
+    words: np.ndarray
+    idf: np.ndarray
+
+    def vector(self, text: TermCounts) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and TF-IDF weights of a text, of unit length; words that no example has are left out."""
+        at = np.searchsorted(self.words, text.words)
+        known = at < len(self.words)
+        known[known] = self.words[at[known]] == text.words[known]
+        terms = np.concatenate([np.fromiter(text.marks, np.int64, len(text.marks)), at[known] + len(self.marks)])
+        counts = np.concatenate([np.fromiter(text.marks.values(), np.int64, len(text.marks)), text.counts[known]])
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return terms, weights / np.sqrt(weights @ weights) if len(terms) else weights
 
 
 @dataclass
 class ToxicityModel:
     """Labelled examples, their terms, and the map from toxic vote share to probability."""
 
-    terms: list[tuple[str, int]]
-    idf: np.ndarray
+    vocabulary: Vocabulary
     example_ids: np.ndarray
     labels: np.ndarray
     index: NearestExamples
@@ -120,50 +185,45 @@ class ToxicityModel:
     vote_values: np.ndarray
     without_terms: float
 
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        return tf_idf(counts, self.idf)
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], own: bool = False) -> Iterator[tuple[float | None, np.ndarray, np.ndarray]]:
+        """Per vector the toxic share of the similarity-weighted votes, the voters and their cosines.
 
-    def votes(self, counts: dict[int, int], skip: int = -1) -> tuple[float | None, np.ndarray, np.ndarray]:
-        """Toxic share of the similarity-weighted votes, the voters and their cosines."""
-        if not counts:
-            return None, np.empty(0, np.int64), np.empty(0)
-        found, cosines = self.index.search(*self.vector(counts), NEIGHBOURS, skip)
-        total = cosines.sum()
-        return (float(cosines @ self.labels[found] / total) if total > 0 else None), found, cosines
+        ``own`` says that the vectors are the examples, which do not vote on themselves.
+        """
+        for at in range(0, len(vectors), _BATCH):
+            batch = vectors[at:at + _BATCH]
+            for i, (vector, frequent) in enumerate(zip(batch, self.index.frequent_scores(batch)), at):
+                found, cosines = self.index.search(*vector, NEIGHBOURS, i if own else -1, frequent)
+                total = cosines.sum()
+                yield (float(cosines @ self.labels[found] / total) if total > 0 else None), found, cosines
 
     def probability(self, share: float | None) -> float:
         return self.without_terms if share is None else float(np.interp(share, self.vote_steps, self.vote_values))
 
 
-def tf_idf(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    terms = np.fromiter(sorted(counts), np.int64, len(counts))
-    weights = (1 + np.log([counts[t] for t in terms.tolist()])) * idf[terms]
-    return terms, weights / np.sqrt(weights @ weights)
-
-
 class TermCounter:
-    """Counts the model's terms in whole texts; remembers which stems matter in each word seen."""
+    """Counts marks and words in whole texts; remembers which marks begin each word seen."""
 
-    def __init__(self, terms: list[tuple[str, int]]):
+    def __init__(self, marks: list[tuple[str, int]]):
         self.levels: dict[str, list[tuple[int, int]]] = {}
-        for i, (stem, least) in enumerate(terms):
+        for i, (stem, least) in enumerate(marks):
             self.levels.setdefault(stem, []).append((least, i))
         self.relevant: dict[str, list[str]] = {}
 
-    def __call__(self, text: str | None) -> dict[int, int]:
-        """Term index to the number of occurrences of its stem, for every term that is reached."""
-        if not text or not self.levels:
-            return {}
+    def __call__(self, text: str | None) -> TermCounts:
         if len(self.relevant) > _REMEMBERED_WORDS:
             self.relevant.clear()
+        words = Counter(_WORDS.findall((text or "").lower()))
         counts: Counter[str] = Counter()
-        for word, n in Counter(_WORDS.findall(text.lower())).items():
+        for word, n in words.items():
             found = self.relevant.get(word)
             if found is None:
                 found = self.relevant[word] = [s for s in stems(word) if s in self.levels] or _NONE
             for stem in found:
                 counts[stem] += n
-        return {i: n for stem, n in counts.items() for least, i in self.levels[stem] if n >= least}
+        return TermCounts({i: n for stem, n in counts.items() for least, i in self.levels[stem] if n >= least},
+                          np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)),
+                          np.fromiter(words.values(), np.int64, len(words)))
 
 
 def monotone_map(shares: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,9 +244,11 @@ def monotone_map(shares: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, examples_per_class: int = EXAMPLES_PER_CLASS,
-        max_terms: int = MAX_TERMS) -> ToxicityModel:
+        max_marks: int = MAX_MARKS) -> ToxicityModel:
     """Fit on a bounded sample: at most ``examples_per_class`` labelled rows of each class.
 
+    A text of more than ``EXAMPLE_CHARACTERS`` is no example.
+
     ``labels(doc_id, toxic)`` may repeat or miss documents; a document labelled both ways counts as
     toxic, null labels are ignored. ``learn_from`` is a condition on ``doc_id``. The sample takes the
     rows with the smallest hashes of ``doc_id``, so it is the same in every run.
@@ -198,7 +260,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, examples_per_cla
     picked = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples_per_class) for y in (0, 1)]
     work = new_work_dir(spark, "toxicity")
     # At most two classes of examples_per_class ids, so they fit in every task.
-    (docs.select(F.col("doc_id").cast("bigint"), "text").filter("text is not null")
+    (docs.select(F.col("doc_id").cast("bigint"), "text").filter(F.length("text") <= EXAMPLE_CHARACTERS)
      .join(F.broadcast(picked[0].union(picked[1])), "doc_id").write.parquet(f"{work}/examples"))
     examples = spark.read.parquet(f"{work}/examples").repartition(8)
 
@@ -222,36 +284,42 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, examples_per_cla
     share = F.col("t") / (F.col("t") + F.col("c"))
     surprise = 2 * (F.col("t") * F.log(share / expected) + F.when(F.col("c") > 0, F.col("c") * F.log((1 - share) / (1 - expected))).otherwise(0))
     chosen = (counted.filter((surprise > 25) & (rate > 4 * F.col("c") / max(n_clean, 1)))
-              .orderBy(surprise.desc(), "stem", "least").limit(max_terms).collect()) if n_toxic and n_clean else []
-    terms = [(r["stem"], r["least"]) for r in chosen]
+              .orderBy(surprise.desc(), "stem", "least").limit(max_marks).collect()) if n_toxic and n_clean else []
+    marks = [(r["stem"], r["least"]) for r in chosen]
     idf = np.array([np.log((1 + n_toxic + n_clean) / (1 + r["t"] + r["c"])) + 1 for r in chosen])
 
-    def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = TermCounter(terms)
+    def term_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = TermCounter(marks)
         for frame in frames:
-            counts = [count(t) for t in frame["text"]]
+            found = [count(t) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"],
-                                "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
+                                "marks": [list(c.marks) for c in found], "mark_counts": [list(c.marks.values()) for c in found],
+                                "words": [c.words.tobytes() for c in found], "word_counts": [c.counts.astype(np.int32).tobytes() for c in found]})
 
-    # Bounded by the sample and max_terms.
-    rows = examples.mapInPandas(vectors, "doc_id bigint, toxic int, terms array<int>, counts array<int>").collect()
+    # Bounded by the sample: its texts are neither more nor longer than the parameters allow.
+    rows = examples.mapInPandas(term_counts, "doc_id bigint, toxic int, marks array<int>, mark_counts array<int>, "
+                                             "words binary, word_counts binary").collect()
     weight = {y: totals[y] / max(sizes.get(y, 0), 1) for y in totals}
-    return _assemble(terms, idf, rows, weight)
+    return _assemble(marks, idf, rows, weight)
 
 
-def _assemble(terms: list[tuple[str, int]], idf: np.ndarray, rows: list, class_weight: dict[int, float]) -> ToxicityModel:
-    """Index the examples that hold terms and calibrate by letting the others vote on each."""
-    empty = [r for r in rows if not r["terms"]]
+def _assemble(marks: list[tuple[str, int]], mark_idf: np.ndarray, rows: list, class_weight: dict[int, float]) -> ToxicityModel:
+    """Index all examples and calibrate by letting the others vote on each."""
+    texts = [TermCounts(dict(zip(r["marks"], r["mark_counts"])), np.frombuffer(r["words"], np.uint64), np.frombuffer(r["word_counts"], np.int32))
+             for r in rows]
+    words, found_in = np.unique(np.concatenate([t.words for t in texts] or [np.empty(0, np.uint64)]), return_counts=True)
+    idf = np.concatenate([mark_idf, WORD_WEIGHT * (np.log((1 + len(rows)) / (1 + found_in)) + 1)])
+    vocabulary = Vocabulary(marks, words, idf)
     # Examples with the same main term stand together, which keeps the bounds of a block tight.
-    held = [(r, dict(zip(r["terms"], r["counts"]))) for r in rows if r["terms"]]
-    held.sort(key=lambda x: (min(x[1], key=lambda t: (-x[1][t] * idf[t], t)), x[0]["doc_id"]))
-    labels = np.array([r["toxic"] for r, _ in held], float)
-    index = NearestExamples(len(terms), [tf_idf(c, idf) for _, c in held])
-    toxic = sum(class_weight[1] for r in empty if r["toxic"])
-    clean = sum(class_weight[0] for r in empty if not r["toxic"])
-    model = ToxicityModel(terms, idf, np.array([r["doc_id"] for r, _ in held], np.int64), labels, index,
+    held = [(r, *vocabulary.vector(t)) for r, t in zip(rows, texts)]
+    held.sort(key=lambda x: (int(x[1][np.argmax(x[2])]) if len(x[1]) else -1, x[0]["doc_id"]))
+    labels = np.array([r["toxic"] for r, *_ in held], float)
+    toxic = sum(class_weight[1] for r in rows if r["toxic"] and not r["marks"])
+    clean = sum(class_weight[0] for r in rows if not r["toxic"] and not r["marks"])
+    model = ToxicityModel(vocabulary, np.array([r["doc_id"] for r, *_ in held], np.int64), labels,
+                          NearestExamples(len(idf), [v for _, *v in held]),
                           np.array([0.0, 1.0]), np.array([0.0, 1.0]), (toxic + 0.5) / (toxic + clean + 1))
-    shares = [model.votes(c, skip=i)[0] for i, (_, c) in enumerate(held)]
+    shares = [share for share, *_ in model.votes([v for _, *v in held], own=True)]
     voted = np.array([s is not None for s in shares], bool)
     weights = np.array([class_weight[int(y)] for y in labels])
     model.vote_steps, model.vote_values = monotone_map(np.array([s for s in shares if s is not None], float),
@@ -260,26 +328,25 @@ def _assemble(terms: list[tuple[str, int]], idf: np.ndarray, rows: list, class_w
 
 
 @lru_cache(1)
-def _term_counter(terms: tuple[tuple[str, int], ...]) -> TermCounter:
+def _term_counter(marks: tuple[tuple[str, int], ...]) -> TermCounter:
     """One counter per worker and model, so that words are remembered from batch to batch."""
-    return TermCounter(list(terms))
+    return TermCounter(list(marks))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """Struct ``(score, evidence)`` of a text column.
 
     ``score`` is the probability that the whole text is toxic. ``evidence`` lists the three nearest
-    examples with cosine and label. A null or empty text, or one without any term, gets the rate of
-    toxic examples without terms and no evidence.
+    examples with cosine and label. A null or empty text, or one that shares no word with an
+    example, gets the rate of toxic examples without marks and no evidence.
     """
     shared = spark.sparkContext.broadcast(model)  # bounded by the fit's parameters
 
     @F.pandas_udf("score double, evidence array<struct<doc_id: bigint, cosine: double, toxic: int>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
         m, scores, evidence = shared.value, [], []
-        count = _term_counter(tuple(m.terms))
-        for text in texts:
-            share, found, cosines = m.votes(count(text))
+        count = _term_counter(tuple(m.vocabulary.marks))
+        for share, found, cosines in m.votes([m.vocabulary.vector(count(text)) for text in texts]):
             scores.append(m.probability(share))
             evidence.append([{"doc_id": int(m.example_ids[i]), "cosine": float(c), "toxic": int(m.labels[i])}
                              for i, c in zip(found[:3], cosines[:3])])

@@ -55,6 +55,22 @@ def test_close_fingerprints_meet_in_some_shard_and_in_crowds(spark):
         assert all(len(g) == 1 for g in groups.values()) and len(groups) == len(set(want))
 
 
+def test_crowds_apart_are_split_and_one_crowd_is_not(spark):
+    rng = random.Random(8)
+    values = np.array(sorted({c ^ 1 << i ^ 1 << j for c in [rng.getrandbits(64) for _ in range(4)] for i in range(0, 64, 16) for j in range(64)}), np.uint64)
+    rows = spark.createDataFrame([(0, b) for b in values.view(np.int64).tolist()], "shard bigint, bits bigint")
+    close = np.bitwise_count(values[:, None] ^ values) <= 2
+    for crowd_rows, splits_all in ((300, True), (30, False)):
+        fitting, tight = simhash.split_crowds(rows, 2, crowd_rows, new_work_dir(spark, "t"))
+        shards = {"tight": {r.bits for r in tight.collect()}}
+        for r in fitting.collect():
+            shards.setdefault(r.shard, set()).add(r.bits)
+        assert splits_all == (not shards["tight"])
+        assert all(len(s) <= crowd_rows for name, s in shards.items() if name != "tight")
+        held = np.array([[b in s for b in values.view(np.int64).tolist()] for s in shards.values()])
+        assert not (close & ~(held.T.astype(int) @ held > 0)).any()
+
+
 def test_near_duplicates_of_odd_texts(spark):
     long = " ".join(f"word{i % 977}" for i in range(70_000))
     rows = [(5, "One two three four"), (3, "one TWO three\nfour"), (9, None), (8, " \t"), (7, ""), (2, "solo"), (4, long), (6, long), (None, "solo"), (2, "solo")]
@@ -92,7 +108,21 @@ def test_toxicity_learns_marked_words_and_skips_odd_texts(spark):
     assert docs.select(toxicity.toxicity(spark, empty, F.col("text"))["score"].alias("s")).filter("s between 0 and 1").count() == 404
 
 
-def test_nearest_examples_equal_a_full_scan():
+def test_texts_without_marks_have_like_examples(spark):
+    rng = random.Random(3)
+    topics = [[f"{t}{a}{b}" for a in "abcdef" for b in "klmnop"] for t in ("ba", "du")]
+    texts = [(i, " ".join(rng.choices(topics[i % 2], k=40)) + (" grumblefoo" if i % 8 < 2 else "")) for i in range(240)]  # a made-up insult
+    docs = documents(spark, texts)
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 8 < 2).cast("int").alias("toxic")), F.col("doc_id") < 200)
+    found = docs.filter("doc_id >= 200 and doc_id % 8 >= 2").select("doc_id", toxicity.toxicity(spark, model, F.col("text")).alias("t")).collect()
+    assert found and all(len(r.t.evidence) == 3 and r.t.score < 0.5 for r in found)
+    assert all(e.doc_id % 2 == r.doc_id % 2 and e.toxic == 0 for r in found for e in r.t.evidence)
+
+
+@pytest.mark.parametrize("frequent, block", [(16, 512), (1, 64), (10**9, 64)])
+def test_nearest_examples_equal_a_full_scan(monkeypatch, frequent, block):
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+    monkeypatch.setattr(toxicity, "BLOCK", block)
     rng = np.random.default_rng(3)
     vectors = []
     for _ in range(500):
