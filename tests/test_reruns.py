@@ -53,6 +53,13 @@ def test_a_large_archive_folder_has_several_writers(spark, tmp_path):
     assert len(list((tmp_path / "archive" / "object_type=deals").glob("part-*"))) > 1
 
 
+def test_small_archive_folders_are_one_file_however_the_input_is_split(spark, tmp_path):
+    df = spark.range(4_000, numPartitions=40).select((F.col("id") % 50).alias("run_id"), "id")
+    folders = write_raw_archive(df, str(tmp_path / "archive"), ["run_id"]).collect()
+    assert {r.records for r in folders} == {80} and len(folders) == 50
+    assert len(list((tmp_path / "archive").glob("run_id=*/part-*"))) == 50
+
+
 def test_a_partial_crm_load_keeps_other_watermarks(spark, small_dir, tmp_path):
     state, flat = str(tmp_path / "crm"), crm_jobs.flattened(spark, small_dir)
     crm_jobs.load_objects(spark, flat, state, "first")
