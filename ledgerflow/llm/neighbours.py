@@ -1,20 +1,18 @@
-"""Near-duplicate embeddings: every pair of vectors above a cosine, found by blocks of coordinates.
+"""Near-duplicate embeddings: every pair of vectors above a cosine, found slice by slice.
 
-Unit vectors are rotated onto their principal axes and cut into blocks of a few coordinates. Each
-block gets a share of the largest squared distance in proportion to the length it holds. If two
-vectors are close enough, at least one block stays within its share, so a range join of each block
-finds all candidates. They are then checked in full, and each pair counts in the first block that
-stays within its share, so no pair counts twice.
+Distinct vectors are ordered along the axis that holds most of their length and packed into slices of
+some thousand. Every slice meets every other that is near enough on that axis. Spark reads the slices
+again from the table that they were written to, so no vector is copied for the vectors it is compared
+with, and the disk in use grows in proportion to the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
-from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,83 +20,46 @@ from ledgerflow.llm.components import connected_components, local_labels
 from ledgerflow.llm.vectors import dimension, matrix, principal_axes, usable
 from ledgerflow.session import new_work_dir
 
-BLOCK_SIZE = 8
-# Rows of a cell held by one task; a fuller cell is split and its parts compared with one another.
-CELL_ROWS = 8_192
-_SLACK = 1e-9  # for rounding: shares are this much wider
-_PAIRS = 1 << 16  # pairs checked in full at once
-
-
-class BlockJoin:
-    """Geometry shared by all tasks: axes, each block's share, and the grid over its first coordinates."""
-
-    def __init__(self, axes: np.ndarray, energy: np.ndarray, min_cosine: float, rows: int):
-        self.size, self.min_cosine = len(axes), min_cosine
-        self.axes, self.edges = axes, list(range(0, self.size, BLOCK_SIZE))
-        # Spread the strong axes over all blocks, so that each block tells vectors apart.
-        order = np.argsort(np.arange(self.size) % len(self.edges), kind="stable")
-        self.axes = axes[:, order]
-        held = np.add.reduceat(energy[order], self.edges)
-        self.shares = (2 - 2 * min_cosine) * held / held.sum() + _SLACK
-        self.grid = min(BLOCK_SIZE, max(1, ceil(log2(max(rows, 1) / CELL_ROWS)))) if rows > CELL_ROWS else 0
-
-    def unit(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.sqrt((vectors ** 2).sum(1))[:, None] @ self.axes
-
-    def cells(self, rotated: np.ndarray, block: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-        """Row numbers, cell keys and whether they visit: each row's own cell, then later cells within reach."""
-        at, reach = self.edges[block], np.sqrt(self.shares[block])
-        places = rotated[:, at:at + self.grid] / (2 * reach)
-        home = np.floor(places).astype(np.int64)
-        rows = np.arange(len(rotated))
-        yield rows, self._key(home), False
-        for step in product((-1, 0, 1), repeat=home.shape[1]):
-            if step <= (0,) * len(step):
-                continue
-            near = np.ones(len(rows), bool)
-            for d, s in enumerate(step):
-                if s:  # the neighbour cell starts within half a side
-                    gap = places[:, d] - home[:, d] if s < 0 else home[:, d] + 1 - places[:, d]
-                    near &= gap <= 0.5 + 1e-6
-            if near.any():
-                yield rows[near], self._key(home[near] + np.array(step)), True
-
-    @staticmethod
-    def _key(cell: np.ndarray) -> np.ndarray:
-        """Exact for up to eight coordinates within 64 sides of the centre."""
-        key = np.zeros(len(cell), np.int64)
-        for d in range(cell.shape[1]):
-            key = key * 128 + (np.clip(cell[:, d], -63, 63) + 64)
-        return key
-
-    def links(self, block: int, a: np.ndarray, b: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Index pairs of linked rows that this block counts; ``within``: ``a`` is ``b``, each pair once."""
-        at = slice(self.edges[block], self.edges[block] + BLOCK_SIZE)
-        x, y = a[:, at], b[:, at]
-        left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        y_length = (y ** 2).sum(1)
-        for start in range(0, len(x), 512):
-            rows = x[start:start + 512]
-            apart = (rows ** 2).sum(1)[:, None] + y_length - 2 * (rows @ y.T)
-            i, j = np.nonzero(apart <= self.shares[block] + _SLACK)
-            i += start
-            if within:
-                i, j = i[j > i], j[j > i]
-            for p in range(0, len(i), _PAIRS):
-                u, v = i[p:p + _PAIRS], j[p:p + _PAIRS]
-                close = np.einsum("ij,ij->i", a[u], b[v]) >= self.min_cosine
-                u, v = u[close], v[close]
-                gaps = np.add.reduceat((a[u] - b[v]) ** 2, self.edges, axis=1) <= self.shares
-                counts = gaps.argmax(1) == block
-                left.append(u[counts])
-                right.append(v[counts])
-        return np.concatenate(left), np.concatenate(right)
-
-
-def _result(ids: np.ndarray, weights: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+# Vectors of a slice; two slices are held and compared at once.
+CELL_ROWS = 4_096
+_FILE_SLICES = 64  # slices in a file at most, as one task reads whole files
+_ROWS = 512  # rows compared with a slice at once
+_PAIRS = 1 << 16  # pairs checked in double precision at once
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, min_cosine: float, within: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of unit vectors with at least this cosine, some rows at a time; ``within``: ``a`` is ``b``, each pair once.
+
+    Single precision decides all pairs but those within its rounding error of the bound.
+    """
+    slack = (a.shape[1] + 8) * 2.0 ** -23
+    first, second = a.astype(np.float32), b.astype(np.float32).T
+    for start in range(0, len(a), _ROWS):
+        cosines = (first[start:start + _ROWS] @ second).ravel()
+        at = np.flatnonzero(cosines >= min_cosine - slack)
+        i, j = np.divmod(at, len(b))
+        i += start
+        if within:
+            at, i, j = at[j > i], i[j > i], j[j > i]
+        linked = cosines[at] > min_cosine + slack
+        unsure = np.flatnonzero(~linked)
+        for p in range(0, len(unsure), _PAIRS):
+            some = unsure[p:p + _PAIRS]
+            linked[some] = np.einsum("ij,ij->i", a[i[some]], b[j[some]]) >= min_cosine
+        if linked.any():
+            yield i[linked], j[linked]
+
+
+def _links(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...], min_cosine: float, within: bool) -> pa.RecordBatch:
     """Links of each vector found here, and one link that joins it to the rest of its group."""
-    links = np.bincount(i, weights[j], len(ids)) + np.bincount(j, weights[i], len(ids))
-    label = local_labels(len(ids), i, j)
+    ids, copies, shift = (a[0], a[1], 0) if within else (np.append(a[0], b[0]), np.append(a[1], b[1]), len(a[0]))
+    links, label = np.zeros(len(ids)), np.arange(len(ids))
+    for i, j in _pairs(a[2], b[2], min_cosine, within):
+        j = j + shift
+        links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+        # What was linked before is one link to the label, however many pairs it took.
+        known = np.flatnonzero(label != np.arange(len(ids)))
+        label = local_labels(len(ids), np.append(i, known), np.append(j, label[known]))
     some = np.flatnonzero(links)
     return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some].astype(np.int64)), pa.array(ids[label[some]])],
                                       ["vec_id", "links", "other"])
@@ -114,69 +75,71 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     """
     spark = vectors.sparkSession
     work = new_work_dir(spark, "neighbours")
-    source = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("v"))
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    number = np.dtype("<f4" if single else "<f8")
+    source = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<float>" if single else "array<double>").alias("v"))
     valid = source.filter(usable(F.col("v")) & F.exists("v", lambda x: x != 0))
     valid.groupBy("v").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).write.parquet(f"{work}/distinct")
     distinct = spark.read.parquet(f"{work}/distinct")
-    size, rows = dimension(distinct, "v"), distinct.count()
+    size, rows, slice_rows = dimension(distinct, "v"), distinct.count(), CELL_ROWS
     if not rows:
         return source.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    units = distinct.select(F.transform("v", lambda x: x / F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, y: a + y * y))).alias("u"))
-    join = BlockJoin(*principal_axes(units, "u", size), min_cosine, rows)
+    def units(raw: np.ndarray) -> np.ndarray:
+        return raw / np.sqrt((raw ** 2).sum(1))[:, None]
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(list(units(matrix(batch.column("v"), size))), pa.list_(pa.float64()))], ["u"])
+
+    axis = principal_axes(distinct.select("v").mapInArrow(scale, "u array<double>"), "u", size)[0][:, 0]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, copies = batch.column("vec_id").to_numpy(), batch.column("copies").to_numpy()
-            raw = matrix(batch.column("v"), size)
-            rotated, data = join.unit(raw), pa.array([r.tobytes() for r in raw], pa.binary())
-            for block in range(len(join.edges)):
-                for at, keys, visits in join.cells(rotated, block):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), block)), pa.array(keys), pa.array(np.full(len(at), visits)), pa.array(ids[at]),
-                         pa.array(copies[at]), data.take(pa.array(at))], ["block", "cell", "visits", "vec_id", "copies", "v"])
-
-    dealt = distinct.select("vec_id", "copies", "v").mapInArrow(
-        deal, "block bigint, cell bigint, visits boolean, vec_id bigint, copies bigint, v binary")
-    # A full cell has several parts. A row visits the later parts of its own cell, visitors all parts.
-    parts = (dealt.filter("not visits").groupBy("block", "cell").count()
-             .select("block", "cell", F.ceil(F.col("count") / CELL_ROWS).alias("parts")))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    first = F.when(F.col("visits"), F.lit(0).cast("bigint")).otherwise(own)
-    placed = (dealt.join(parts, ["block", "cell"]).withColumn("part", F.explode(F.sequence(first, F.col("parts") - 1)))
-              .withColumn("visits", F.col("visits") | (F.col("part") != own)))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, held, ids, copies, compared = None, [], None, None, False
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(units(matrix(batch.column("v"), size)) @ axis)], ["vec_id", "copies", "v", "place"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held, count = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("block", "cell", "part", "visits")], 1)
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                key, visits, some = tuple(keys[a, :3]), keys[a, 3], batch.slice(a, b - a)
-                raw = np.frombuffer(b"".join(some.column("v").to_pylist())).reshape(-1, size)
-                group = (some.column("vec_id").to_numpy(), some.column("copies").to_numpy(), join.unit(raw))
-                if key != here:
-                    if held and not compared:
-                        yield _within(join, here[0], held)
-                    here, held, compared = key, [], False
-                if not visits:
-                    held.append(group)
-                    continue
-                if held and not compared:
-                    yield _within(join, here[0], held)
-                    held, compared = [tuple(np.concatenate(x) for x in zip(*held))], True
-                if held:
-                    i, j = join.links(int(here[0]), group[2], held[0][2], False)
-                    ids, copies = np.append(group[0], held[0][0]), np.append(group[1], held[0][1])
-                    yield _result(ids, copies, i, j + len(group[0]))
-        if held and not compared:
-            yield _within(join, here[0], held)
-
-    keys = ["block", "cell", "part"]
-    found = (placed.repartition(*keys).sortWithinPartitions(*keys, "visits").select(*keys, "visits", "vec_id", "copies", "v")
-             .mapInArrow(search, "vec_id bigint, links bigint, other bigint"))
-    found.write.parquet(f"{work}/links")
+            while batch.num_rows:
+                some = batch.slice(0, slice_rows - count)
+                batch = batch.slice(some.num_rows)
+                held.append((some.column("place").to_numpy(), some.column("vec_id").to_numpy(), some.column("copies").to_numpy(),
+                             matrix(some.column("v"), size).astype(number)))
+                count += some.num_rows
+                if count == slice_rows:
+                    yield _slice(first, held)
+                    first, held, count = first + 1, [], 0
+        if held:
+            yield _slice(first, held)
+
+    slices = -(-rows // slice_rows)
+    files = max(min(slices, spark.sparkContext.defaultParallelism), -(-slices // _FILE_SLICES))
+    placed = distinct.select("vec_id", "copies", "v").mapInArrow(place, f"vec_id bigint, copies bigint, v {source.schema['v'].dataType.simpleString()}, place double")
+    # Rows are up to a megabyte long, so the writer has to look at its buffer after every few of them.
+    (placed.repartitionByRange(files, "place", "vec_id").sortWithinPartitions("place", "vec_id")
+     .mapInArrow(pack, "slice bigint, low double, high double, ids binary, copies binary, v binary")
+     .write.option("parquet.block.size.row.check.min", "4").option("parquet.page.size.row.check.min", "4").parquet(f"{work}/slices"))
+    packed = spark.read.parquet(f"{work}/slices")
+    left, right = (packed.select([F.col(c).alias(f"{side}_{c}") for c in packed.columns]) for side in "ab")
+    reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + 1e-6
+    near = ((F.col("a_slice") <= F.col("b_slice")) & (F.col("a_low") <= F.col("b_high") + reach) & (F.col("b_low") <= F.col("a_high") + reach))
+    # This join reads both sides where they lie: it neither shuffles them nor sends them to every executor.
+    met = left.join(right.hint("shuffle_replicate_nl"), near)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def opened(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, ...]:
+            ids, copies, v = (batch.column(f"{side}_{c}")[row].as_buffer() for c in ("ids", "copies", "v"))
+            return np.frombuffer(ids, np.int64), np.frombuffer(copies, np.int64), units(np.frombuffer(v, number).reshape(-1, size).astype(np.float64))
+
+        here, a = None, None
+        for batch in batches:
+            for row, (one, other) in enumerate(zip(batch.column("a_slice").to_pylist(), batch.column("b_slice").to_pylist())):
+                if one != here:
+                    here, a = one, opened(batch, row, "a")
+                yield _links(a, a if one == other else opened(batch, row, "b"), min_cosine, one == other)
+
+    met.select("a_slice", "b_slice", *[f"{side}_{c}" for side in "ab" for c in ("ids", "copies", "v")]).mapInArrow(
+        compare, "vec_id bigint, links bigint, other bigint").write.parquet(f"{work}/links")
     found = spark.read.parquet(f"{work}/links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")), f"{work}/groups")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
@@ -187,6 +150,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _within(join: BlockJoin, block: int, held: list[tuple]) -> pa.RecordBatch:
-    ids, copies, rotated = (np.concatenate(x) for x in zip(*held))
-    return _result(ids, copies, *join.links(int(block), rotated, rotated, True))
+def _slice(number: int, held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    places, ids, copies, v = (np.concatenate(x) for x in zip(*held))
+    return pa.RecordBatch.from_arrays([pa.array([x]) for x in (number, places[0], places[-1], ids.tobytes(), copies.tobytes(), v.tobytes())],
+                                      ["slice", "low", "high", "ids", "copies", "v"])

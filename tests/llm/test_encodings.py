@@ -147,6 +147,19 @@ def test_linked_vectors_equal_a_full_scan(spark, monkeypatch, cell_rows):
         **{i: (int(n), int(c), i == c) for i, n, c in zip(ids, near.sum(1), label)}, **{i: (0, i, True) for i in range(2001, 2006)}}
 
 
+def test_linking_vectors_writes_no_copies_for_each_slice(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 50)
+    rng, tables = np.random.default_rng(4), {}
+    for rows in (500, 2_000):
+        monkeypatch.setattr(neighbours, "new_work_dir", lambda *_: str(tmp_path / f"{rows}"))
+        vectors = [(i, v) for i, v in enumerate(rng.normal(size=(rows, 16)).tolist())]
+        linked = neighbours.linked_vectors(spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>"), 0.95)
+        assert linked.count() == rows
+        slices = spark.read.parquet(str(tmp_path / f"{rows}" / "slices"))
+        tables[rows] = sum(len(r.v) for r in slices.select("v").collect())
+    assert tables == {500: 500 * 16 * 8, 2_000: 2_000 * 16 * 8}
+
+
 def test_archives_hold_each_payload_once(spark):
     big = "<p>" + "é" * 30_000 + "\r\n\r\n</p>"
     pages = [(1, "http://a.test/x y", big), (2, None, "small"), (3, "http://a.test/3", "small"), (4, "u", big), (9, "v", big), (5, "w", None), (6, "w", ""), (None, "n", "no id")]
