@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -147,7 +147,8 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Keys of the remembered words in ascending order, and their indexes: a tenth of what a dictionary would take.
+        self.keys, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.clashing: dict[str, int] = {}  # words whose key belongs to another word
         self.count = self.used = self.spelled = 0
         self.flat, self.letters = np.empty(1 << 16, np.uint32), np.empty(1 << 16, np.uint32)
@@ -211,15 +212,19 @@ class WordEncoder:
         groups, distinct = pd.factorize(keys)
         if self.count + len(distinct) > MAX_REMEMBERED_WORDS:
             self._forget()
-        known = self.known
-        found = np.fromiter(map(known.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
+        at = np.searchsorted(self.keys, distinct)
+        found = np.full(len(distinct), -1)
+        held = np.flatnonzero(at < len(self.keys))
+        held = held[self.keys[at[held]] == distinct[held]]
+        found[held] = self.places[at[held]]
         new = np.flatnonzero(found < 0)
         if len(new):
             where = np.empty(len(distinct), np.int64)
             where[groups[::-1]] = np.arange(len(groups))[::-1]
             a, b = starts[where[new]].tolist(), ends[where[new]].tolist()
             found[new] = self._remember([text[i:j] for i, j in zip(a, b)])
-            known.update(zip(distinct[new].tolist(), found[new].tolist()))
+            new = new[np.argsort(distinct[new])]
+            self.keys, self.places = np.insert(self.keys, at[new], distinct[new]), np.insert(self.places, at[new], found[new])
         word = found[groups]
         for at in self._misread(word, codes, starts, ends).tolist():
             spelled = text[starts[at]:ends[at]]
