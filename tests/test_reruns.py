@@ -60,6 +60,15 @@ def test_small_archive_folders_are_one_file_however_the_input_is_split(spark, tm
     assert len(list((tmp_path / "archive").glob("run_id=*/part-*"))) == 50
 
 
+def test_an_extra_line_stands_once_in_every_archive_folder_without_a_file_of_its_own(spark, tmp_path):
+    df = spark.range(4_000, numPartitions=40).select(F.when(F.col("id") % 50 > 0, F.col("id") % 50).alias("run_id"), "id")
+    cut_off = '{"id": "1'  # deliberately damaged, made up for this test
+    folders = write_raw_archive(df, str(tmp_path / "archive"), ["run_id"], cut_off).collect()
+    assert {r.records for r in folders} == {80} and len(folders) == 50
+    files = [f.read_text().splitlines() for f in (tmp_path / "archive").glob("run_id=*/part-*")]
+    assert len(files) == 50 and all(len(lines) == 81 and lines.count(cut_off) == 1 for lines in files)
+
+
 def test_a_partial_crm_load_keeps_other_watermarks(spark, small_dir, tmp_path):
     state, flat = str(tmp_path / "crm"), crm_jobs.flattened(spark, small_dir)
     crm_jobs.load_objects(spark, flat, state, "first")
