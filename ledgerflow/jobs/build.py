@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.jobs import bom as bom_jobs
 from ledgerflow.jobs import fulfilment, quality, sheets
 from ledgerflow.jobs import spend as spend_jobs
-from ledgerflow.plans import bank, bom, crm, erp, revenue, sales, seats
+from ledgerflow.plans import bank, bom, crm, erp, revenue, sales, seats, spend
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.publish import publish_table
 from ledgerflow.sources.tables import Tables
@@ -36,6 +36,18 @@ def _edges(t: Tables, m: dict[str, DataFrame]) -> DataFrame:
     return crm.merge_edges(None, crm.flatten_edges(t.crm_edge_pages)[0])
 
 
+def _classified(m: dict[str, DataFrame]) -> DataFrame:
+    """Classified spend, written by the first model that reads it."""
+    if "classify_spend" not in m:
+        m["classify_spend"] = spend_jobs.written_once(spend.classify_spend(m["spend_transactions"]))
+    return m["classify_spend"]
+
+
+def _seat_charges(t: Tables, m: dict[str, DataFrame]) -> DataFrame:
+    paid = _classified(m)
+    return spend.seat_charges(m["seat_history"], m["member_snapshots"], paid, spend.seat_payer(paid), AS_OF)
+
+
 # Models per selector, upstream first, with the key each model is unique on.
 SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
     "ops": [
@@ -69,7 +81,7 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("delivery_transfers", lambda t, m: fulfilment.delivery_transfers(t.spark, t.tables_dir), ["picking_id"]),
         ("sale_order_line_details", lambda t, m: fulfilment.sale_order_line_details(t.spark, t.tables_dir), ["sale_order_line_id"]),
         ("stock_at_locations", lambda t, m: fulfilment.stock_at_locations(t.spark, t.tables_dir), ["quant_id"]),
-        ("clear_to_build", lambda t, m: sheets.clear_to_build(t.spark, t.tables_dir), ["snapshot_date", "product_id"]),
+        ("clear_to_build", lambda t, m: sheets.clear_to_build(t.spark, t.tables_dir, m["stock_on_hand"]), ["snapshot_date", "product_id"]),
     ],
     "revops": [
         ("crm_live_objects", _live_mirror, ["object_type", "object_id"]),
@@ -86,7 +98,7 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("arr_by_month", lambda t, m: revenue.arr_by_month(m["licence_months"], m["cloud_months"]),
          ["month_date", "licence_type_label"]),
         ("commissions", lambda t, m: revenue.commissions(m["crm_live_objects"], "2026"), ["commission_id"]),
-        ("nrr_by_quarter", lambda t, m: sheets.nrr_by_quarter(t.spark, t.tables_dir), ["year", "quarter", "product_type"]),
+        ("nrr_by_quarter", lambda t, m: sheets.nrr_by_quarter(t.spark, t.tables_dir, m["commissions"]), ["year", "quarter", "product_type"]),
         ("crm_deals_clean", lambda t, m: crm.clean_deals(m["crm_live_objects"]), ["deal_id"]),
         ("crm_line_items_clean", lambda t, m: crm.clean_line_items(m["crm_live_objects"]), ["line_item_id"]),
     ],
@@ -101,8 +113,8 @@ SELECTORS: dict[str, list[tuple[str, Build, list[str]]]] = {
         ("member_presence_grid", lambda t, m: seats.presence_grid(m["member_snapshots"]),
          ["user_email", "snapshot_date"]),
         ("seat_history", lambda t, m: seats.seat_history(m["member_presence_grid"]), ["user_email", "valid_from"]),
-        ("seat_charges", lambda t, m: spend_jobs.seat_charges(t.spark, t.tables_dir), ["month", "user_email"]),
-        ("spend_report", lambda t, m: spend_jobs.spend_report(t.spark, t.tables_dir), ["row_id"]),
+        ("seat_charges", _seat_charges, ["month", "user_email"]),
+        ("spend_report", lambda t, m: spend.spend_report(_classified(m), m["seat_charges"], spend.seat_payer(_classified(m))), ["row_id"]),
     ],
 }
 # Values that a model's column may hold besides NULL.

@@ -41,10 +41,14 @@ def sourcing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planning.sourcing_category(sheet_export_clean(spark, tables_dir))
 
 
-def clear_to_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shortage outlook per SKU from stock, open purchase order lines and the planning sheet."""
+def clear_to_build(spark: SparkSession, tables_dir: str, on_hand: DataFrame | None = None) -> DataFrame:
+    """Shortage outlook per SKU from stock, open purchase order lines and the planning sheet.
+
+    ``on_hand`` is the stock on hand, if it has been built already.
+    """
     t = Tables(spark, tables_dir)
-    on_hand = erp.stock_on_hand(erp.stock_move_legs(t.erp_stock_moves, t.erp_locations), t.erp_locations)
+    if on_hand is None:
+        on_hand = erp.stock_on_hand(erp.stock_move_legs(t.erp_stock_moves, t.erp_locations), t.erp_locations)
     orders = erp.live(record_table(spark, tables_dir, "erp_records", "erp_purchase_orders")).filter("state in ('sent', 'purchase')")
     lines = erp.live(record_table(spark, tables_dir, "erp_records", "erp_purchase_order_lines")).filter("display_type is null")
     left = F.col("product_qty") - F.coalesce("qty_received", F.lit(0.0))
@@ -83,9 +87,11 @@ def seat_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("total_completion_tokens").alias("completion_tokens"), F.round(F.sum("total_net_spend_usd"), 4).alias("net_spend_usd"))
 
 
-def nrr_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-recurring and recurring revenue per quarter and product type."""
-    return revenue.nrr_by_quarter(revenue_jobs.commissions(spark, tables_dir), _file(spark, tables_dir, "licence_price_lookup"),
+def nrr_by_quarter(spark: SparkSession, tables_dir: str, commissions: DataFrame | None = None) -> DataFrame:
+    """Non-recurring and recurring revenue per quarter and product type; ``commissions`` if they have been built already."""
+    if commissions is None:
+        commissions = revenue_jobs.commissions(spark, tables_dir)
+    return revenue.nrr_by_quarter(commissions, _file(spark, tables_dir, "licence_price_lookup"),
                                   _file(spark, tables_dir, "nrr_manual_amounts"))
 
 

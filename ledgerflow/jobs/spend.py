@@ -18,10 +18,11 @@ def classify_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.classify_spend(bank.spend_transactions(current_legs(spark, tables_dir), SPEND_SINCE))
 
 
-def _classified_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+def written_once(classified: DataFrame) -> DataFrame:
     """Classified spend written to the shared folder, as the payer, charges and report all read it."""
+    spark = classified.sparkSession
     path = f"{new_work_dir(spark, 'spend')}/classified"
-    classify_spend(spark, tables_dir).write.parquet(path)
+    classified.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -33,10 +34,10 @@ def _charges(spark: SparkSession, tables_dir: str, classified: DataFrame) -> Dat
 
 def seat_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One inferred charge per active AI seat and month."""
-    return _charges(spark, tables_dir, _classified_once(spark, tables_dir))
+    return _charges(spark, tables_dir, written_once(classify_spend(spark, tables_dir)))
 
 
 def spend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AI spend per payment, seat payments replaced by the seats' inferred charges."""
-    classified = _classified_once(spark, tables_dir)
+    classified = written_once(classify_spend(spark, tables_dir))
     return spend.spend_report(classified, _charges(spark, tables_dir, classified), spend.seat_payer(classified))

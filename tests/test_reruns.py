@@ -12,7 +12,8 @@ from ledgerflow.functions.text import display_name_from_email
 from ledgerflow.jobs import bank as bank_jobs
 from ledgerflow.jobs import crm as crm_jobs
 from ledgerflow.jobs import erp as erp_jobs
-from ledgerflow.plans import crm
+from ledgerflow.jobs.build import SELECTORS, build_selector
+from ledgerflow.plans import bank, crm
 from ledgerflow.sources.landing import write_raw_archive
 from ledgerflow.sources.tables import Tables
 from ledgerflow.sources.versions import read_latest
@@ -114,3 +115,11 @@ def test_clean_deals_and_items_by_hand(spark):
     assert tuple(deals["1"])[1:6] == (" won", dt.date(2026, 2, 3), dt.date(2026, 3, 1), " ", 12.5)
     assert tuple(deals["3"])[1:6] == (None,) * 5
     assert tuple(crm.clean_line_items(live).first())[:6] == ("2", " cld ", None, 3.0, None, 7.0)
+
+
+def test_the_finance_build_flattens_bank_pages_once(spark, small_dir, tmp_path, monkeypatch):
+    flatten, calls = bank.flatten_legs, []
+    monkeypatch.setattr(bank, "flatten_legs", lambda pages: calls.append(1) or flatten(pages))
+    built = build_selector(spark, small_dir, "finance", str(tmp_path / "finance"))
+    assert built.filter("status = 'pass'").count() == len(SELECTORS["finance"])
+    assert len(calls) == 1
