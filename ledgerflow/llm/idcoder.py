@@ -11,6 +11,7 @@ All blocks of a segment are coded side by side, one id of each at a time, with a
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ _GUESS_BITS = 12
 _SLOTS = 256  # remembered contexts of each order in a block
 _MOST_SEEN = 24  # outcomes counted; above this the counts are halved, so that later ids weigh more
 _PRIOR = (0.4, 0.1, 0.2)  # counts that each outcome starts from
+_STEPS = 64  # steps whose contexts and shares the encoder looks up at once
 _U = np.uint64
 
 
@@ -67,7 +69,7 @@ def _outcome_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if sum(then) > _MOST_SEEN:
                 then = tuple(n // 2 for n in then)
             begin[at + outcome], size[at + outcome], after[at + outcome] = parts[:held].sum(), parts[held], number[then]
-    return begin, size, after
+    return begin, size, after.astype(np.int32)
 
 
 _BEGIN, _SIZE, _AFTER = _outcome_tables()
@@ -78,9 +80,10 @@ class _Guesses:
 
     def __init__(self, lanes: int):
         self.slot, self.first_state = np.arange(lanes) * _SLOTS, np.arange(lanes) * 4
-        self.after_one = np.full(lanes * _SLOTS, -1, np.int64)
-        self.after_two = np.full(lanes * _SLOTS, -1, np.int64)
-        self.states = np.zeros(lanes * 4, np.int64)
+        # Every step reads these at random places, which half the width keeps in the processor's cache.
+        self.after_one = np.full(lanes * _SLOTS, -1, np.int32)
+        self.after_two = np.full(lanes * _SLOTS, -1, np.int32)
+        self.states = np.zeros(lanes * 4, np.int32)
         self.one = self.two = self.slot
         self.turned = np.zeros(lanes, np.int64)
 
@@ -88,21 +91,28 @@ class _Guesses:
         """The guesses of order 2 and order 1 (-1: none) and the state that tells how far to trust them."""
         first, second = self.after_two.take(self.two), self.after_one.take(self.one)
         self.kind = self.first_state + (first == second)
-        self.kind += first >> 62 & 2
+        self.kind += first >> 30 & 2
         return first, second, self.states.take(self.kind)
 
-    def learn(self, ids: np.ndarray, place: np.ndarray) -> None:
-        """Take in the ids that came and their places in the outcome tables."""
-        self.states[self.kind] = _AFTER.take(place)
-        self.after_one[self.one] = ids
-        self.after_two[self.two] = ids
+    def contexts(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts of order 1 and 2 that each step's ids leave for the next one; ``ids`` has a row per step."""
         mixed = ids * 40503
-        self.one = mixed >> 4 & _SLOTS - 1
-        self.one += self.slot
-        self.two = self.one ^ self.turned
+        one = mixed >> 4 & _SLOTS - 1
+        one += self.slot
         mixed >>= 9
         mixed &= _SLOTS - 1
-        self.turned = mixed
+        two = one.copy()
+        two[0] ^= self.turned
+        two[1:] ^= mixed[:-1]
+        self.turned = mixed[-1]
+        return one, two
+
+    def learn(self, ids: np.ndarray, place: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
+        """Take in the ids that came, their places in the outcome tables and the contexts that they leave."""
+        self.states[self.kind] = _AFTER.take(place)
+        self.after_one[self.one] = ids
+        self.after_two[self.two] = ids
+        self.one, self.two = one, two
 
 
 def encode_ids(ids: np.ndarray) -> CodedIds:
@@ -120,25 +130,26 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
     model, lane, begins, whole = _Guesses(lanes), np.arange(lanes), _BEGIN << bits, 1 << bits
     low, width = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
     out, used = np.zeros((lanes, len(steps) + 2), np.uint32), np.zeros(lanes, np.int64)
-    for now in steps:
+    carried = [np.empty(0, np.int64)]  # places of ``out`` that are 1 too small
+    for now, one, two, under, share in _looked_up(steps, model, below, shares):
         first, second, state = model.next()
         outcome = (now == first).view(np.int8) * np.int8(2)
         outcome += now == second
         place = state + outcome
         rest = outcome == 0
         part = _SIZE.take(place)
-        start = below.take(now)
-        start *= rest
+        start = under * rest
         start *= part
         start += begins.take(place)
-        part *= np.where(rest, shares.take(now), whole)
+        part *= np.where(rest, share, whole)
         width >>= _U(_GUESS_BITS + bits)
         moved = start.view(_U)
         moved *= width
         moved += low
         carry = moved < low
         if carry.any():
-            _carry(out, used, np.flatnonzero(carry))
+            over = np.flatnonzero(carry)
+            carried.append(over * out.shape[1] + used.take(over) - 1)
         low = moved
         width *= part.view(_U)
         full = np.flatnonzero(width < _U(1 << 32))
@@ -149,23 +160,32 @@ def encode_ids(ids: np.ndarray) -> CodedIds:
             used[full] = at + 1
             low[full] = ready << _U(32)
             width[full] = width.take(full) << _U(32)
-        model.learn(now, place)
+        model.learn(now, place, one, two)
     for part in (low >> _U(32), low & _U(0xFFFFFFFF)):
         out[lane, used] = part
         used += 1
+    _carry(out.reshape(-1), np.concatenate(carried))
     blocks = [out[i, :n].astype("<u4").tobytes() for i, n in enumerate(used.tolist())]
     plain = ids.astype("<u4")
     checks = [zlib.crc32(plain[i:i + BLOCK_IDS]) for i in range(0, len(ids), BLOCK_IDS)]
     return CodedIds(len(ids), zlib.compress(shares.astype("<u4").tobytes()), blocks, checks)
 
 
-def _carry(out: np.ndarray, used: np.ndarray, lanes: np.ndarray) -> None:
-    """Add one to the number already written by each lane; a full word passes it on."""
-    at = used[lanes] - 1
-    while len(lanes):
-        out[lanes, at] += np.uint32(1)
-        on = out[lanes, at] == 0
-        lanes, at = lanes[on], at[on] - 1
+def _looked_up(steps: np.ndarray, model: _Guesses, below: np.ndarray, shares: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each step's ids with the contexts that they leave and their order-0 parts, looked up for many steps at once."""
+    for at in range(0, len(steps), _STEPS):
+        some = steps[at:at + _STEPS]
+        yield from zip(some.astype(np.int32), *model.contexts(some), below.take(some), shares.take(some))
+
+
+def _carry(words: np.ndarray, places: np.ndarray) -> None:
+    """Add one to the words at ``places``, as often as each is listed; a full word passes it on."""
+    places, times = np.unique(places, return_counts=True)
+    while len(places):
+        sums = words[places] + times.astype(_U)
+        words[places] = sums & _U(0xFFFFFFFF)
+        full = sums >> _U(32) > 0
+        places, times = places[full] - 1, np.ones(np.count_nonzero(full), np.int64)
 
 
 def decode_ids(coded: CodedIds) -> np.ndarray:
@@ -174,7 +194,7 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
         return np.empty(0, np.uint32)
     shares = np.frombuffer(zlib.decompress(coded.counts), "<u4").astype(np.int64)
     below, bits = np.cumsum(shares) - shares, int(shares.sum()).bit_length() - 1
-    id_at = np.repeat(np.arange(len(shares)), shares)
+    id_at = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     lanes = len(coded.blocks)
     words = np.zeros((lanes, max(map(len, coded.blocks)) // 4 + 1), _U)
     for i, block in enumerate(coded.blocks):
@@ -193,7 +213,7 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
         rest = outcome == 0
         part = _SIZE.take(place)
         # Both are below 2**32, so the quotient in doubles has the right whole part.
-        now = id_at.take((value * rest / part).astype(np.int64))
+        now = id_at.take((value * rest / part).astype(np.int64)).astype(np.int64)
         start = below.take(now)
         start *= rest
         start *= part
@@ -210,7 +230,8 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
             code[full] = code.take(full) << _U(32) | words[full, np.minimum(at, words.shape[1] - 1)]
             used[full] = at + 1
             width[full] = width.take(full) << _U(32)
-        model.learn(now, place)
+        one, two = model.contexts(now[None])
+        model.learn(now, place, one[0], two[0])
     ids = steps.T.reshape(-1)[:coded.n_ids].astype("<u4")
     for i, check in enumerate(coded.checksums):
         if zlib.crc32(ids[i * BLOCK_IDS:(i + 1) * BLOCK_IDS]) != check:

@@ -185,3 +185,9 @@ def test_archives_hold_each_payload_once(spark):
 def test_packed_batches_survive_extra_columns(spark):
     docs = spark.createDataFrame([(1, "one two", "a"), (2, None, "b")], "doc_id bigint, text string, ids string")
     assert bpe.encode_documents(docs, BYTE_FILE).agg(F.sum(F.size("ids"))).first()[0] == 2
+
+
+def test_carries_are_added_together_and_passed_on():
+    words = np.array([7, 0xFFFFFFFF, 0xFFFFFFFE, 5], np.uint32)
+    idcoder._carry(words, np.array([2, 3, 2]))
+    assert words.tolist() == [8, 0, 0, 6]
